@@ -12,63 +12,40 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomrank import DEFAULT_DIVISOR, DEFAULT_INIT_ELO, DEFAULT_K, DEFAULT_NUM_ROUNDS
 from roomrank.functions.rating import as_column, expected_score
-from roomrank.operators.priors import seed_teams
 from roomrank.session import run_dir
 
 
-def rate_rounds(
-    teams: DataFrame,
-    seats: DataFrame,
-    *,
-    num_rounds: int = DEFAULT_NUM_ROUNDS,
-    k=DEFAULT_K,
-    divisor=DEFAULT_DIVISOR,
-    state_keys: list[str] | None = None,
-    seat_keys: list[str] | None = None,
-) -> DataFrame:
-    """Fold ``num_rounds`` rounds over each tournament's teams.
-
-    ``teams`` has ``state_keys`` (default pool_id, seq, team_name) and
-    ``seed_elo``; ``seats`` has ``seat_keys`` plus ``round_number, room_id,
-    place`` for valid rooms. A team in a room whose four teams are all in
-    ``teams`` gains the sum of K * (S - E) over its three opponents; every
-    other team keeps its rating for that round. Returns ``teams`` with
-    ``elo`` (final) and ``history`` (ratings after rounds 0..num_rounds).
-
-    ``k`` and ``divisor`` are numbers or column names, so several parameter
-    variants can share one plan. Each round is a single window over
-    (tournament, room); unseated teams get their own window key so they never
-    pile up in one NULL partition.
-    """
-    state_keys = state_keys or ["pool_id", "seq", "team_name"]
-    seat_keys = seat_keys or ["pool_id", "seq", "team_name"]
-    part_keys = [c for c in state_keys if c != "team_name"]
-    kc, dc = as_column(k), as_column(divisor)
+def seat_rounds(seats: DataFrame, num_rounds: int, keys: list[str]) -> DataFrame:
+    """One row per seated team with its (room_id, place) of each round 1..n as ``_r{n}``."""
     s = seats.filter(F.col("round_number").between(1, num_rounds))
-    per_team = s.groupBy(*seat_keys).agg(
+    return s.groupBy(*keys).agg(
         *[
             F.max(F.when(F.col("round_number") == n, F.struct("room_id", "place"))).alias(f"_r{n}")
             for n in range(1, num_rounds + 1)
         ]
     )
-    state = (
-        teams.join(per_team, seat_keys, "left")
-        .withColumn("elo", F.col("seed_elo"))
-        .withColumn("history", F.array(F.col("seed_elo")))
-    )
+
+
+def fold_rounds(state: DataFrame, num_rounds: int, k, divisor, part_keys: list[str]) -> DataFrame:
+    """Apply rounds 1..n to teams carrying ``seed_elo`` and their ``_r{n}`` seats.
+
+    Each round is one window over (tournament, room): every member sees the
+    pre-round ratings of its room, and a room counts only when all four of its
+    teams are present. Unseated teams get their own window key, so they never
+    pile up in one NULL partition.
+    """
+    kc, dc = as_column(k), as_column(divisor)
+    state = state.withColumn("elo", F.col("seed_elo")).withColumn("history", F.array(F.col("seed_elo")))
     for n in range(1, num_rounds + 1):
         room = F.col(f"_r{n}.room_id")
+        place = F.col(f"_r{n}.place")
         w = Window.partitionBy(*part_keys, room, F.when(room.isNull(), F.col("team_name")))
-        members = F.collect_list(
-            F.struct("team_name", F.col(f"_r{n}.place").alias("place"), "elo")
-        ).over(w)
-        state = state.withColumn("_members", members)
+        members = F.collect_list(F.struct("team_name", place.alias("place"), "elo")).over(w)
         change = F.when(
             room.isNotNull() & (F.size("_members") == 4),
             F.aggregate(
@@ -77,20 +54,49 @@ def rate_rounds(
                 lambda acc, m: acc
                 + F.when(m["team_name"] == F.col("team_name"), F.lit(0.0)).otherwise(
                     kc * (
-                        F.when(F.col(f"_r{n}.place") < m["place"], F.lit(1.0)).otherwise(F.lit(0.0))
+                        F.when(place < m["place"], F.lit(1.0)).otherwise(F.lit(0.0))
                         - expected_score(F.col("elo"), m["elo"], dc)
                     )
                 ),
             ),
         ).otherwise(F.lit(0.0))
         state = (
-            state.withColumn("elo", F.col("elo") + change)
+            state.withColumn("_members", members)
+            .withColumn("elo", F.col("elo") + change)
             .withColumn("history", F.concat("history", F.array("elo")))
             .drop("_members")
         )
     return state.drop(*[f"_r{n}" for n in range(1, num_rounds + 1)])
 
 
+def rate_rounds(
+    teams: DataFrame,
+    seats: DataFrame,
+    *,
+    num_rounds: int = DEFAULT_NUM_ROUNDS,
+    k=DEFAULT_K,
+    divisor=DEFAULT_DIVISOR,
+    state_keys: list[str] | None = None,
+    seat_keys: list[str] | None = None,
+) -> DataFrame:
+    """Fold ``num_rounds`` rounds over each tournament's teams.
+
+    ``teams`` has ``state_keys`` (default pool_id, seq, team_name) and
+    ``seed_elo``; ``seats`` has ``seat_keys`` plus ``round_number, room_id,
+    place`` for valid rooms. A team in a room whose four teams are all in
+    ``teams`` gains the sum of K * (S - E) over its three opponents; every
+    other team keeps its rating for that round. Returns ``teams`` with
+    ``elo`` (final) and ``history`` (ratings after rounds 0..num_rounds).
+    ``k`` and ``divisor`` are numbers or column names, so several parameter
+    variants can share one plan.
+    """
+    state_keys = state_keys or ["pool_id", "seq", "team_name"]
+    seat_keys = seat_keys or ["pool_id", "seq", "team_name"]
+    part_keys = [c for c in state_keys if c != "team_name"]
+    state = teams.join(seat_rounds(seats, num_rounds, seat_keys), seat_keys, "left")
+    return fold_rounds(state, num_rounds, k, divisor, part_keys)
+
+
 def team_history_rows(rated: DataFrame, keys: list[str]) -> DataFrame:
     """Long team history: one row per team and round 0..n; round 0 holds the seed."""
     return rated.select(
@@ -156,84 +162,113 @@ def rate_season(
     tournaments = roster.select(*seat_group, "seq").distinct().withColumn(
         "step", F.dense_rank().over(Window.partitionBy(*seat_group).orderBy("seq"))
     )
-    roster_path, seats_path = f"{out_dir}/_roster", f"{out_dir}/_seats"
+    roster_path, seats_path = f"{out_dir}/_roster", f"{out_dir}/_seat_rounds"
     roster.join(tournaments, [*seat_group, "seq"]).write.partitionBy("step").parquet(roster_path)
-    seats.filter(F.col("round_number").between(1, num_rounds)).join(
-        tournaments, [*seat_group, "seq"]
-    ).write.partitionBy("step").parquet(seats_path)
+    seat_keys = [*seat_group, "seq", "team_name"]
+    seat_rounds(seats, num_rounds, seat_keys).join(tournaments, [*seat_group, "seq"]).write.partitionBy(
+        "step"
+    ).parquet(seats_path)
     steps_row = spark.read.parquet(roster_path).agg(F.max("step")).first()
     n_steps = int(steps_row[0]) if steps_row and steps_row[0] is not None else 0
 
-    rkeys = [*group, "speaker_key"]
+    gtypes = ", ".join(f"{c} {t}" for c, t in _types(roster, group))
+    step_schema = (
+        f"{gtypes}, speaker_key string, elo double, seq bigint, team_name string, prior_elo double, "
+        "seed_elo double, n_speakers int, history array<double>, updated boolean"
+    )
+    steps_path = f"{out_dir}/steps"
     if initial is not None:
-        ratings = initial.select(*group, F.col("speaker_name").alias("speaker_key"), F.col("speaker_elo").alias("elo"))
+        start = initial.select(
+            *group, F.col("speaker_name").alias("speaker_key"), F.col("speaker_elo").cast("double").alias("elo")
+        )
     else:
-        schema = roster.select(*group, "speaker_key").schema.add("elo", "double")
-        ratings = spark.createDataFrame([], schema)
-    ratings = ratings.checkpoint()
+        start = spark.createDataFrame([], f"{gtypes}, speaker_key string, elo double")
+    _as_step_rows(start, step_schema).write.parquet(f"{steps_path}/step=0")
 
-    team_parts: list[DataFrame] = []
-    speaker_parts: list[DataFrame] = []
+    rkeys = [*group, "speaker_key"]
     all_roster = spark.read.parquet(roster_path)
     all_seats = spark.read.parquet(seats_path)
     for s in range(1, n_steps + 1):
+        prev = (
+            spark.read.schema(_step_file_schema(spark, step_schema)).parquet(f"{steps_path}/step={s - 1}")
+            .filter(F.col("speaker_key").isNotNull())
+            .select(*rkeys, "elo")
+        )
         part = all_roster.filter(F.col("step") == s).drop("step")
         seats_s = all_seats.filter(F.col("step") == s).drop("step")
-        priors = part.join(ratings, rkeys, "left").withColumn(
+        priors = part.join(prev, rkeys, "left").withColumn(
             "prior_elo",
             F.when(F.col("stored") & F.col("elo").isNotNull(), F.col("elo")).otherwise(F.lit(float(init_elo))),
-        ).drop("elo")
-        teams = seed_teams(priors, tkeys)
-        rated = rate_rounds(
-            teams, seats_s, num_rounds=num_rounds, k=k, divisor=divisor,
-            state_keys=tkeys, seat_keys=[*seat_group, "seq", "team_name"],
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        totals = rated.select(*tkeys, (F.col("elo") - F.col("seed_elo")).alias("_total"))
-        updates = (
-            priors.filter("stored")
-            .join(totals, tkeys, "left")
-            .select(*group, "seq", "team_name", "speaker_key", "prior_elo",
-                    (F.col("prior_elo") + F.coalesce(F.col("_total"), F.lit(0.0))).alias("elo"))
-            .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        ratings = (
-            ratings.join(updates.select(*rkeys), rkeys, "left_anti")
-            .unionByName(updates.select(*rkeys, "elo"))
-            .checkpoint()
+        # Speaker rows and seat rows of the step meet in one aggregate per team;
+        # the step's rows are hash-partitioned by tournament once, so the seed
+        # aggregate and the five round windows (all keyed within a tournament)
+        # run without further exchanges.
+        nulls = {c: F.lit(None).cast(t) for c, t in (("stored", "boolean"), ("prior_elo", "double"))}
+        speaker_side = priors.select(
+            *tkeys, "stored", "speaker_key", "prior_elo", F.lit(True).alias("_is_speaker"),
+            *[F.lit(None).cast("struct<room_id:string,place:int>").alias(f"_r{n}") for n in range(1, num_rounds + 1)],
         )
-        team_parts.append(rated)
-        speaker_parts.append(updates)
-
-    def _union(parts: list[DataFrame], empty: DataFrame) -> DataFrame:
-        out = empty
-        for p in parts:
-            out = out.unionByName(p)
-        return out
-
-    empty_teams = spark.createDataFrame(
-        [], f"{', '.join(f'{c} {t}' for c, t in _types(roster, group))}, seq bigint, team_name string, "
-            "seed_elo double, n_speakers int, elo double, history array<double>"
-    )
-    empty_speakers = spark.createDataFrame(
-        [], f"{', '.join(f'{c} {t}' for c, t in _types(roster, group))}, seq bigint, team_name string, "
-            "speaker_key string, prior_elo double, elo double"
+        seat_side = seats_s.select(
+            *tkeys, nulls["stored"].alias("stored"), F.lit(None).cast("string").alias("speaker_key"),
+            nulls["prior_elo"].alias("prior_elo"), F.lit(False).alias("_is_speaker"),
+            *[f"_r{n}" for n in range(1, num_rounds + 1)],
+        ) if set(seat_keys) == set(tkeys) else None
+        combined = speaker_side if seat_side is None else speaker_side.unionByName(seat_side)
+        teams = (
+            combined.repartition(*group, "seq")
+            .groupBy(*tkeys)
+            .agg(
+                F.avg("prior_elo").alias("seed_elo"),
+                F.count("prior_elo").cast("int").alias("n_speakers"),
+                F.collect_list(F.when(F.col("stored"), F.struct("speaker_key", "prior_elo"))).alias("_speakers"),
+                *[F.max(f"_r{n}").alias(f"_r{n}") for n in range(1, num_rounds + 1)],
+            )
+            .filter(F.col("n_speakers") > 0)
+        )
+        if seat_side is None:
+            teams = teams.drop(*[f"_r{n}" for n in range(1, num_rounds + 1)]).join(seats_s, seat_keys, "left")
+        rated = fold_rounds(teams, num_rounds, k, divisor, [*group, "seq"])
+        new_rows = rated.select(
+            *tkeys, "seed_elo", "n_speakers", "history",
+            F.explode_outer("_speakers").alias("_s"),
+            (F.col("elo") - F.col("seed_elo")).alias("_total"),
+        ).select(
+            *group,
+            F.col("_s.speaker_key").alias("speaker_key"),
+            (F.col("_s.prior_elo") + F.col("_total")).alias("elo"),
+            "seq", "team_name",
+            F.col("_s.prior_elo").alias("prior_elo"),
+            "seed_elo", "n_speakers", "history",
+            F.lit(True).alias("updated"),
+        )
+        carried = prev.join(new_rows.filter(F.col("speaker_key").isNotNull()).select(*rkeys), rkeys, "left_anti")
+        _as_step_rows(carried, step_schema).unionByName(new_rows).write.parquet(f"{steps_path}/step={s}")
+
+    steps = spark.read.parquet(steps_path)
+    touched = steps.filter("updated")
+    team_history = touched.select(*tkeys, "seed_elo", "n_speakers", "history").dropDuplicates(tkeys)
+    speaker_history = touched.filter(F.col("speaker_key").isNotNull()).select(
+        *group, "seq", "team_name", F.col("speaker_key").alias("speaker_name"), "prior_elo", "elo"
     )
-    _union(team_parts, empty_teams).write.parquet(f"{out_dir}/team_history")
-    _union(speaker_parts, empty_speakers).write.parquet(f"{out_dir}/speaker_history")
-    ratings.write.parquet(f"{out_dir}/ratings")
-    for p in team_parts + speaker_parts:
-        p.unpersist()
-
-    return Season(
-        ratings=spark.read.parquet(f"{out_dir}/ratings").select(
-            *group, F.col("speaker_key").alias("speaker_name"), F.col("elo").alias("speaker_elo")
-        ),
-        speaker_history=spark.read.parquet(f"{out_dir}/speaker_history").withColumnRenamed(
-            "speaker_key", "speaker_name"
-        ),
-        team_history=spark.read.parquet(f"{out_dir}/team_history"),
-        path=out_dir,
+    ratings = steps.filter((F.col("step") == n_steps) & F.col("speaker_key").isNotNull()).select(
+        *group, F.col("speaker_key").alias("speaker_name"), F.col("elo").alias("speaker_elo")
     )
+    return Season(ratings=ratings, speaker_history=speaker_history, team_history=team_history, path=out_dir)
+
+
+def _as_step_rows(ratings: DataFrame, schema: str) -> DataFrame:
+    """Carry-over rows of a step table: only the key and rating are set."""
+    cols = {"seq": "bigint", "team_name": "string", "prior_elo": "double", "seed_elo": "double",
+            "n_speakers": "int", "history": "array<double>"}
+    out = ratings
+    for c, t in cols.items():
+        out = out.withColumn(c, F.lit(None).cast(t))
+    return out.withColumn("updated", F.lit(False))
+
+
+def _step_file_schema(spark: SparkSession, schema: str):
+    return spark.createDataFrame([], schema).schema
 
 
 def _types(df: DataFrame, cols: list[str]) -> list[tuple[str, str]]:
