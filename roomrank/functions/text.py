@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Leading and trailing white space of any kind, carriage returns included.
 _EDGE_WS = r"(?U)^\s+|\s+$"
@@ -66,7 +67,7 @@ def parse_round(heading) -> Column:
     return F.nullif(digits, F.lit("")).try_cast("int")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def html_unescape(s: pd.Series) -> pd.Series:
     """Decode HTML character references (named and numeric), Arrow-batched."""
     return s.map(lambda v: html.unescape(v) if isinstance(v, str) else v)

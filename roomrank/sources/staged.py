@@ -96,17 +96,11 @@ def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", "\u0000")
-        .option("enforceSchema", False)
-        .option("recursiveFileLookup", False)
         .csv(path)
     )
     df = raw.withColumn("_file", F.col("_metadata.file_name"))
     if "slug" not in df.columns:
         df = df.withColumn("slug", F.regexp_replace("_file", r"\.csv$", ""))
-    for c in ("team_result", "opp_1_result", "opp_2_result", "opp_3_result", "round_number"):
-        if c in df.columns:
-            df = df.withColumn(c, F.nullif(F.col(c), F.lit("")))
     return bind_results(df)
 
 
