@@ -16,6 +16,8 @@ from roomrank.operators import html_pages as hp
 from roomrank.operators.rooms import resolve_opponent_places as resolve_op
 from roomrank.operators.rooms import widen_rooms as widen_op
 from roomrank.plans.manifest import ingest
+from roomrank.plans.season import leaderboard_of, run_season
+from roomrank.plans.staged import read_staged_store, write_staged_tables
 from roomrank.session import read_table, run_dir
 
 LINE_ROUND_KEYS = ["line_id", "round_number"]
@@ -198,7 +200,7 @@ def follow_links(pages: DataFrame, lines: DataFrame) -> DataFrame:
         "line_id", F.col("link_text").alias("team_name"), F.concat("_base", "href").alias("url")
     ).distinct()
     team_pages = pages.filter(F.col("kind") == "team_page").select("line_id", "url", "page_id")
-    return targets.join(team_pages, ["line_id", "url"])
+    return targets.join(team_pages, ["line_id", "url"]).select("line_id", "team_name", "url", "page_id")
 
 
 def follow_team_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,14 +313,12 @@ def _all_lines_staged(spark: SparkSession, data_dir: str, only_pending: bool):
 
 def stage_tournament_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract results and rosters for manifest lines not yet staged and store them per tournament."""
-    from roomrank.plans.staged import write_staged_tables
-
     results, roster, rejects = _all_lines_staged(spark, data_dir, only_pending=True)
     path = run_dir(spark, "staged-pages")
     write_staged_tables(results, roster, path)
     rejects.write.parquet(f"{path}/rejects")
-    return spark.read.parquet(f"{path}/results").select(
-        F.col("pool_id").cast("bigint"), F.col("seq").cast("bigint"), "slug", "team_name", "team_result",
+    return read_staged_store(spark, path, "results").select(
+        "pool_id", "seq", "slug", "team_name", "team_result",
         "round_number", "opp_1_name", "opp_1_result", "opp_2_name", "opp_2_result", "opp_3_name", "opp_3_result",
     )
 
@@ -339,15 +339,12 @@ def combine_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pages_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole run from stored pages: extract every listed tournament, stage it, rate it, publish the board."""
-    from roomrank.plans.season import leaderboard_of, run_season
-    from roomrank.plans.staged import write_staged_tables
-
     results, roster, rejects = _all_lines_staged(spark, data_dir, only_pending=False)
     path = run_dir(spark, "pages-run")
     write_staged_tables(results, roster, path)
     rejects.write.parquet(f"{path}/rejects")
-    staged_results = spark.read.parquet(f"{path}/results")
-    staged_roster = spark.read.parquet(f"{path}/roster")
+    staged_results = read_staged_store(spark, path, "results")
+    staged_roster = read_staged_store(spark, path, "roster")
     season, _ = run_season(spark, data_dir, result_rows=staged_results, speaker_rows=staged_roster)
     board = leaderboard_of(season.ratings)
     board.write.parquet(f"{path}/leaderboard")

@@ -100,6 +100,12 @@ def write_staged_tables(results: DataFrame, roster: DataFrame, path: str) -> Non
         )
 
 
+def read_staged_store(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """One table of a staged store, with the tournament key typed as stored elsewhere."""
+    df = spark.read.parquet(f"{path}/{name}")
+    return df.withColumn("pool_id", F.col("pool_id").cast("bigint")).withColumn("seq", F.col("seq").cast("bigint"))
+
+
 def written_counts(spark: SparkSession, path: str) -> DataFrame:
     """Rows per tournament and table in a staged store."""
     parts = []
