@@ -163,12 +163,15 @@ def rate_season(
         "step", F.dense_rank().over(Window.partitionBy(*seat_group).orderBy("seq"))
     )
     roster_path, seats_path = f"{out_dir}/_roster", f"{out_dir}/_seat_rounds"
-    roster.join(tournaments, [*seat_group, "seq"]).write.partitionBy("step").parquet(roster_path)
+    stepped_roster = roster.join(tournaments, [*seat_group, "seq"])
+    stepped_roster.write.partitionBy("step").parquet(roster_path)
     seat_keys = [*seat_group, "seq", "team_name"]
-    seat_rounds(seats, num_rounds, seat_keys).join(tournaments, [*seat_group, "seq"]).write.partitionBy(
-        "step"
-    ).parquet(seats_path)
-    steps_row = spark.read.parquet(roster_path).agg(F.max("step")).first()
+    stepped_seats = seat_rounds(seats, num_rounds, seat_keys).join(tournaments, [*seat_group, "seq"])
+    stepped_seats.write.partitionBy("step").parquet(seats_path)
+    # Read back under the written schemas, so an empty season still has its columns.
+    all_roster = spark.read.schema(stepped_roster.schema).parquet(roster_path)
+    all_seats = spark.read.schema(stepped_seats.schema).parquet(seats_path)
+    steps_row = all_roster.agg(F.max("step")).first()
     n_steps = int(steps_row[0]) if steps_row and steps_row[0] is not None else 0
 
     gtypes = ", ".join(f"{c} {t}" for c, t in _types(roster, group))
@@ -186,8 +189,6 @@ def rate_season(
     _as_step_rows(start, step_schema).write.parquet(f"{steps_path}/step=0")
 
     rkeys = [*group, "speaker_key"]
-    all_roster = spark.read.parquet(roster_path)
-    all_seats = spark.read.parquet(seats_path)
     for s in range(1, n_steps + 1):
         prev = (
             spark.read.schema(_step_file_schema(spark, step_schema)).parquet(f"{steps_path}/step={s - 1}")
@@ -245,7 +246,7 @@ def rate_season(
         carried = prev.join(new_rows.filter(F.col("speaker_key").isNotNull()).select(*rkeys), rkeys, "left_anti")
         _as_step_rows(carried, step_schema).unionByName(new_rows).write.parquet(f"{steps_path}/step={s}")
 
-    steps = spark.read.parquet(steps_path)
+    steps = spark.read.schema(f"{step_schema}, step int").parquet(steps_path)
     touched = steps.filter("updated")
     team_history = touched.select(*tkeys, "seed_elo", "n_speakers", "history").dropDuplicates(tkeys)
     speaker_history = touched.filter(F.col("speaker_key").isNotNull()).select(
