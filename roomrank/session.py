@@ -67,3 +67,23 @@ def ensure_dir(path: str) -> None:
     lp = local_path(path)
     if lp is not None:
         os.makedirs(lp, exist_ok=True)
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it does not exist)."""
+    jpath, fs = _fs_path(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(str(st.getPath().getName()) for st in fs.listStatus(jpath))
+
+
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file at ``path``; its appearance is the commit point of a versioned write."""
+    jpath, fs = _fs_path(spark, path)
+    fs.create(jpath, True).close()
