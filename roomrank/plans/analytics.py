@@ -9,6 +9,8 @@ from roomrank.functions import speaker_key, tournament_slug, classify_source
 from roomrank.operators.graph import connected_components
 from roomrank.operators.names import accent_fold, one_edit_pairs
 from roomrank.operators.rooms import room_seats
+from roomrank.operators.strengths import fit_plackett_luce
+from roomrank.plans.season import season_ratings, season_roster
 from roomrank.session import read_table, run_dir
 from roomrank.sources.staged import dedupe_results, roster_keys
 
@@ -205,3 +207,23 @@ def rejects_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out.write.parquet(path)
     return spark.read.parquet(path)
 
+
+
+def plackett_luce_strengths(spark: SparkSession, data_dir: str, iterations: int = 50) -> DataFrame:
+    """Order-free speaker strengths fitted to every valid room placing of the season, per pool.
+
+    Returned beside each speaker's sequential season rating and both ranks in
+    the pool, so the two orderings can be compared.
+    """
+    results = read_table(spark, data_dir, "result_rows")
+    seats, _ = room_seats(results)
+    roster = season_roster(read_table(spark, data_dir, "speaker_rows"))
+    fitted = fit_plackett_luce(spark, seats, roster, run_dir(spark, "plackett-luce"), iterations=iterations)
+    elo = season_ratings(spark, data_dir)
+    w_fit = Window.partitionBy("pool_id").orderBy(F.col("log_strength").desc())
+    w_elo = Window.partitionBy("pool_id").orderBy(F.col("speaker_elo").desc_nulls_last())
+    return (
+        fitted.join(elo, ["pool_id", "speaker_name"], "left")
+        .withColumn("strength_rank", F.rank().over(w_fit))
+        .withColumn("elo_rank", F.rank().over(w_elo))
+    )
