@@ -31,16 +31,17 @@ def seat_rounds(seats: DataFrame, num_rounds: int, keys: list[str]) -> DataFrame
     )
 
 
-def fold_rounds(state: DataFrame, num_rounds: int, k, divisor, part_keys: list[str]) -> DataFrame:
-    """Apply rounds 1..n to teams carrying ``seed_elo`` and their ``_r{n}`` seats.
+def round_expressions(num_rounds: int, k, divisor, part_keys: list[str]) -> list[tuple[Column, Column]]:
+    """Per round: the room-window column and the rating-change column that reads it.
 
     Each round is one window over (tournament, room): every member sees the
     pre-round ratings of its room, and a room counts only when all four of its
     teams are present. Unseated teams get their own window key, so they never
-    pile up in one NULL partition.
+    pile up in one NULL partition. The expressions are independent of any
+    DataFrame, so a season builds them once and every step reuses them.
     """
     kc, dc = as_column(k), as_column(divisor)
-    state = state.withColumn("elo", F.col("seed_elo")).withColumn("history", F.array(F.col("seed_elo")))
+    out = []
     for n in range(1, num_rounds + 1):
         room = F.col(f"_r{n}.room_id")
         place = F.col(f"_r{n}.place")
@@ -60,11 +61,34 @@ def fold_rounds(state: DataFrame, num_rounds: int, k, divisor, part_keys: list[s
                 ),
             ),
         ).otherwise(F.lit(0.0))
+        new_elo = F.col("elo") + change
+        out.append((members.alias("_members"), new_elo))
+    return out
+
+
+def fold_rounds(
+    state: DataFrame,
+    num_rounds: int,
+    k,
+    divisor,
+    part_keys: list[str],
+    exprs: list[tuple[Column, Column]] | None = None,
+) -> DataFrame:
+    """Apply rounds 1..n to teams carrying ``seed_elo`` and their ``_r{n}`` seats.
+
+    Adds ``elo`` (after the last round) and ``history`` (ratings after rounds
+    0..n); ``exprs`` are :func:`round_expressions` built ahead, when given.
+    """
+    exprs = exprs or round_expressions(num_rounds, k, divisor, part_keys)
+    rest = [c for c in state.columns if c not in ("elo", "history", "_members")]
+    state = state.select(*rest, F.col("seed_elo").alias("elo"), F.array(F.col("seed_elo")).alias("history"))
+    for members, new_elo in exprs:
+        # The room window, the new rating, then that rating appended to the history. The
+        # rating expression is written once, never duplicated inside one projection.
         state = (
-            state.withColumn("_members", members)
-            .withColumn("elo", F.col("elo") + change)
-            .withColumn("history", F.concat("history", F.array("elo")))
-            .drop("_members")
+            state.select(*rest, "elo", "history", members)
+            .select(*rest, new_elo.alias("elo"), "history")
+            .select(*rest, "elo", F.concat("history", F.array("elo")).alias("history"))
         )
     return state.drop(*[f"_r{n}" for n in range(1, num_rounds + 1)])
 
@@ -189,9 +213,11 @@ def rate_season(
     _as_step_rows(start, step_schema).write.parquet(f"{steps_path}/step=0")
 
     rkeys = [*group, "speaker_key"]
+    file_schema = _step_file_schema(spark, step_schema)
+    round_exprs = round_expressions(num_rounds, k, divisor, [*group, "seq"])
     for s in range(1, n_steps + 1):
         prev = (
-            spark.read.schema(_step_file_schema(spark, step_schema)).parquet(f"{steps_path}/step={s - 1}")
+            spark.read.schema(file_schema).parquet(f"{steps_path}/step={s - 1}")
             .filter(F.col("speaker_key").isNotNull())
             .select(*rkeys, "elo")
         )
@@ -229,7 +255,7 @@ def rate_season(
         )
         if seat_side is None:
             teams = teams.drop(*[f"_r{n}" for n in range(1, num_rounds + 1)]).join(seats_s, seat_keys, "left")
-        rated = fold_rounds(teams, num_rounds, k, divisor, [*group, "seq"])
+        rated = fold_rounds(teams, num_rounds, k, divisor, [*group, "seq"], exprs=round_exprs)
         new_rows = rated.select(
             *tkeys, "seed_elo", "n_speakers", "history",
             F.explode_outer("_speakers").alias("_s"),
@@ -262,10 +288,9 @@ def _as_step_rows(ratings: DataFrame, schema: str) -> DataFrame:
     """Carry-over rows of a step table: only the key and rating are set."""
     cols = {"seq": "bigint", "team_name": "string", "prior_elo": "double", "seed_elo": "double",
             "n_speakers": "int", "history": "array<double>"}
-    out = ratings
-    for c, t in cols.items():
-        out = out.withColumn(c, F.lit(None).cast(t))
-    return out.withColumn("updated", F.lit(False))
+    return ratings.select(
+        *ratings.columns, *[F.lit(None).cast(t).alias(c) for c, t in cols.items()], F.lit(False).alias("updated")
+    )
 
 
 def _step_file_schema(spark: SparkSession, schema: str):
