@@ -269,7 +269,10 @@ def rate_season(
             "seed_elo", "n_speakers", "history",
             F.lit(True).alias("updated"),
         )
-        carried = prev.join(new_rows.filter(F.col("speaker_key").isNotNull()).select(*rkeys), rkeys, "left_anti")
+        # The step updates exactly the stored speakers of its roster, so the speakers carried
+        # over are found against the roster slice rather than the fold's output.
+        updated = part.filter(F.col("stored")).select(*rkeys)
+        carried = prev.join(updated, rkeys, "left_anti")
         _as_step_rows(carried, step_schema).unionByName(new_rows).write.parquet(f"{steps_path}/step={s}")
 
     steps = spark.read.schema(f"{step_schema}, step int").parquet(steps_path)
