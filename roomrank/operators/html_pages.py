@@ -138,6 +138,68 @@ def _first_table(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["page_id", "line_id", "row_no", "cells"])
 
 
+PARSED_SCHEMA = (
+    "page_id bigint, line_id bigint, part string, n int, a string, b string, "
+    "names array<string>, places array<string>"
+)
+
+
+def _parse_by_kind(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One pass per page: anchors of team tabs, panels of team pages, first-table rows of speaker tabs."""
+    for pdf in batches:
+        out = []
+        for page_id, line_id, kind, text in zip(pdf["page_id"], pdf["line_id"], pdf["kind"], pdf["html"]):
+            root = parse_html(text)
+            if kind == "team_tab":
+                for a in root.elements("a"):
+                    if a.attrs.get("href") is not None:
+                        out.append((page_id, line_id, "anchor", None, a.attrs["href"], a.text(), None, None))
+            elif kind == "team_page":
+                n = 0
+                for div in root.elements("div"):
+                    heads = [
+                        c for c in div.child_elements("div")
+                        if "panel-heading" in (c.attrs.get("class") or "").split()
+                    ]
+                    if not heads:
+                        continue
+                    n += 1
+                    tables = list(div.elements("table"))
+                    rows = _rows_of(tables[0]) if tables else []
+                    names = rows[1] if len(rows) > 1 else []
+                    places = rows[2] if len(rows) > 2 else []
+                    out.append((page_id, line_id, "panel", n, heads[0].text(), None, names, places))
+            elif kind == "speaker_tab":
+                tables = list(root.elements("table"))
+                if tables:
+                    for i, cells in enumerate(_rows_of(tables[0])):
+                        out.append((page_id, line_id, "row", i, None, None, cells, None))
+        yield pd.DataFrame(out, columns=["page_id", "line_id", "part", "n", "a", "b", "names", "places"])
+
+
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Every page parsed once, by its kind, into one long table (``part`` = anchor, panel or row)."""
+    return pages.select("page_id", "line_id", "kind", "html").mapInPandas(_parse_by_kind, PARSED_SCHEMA)
+
+
+def anchors_of(parsed: DataFrame) -> DataFrame:
+    return parsed.filter(F.col("part") == "anchor").select(
+        "page_id", "line_id", F.col("a").alias("href"), F.col("b").alias("link_text")
+    )
+
+
+def panels_of(parsed: DataFrame) -> DataFrame:
+    return parsed.filter(F.col("part") == "panel").select(
+        "page_id", "line_id", F.col("n").alias("panel_no"), F.col("a").alias("heading"), "names", "places"
+    )
+
+
+def table_rows_of(parsed: DataFrame) -> DataFrame:
+    return parsed.filter(F.col("part") == "row").select(
+        "page_id", "line_id", F.col("n").alias("row_no"), F.col("names").alias("cells")
+    )
+
+
 def page_anchors(pages: DataFrame) -> DataFrame:
     """Every anchor with an href: raw attribute value and decoded text."""
     return pages.select("page_id", "line_id", "html").mapInPandas(_anchors, ANCHOR_SCHEMA)

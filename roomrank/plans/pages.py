@@ -172,10 +172,15 @@ def _lines_for(pages: DataFrame) -> DataFrame:
     return pages.select("line_id").distinct()
 
 
-def team_links_of(pages: DataFrame, lines: DataFrame) -> DataFrame:
+def team_links_of(pages: DataFrame, lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """Links on Tabbie team tabs whose href holds the line's slug and ``team/``; ``parsed`` reuses parsed pages."""
     tabbie = lines.filter((F.col("source") == "tabbie") & F.col("slug").isNotNull()).select("line_id", "slug", "url")
-    tabs = pages.filter(F.col("kind") == "team_tab").join(tabbie.select("line_id"), "line_id", "left_semi")
-    anchors = hp.page_anchors(tabs).select(
+    if parsed is not None:
+        found = hp.anchors_of(parsed.join(tabbie.select("line_id"), "line_id", "left_semi"))
+    else:
+        tabs = pages.filter(F.col("kind") == "team_tab").join(tabbie.select("line_id"), "line_id", "left_semi")
+        found = hp.page_anchors(tabs)
+    anchors = found.select(
         "line_id",
         F.regexp_replace("href", r"^[\\\"']+|[\\\"']+$", "").alias("href"),
         "link_text",
@@ -193,8 +198,8 @@ def html_team_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return team_links_of(_pages(spark, data_dir), _lines(spark, data_dir))
 
 
-def follow_links(pages: DataFrame, lines: DataFrame) -> DataFrame:
-    links = team_links_of(pages, lines)
+def follow_links(pages: DataFrame, lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    links = team_links_of(pages, lines, parsed)
     bases = lines.select("line_id", page_base("url").alias("_base"))
     targets = links.join(bases, "line_id").select(
         "line_id", F.col("link_text").alias("team_name"), F.concat("_base", "href").alias("url")
@@ -212,11 +217,16 @@ def _tabbie_panels(pages: DataFrame, lines: DataFrame) -> DataFrame:
     return hp.page_panels(pages.filter(F.col("kind") == "team_page").join(lines, "line_id", "left_semi"))
 
 
-def html_rounds_of(pages: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def html_rounds_of(
+    pages: DataFrame, lines: DataFrame, parsed: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Round observations from followed Tabbie team pages, and rejects for unreadable panels."""
-    followed = follow_links(pages, lines)
-    team_pages = pages.join(followed.select("page_id"), "page_id", "left_semi")
-    panels = hp.page_panels(team_pages).join(followed.select("page_id", "team_name"), "page_id")
+    followed = follow_links(pages, lines, parsed)
+    if parsed is not None:
+        found = hp.panels_of(parsed.join(followed.select("page_id"), "page_id", "left_semi"))
+    else:
+        found = hp.page_panels(pages.join(followed.select("page_id"), "page_id", "left_semi"))
+    panels = found.join(followed.select("page_id", "team_name"), "page_id")
     with_round = panels.withColumn("round_number", parse_round("heading"))
     rejects = with_round.filter(F.col("round_number").isNull()).select(
         "page_id", "line_id", F.lit("unreadable_panel").alias("reason")
@@ -241,9 +251,13 @@ def html_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return obs
 
 
-def roster_of_html(pages: DataFrame) -> DataFrame:
-    tabs = pages.filter(F.col("kind") == "speaker_tab")
-    rows = hp.page_first_table(tabs).filter((F.col("row_no") > 0) & (F.size("cells") >= 3))
+def roster_of_html(pages: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """Speaker (cell 2) and team (cell 3) of each speaker-tab row below the header."""
+    if parsed is not None:
+        found = hp.table_rows_of(parsed)
+    else:
+        found = hp.page_first_table(pages.filter(F.col("kind") == "speaker_tab"))
+    rows = found.filter((F.col("row_no") > 0) & (F.size("cells") >= 3))
     return rows.select(
         "line_id",
         F.get("cells", 2).alias("team_name"),
@@ -276,24 +290,40 @@ def resolve_opponent_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_op(wide, LINE_ROUND_KEYS)
 
 
-def stage_pages(pages: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Results rows, roster rows and rejects extracted for the given manifest lines."""
+def stage_pages(
+    pages: DataFrame, lines: DataFrame, scratch: str | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Results rows, roster rows and rejects extracted for the given manifest lines.
+
+    With ``scratch`` (a folder of this run), the parsed pages and embedded team
+    rows are written there once, so the three outputs, each usually written
+    by its own job, read them instead of parsing every page three times.
+    """
     lines = lines.filter("usable")
     cat_lines = lines.filter(F.col("source") == "tabbycat").select("line_id")
     tab_lines = lines.filter(F.col("source") == "tabbie").select("line_id")
     cat_pages = pages.join(cat_lines, "line_id", "left_semi")
     tab_pages = pages.join(tab_lines, "line_id", "left_semi")
     team_rows, json_rejects = team_rows_of(cat_pages)
+    parsed = None
+    if scratch is not None:
+        spark = pages.sparkSession
+        team_rows.write.parquet(f"{scratch}/json_rows")
+        team_rows = spark.read.parquet(f"{scratch}/json_rows")
+        json_rejects.write.parquet(f"{scratch}/json_rejects")
+        json_rejects = spark.read.parquet(f"{scratch}/json_rejects")
+        hp.parse_pages(tab_pages).write.parquet(f"{scratch}/parsed")
+        parsed = spark.read.schema(hp.PARSED_SCHEMA).parquet(f"{scratch}/parsed")
     cat_wide, cat_rej = widen_op(rounds_of(team_rows), LINE_ROUND_KEYS)
     cat = resolve_op(cat_wide, LINE_ROUND_KEYS)
-    tab_obs, panel_rejects = html_rounds_of(tab_pages, lines)
+    tab_obs, panel_rejects = html_rounds_of(tab_pages, lines, parsed)
     tab, tab_rej = widen_op(tab_obs, LINE_ROUND_KEYS)
     meta = lines.select("line_id", "pool_id", "seq", "slug")
     results = cat.unionByName(tab).join(meta, "line_id").select(
         "pool_id", "seq", "slug", "team_name", "team_result", "round_number",
         "opp_1_name", "opp_1_result", "opp_2_name", "opp_2_result", "opp_3_name", "opp_3_result",
     )
-    roster = roster_of_json(team_rows).unionByName(roster_of_html(tab_pages)).join(meta, "line_id").select(
+    roster = roster_of_json(team_rows).unionByName(roster_of_html(tab_pages, parsed)).join(meta, "line_id").select(
         "pool_id", "seq", "team_name", "speaker_name"
     ).distinct()
     page_rejects = json_rejects.unionByName(panel_rejects).join(meta, "line_id").select(
@@ -303,18 +333,18 @@ def stage_pages(pages: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFram
     return results, roster, page_rejects.unionByName(room_rejects)
 
 
-def _all_lines_staged(spark: SparkSession, data_dir: str, only_pending: bool):
+def _all_lines_staged(spark: SparkSession, data_dir: str, only_pending: bool, scratch: str | None = None):
     lines = _lines(spark, data_dir)
     if only_pending:
         staged = read_table(spark, data_dir, "result_rows").select("pool_id", "seq").distinct()
         lines = lines.join(staged, ["pool_id", "seq"], "left_anti")
-    return stage_pages(_pages(spark, data_dir), lines)
+    return stage_pages(_pages(spark, data_dir), lines, scratch)
 
 
 def stage_tournament_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract results and rosters for manifest lines not yet staged and store them per tournament."""
-    results, roster, rejects = _all_lines_staged(spark, data_dir, only_pending=True)
     path = run_dir(spark, "staged-pages")
+    results, roster, rejects = _all_lines_staged(spark, data_dir, only_pending=True, scratch=f"{path}/_parsed")
     write_staged_tables(results, roster, path)
     rejects.write.parquet(f"{path}/rejects")
     return read_staged_store(spark, path, "results").select(
@@ -339,8 +369,8 @@ def combine_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pages_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole run from stored pages: extract every listed tournament, stage it, rate it, publish the board."""
-    results, roster, rejects = _all_lines_staged(spark, data_dir, only_pending=False)
     path = run_dir(spark, "pages-run")
+    results, roster, rejects = _all_lines_staged(spark, data_dir, only_pending=False, scratch=f"{path}/_parsed")
     write_staged_tables(results, roster, path)
     rejects.write.parquet(f"{path}/rejects")
     staged_results = read_staged_store(spark, path, "results")

@@ -123,3 +123,17 @@ def test_stage_pages(spark):
     assert rows[(2, 10, "Alpha")]["opp_3_name"] is None
     assert {r["slug"] for r in results.collect()} == {"demo-cup"}
     assert roster.count() == 4
+
+
+def test_stage_pages_parsing_once_changes_nothing(spark, odd_dir):
+    import tempfile
+
+    from roomrank.plans.pages import _all_lines_staged
+
+    plain = _all_lines_staged(spark, odd_dir, only_pending=False)
+    once = _all_lines_staged(spark, odd_dir, only_pending=False, scratch=tempfile.mkdtemp(prefix="parsed-") + "/p")
+    for a, b in zip(plain, once):
+        cols = a.columns
+        assert sorted(repr(tuple(r)) for r in a.select(cols).collect()) == sorted(
+            repr(tuple(r)) for r in b.select(cols).collect()
+        )
