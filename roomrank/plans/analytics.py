@@ -10,6 +10,7 @@ from roomrank.operators.graph import connected_components
 from roomrank.operators.names import accent_fold, one_edit_pairs
 from roomrank.operators.rooms import room_seats
 from roomrank.operators.strengths import fit_plackett_luce
+from roomrank.plans.rounds import ROOM_SEATS_SQL
 from roomrank.plans.season import season_ratings, season_roster
 from roomrank.session import read_table, run_dir
 from roomrank.sources.staged import dedupe_results, roster_keys
@@ -148,6 +149,28 @@ def _members_all(spark, data_dir) -> DataFrame:
     )
 
 
+# DuckDB statement of speaker_activity_by_year over ``result_rows`` and ``speaker_rows``.
+ACTIVITY_BY_YEAR_SQL = """
+WITH years AS (
+  SELECT pool_id, seq, CAST(year(timezone('UTC', min(posted_at))) AS INTEGER) AS year
+  FROM result_rows GROUP BY pool_id, seq
+), active AS (
+  SELECT DISTINCT s.pool_id, lower(s.speaker_name) AS speaker_name, y.year
+  FROM speaker_rows s JOIN years y USING (pool_id, seq) WHERE s.speaker_name IS NOT NULL
+), debut AS (
+  SELECT pool_id, speaker_name, min(year) AS debut FROM active GROUP BY ALL
+), people AS (
+  SELECT a.pool_id, a.year, count(*) AS speakers, count(*) FILTER (WHERE a.year = d.debut) AS debuts
+  FROM active a JOIN debut d USING (pool_id, speaker_name) GROUP BY a.pool_id, a.year
+), held AS (
+  SELECT pool_id, year, count(*) AS tournaments FROM years GROUP BY ALL
+)
+SELECT h.pool_id, h.year, h.tournaments, coalesce(p.speakers, 0)::BIGINT AS speakers,
+       coalesce(p.debuts, 0)::BIGINT AS debuts
+FROM held h LEFT JOIN people p USING (pool_id, year)
+"""
+
+
 def speaker_activity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pool and UTC year: tournaments held, active speakers and debuting speakers."""
     results = read_table(spark, data_dir, "result_rows")
@@ -170,6 +193,21 @@ def speaker_activity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# DuckDB statement of late_results_audit over ``result_rows``.
+LATE_RESULT_ROWS_SQL = """
+WITH d AS (
+  SELECT DISTINCT pool_id, seq, slug, team_name, team_result, round_number, opp_1_name, opp_1_result,
+         opp_2_name, opp_2_result, opp_3_name, opp_3_result, posted_at
+  FROM result_rows
+), s AS (
+  SELECT *, (epoch_us(posted_at) - epoch_us(min(posted_at) OVER (PARTITION BY pool_id, seq, round_number)))
+            / 3600000000.0 AS delay_hours
+  FROM d
+)
+SELECT pool_id, seq, round_number, team_name, posted_at, delay_hours FROM s WHERE delay_hours > 24
+"""
+
+
 def late_results_audit(spark: SparkSession, data_dir: str, hours: float = 24.0) -> DataFrame:
     """Results rows posted more than ``hours`` after the first row of their round."""
     rows = dedupe_results(read_table(spark, data_dir, "result_rows"))
@@ -180,6 +218,17 @@ def late_results_audit(spark: SparkSession, data_dir: str, hours: float = 24.0)
     ).filter(F.col("delay_hours") > hours)
 
 
+# DuckDB statement of team_points_standings: the seats of ROOM_SEATS_SQL, tallied per team.
+TEAM_POINTS_SQL = f"""
+WITH seats AS ({ROOM_SEATS_SQL}), tab AS (
+  SELECT pool_id, seq, team_name, count(*) AS rooms, sum(4 - place)::BIGINT AS points,
+         count(*) FILTER (WHERE place = 1) AS firsts
+  FROM seats GROUP BY pool_id, seq, team_name
+)
+SELECT *, rank() OVER (PARTITION BY pool_id, seq ORDER BY points DESC)::BIGINT AS rank FROM tab
+"""
+
+
 def team_points_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tournament's team tab from valid rooms: rooms, points (4 - place), firsts and rank."""
     seats, _ = room_seats(read_table(spark, data_dir, "result_rows"))

@@ -86,3 +86,45 @@ def pending_tournaments(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "result_rows"),
         read_table(spark, data_dir, "speaker_rows"),
     )
+
+
+# DuckDB statements of the manifest jobs over a view named ``tournaments``.
+_TRIMMED_LINES = """
+WITH lines AS (
+  SELECT line_id, pool_id, seq, regexp_replace(url, '^\\s+|\\s+$', '', 'g') AS url,
+         CASE WHEN contains(url, 'tabbie') THEN 'tabbie' ELSE 'tabbycat' END AS source
+  FROM tournaments WHERE url IS NOT NULL
+), slugged AS (
+  SELECT *, nullif(CASE WHEN source = 'tabbie' THEN regexp_extract(url, '^https://[^/]*/([A-Za-z-]+)', 1)
+                        ELSE regexp_extract(url, '^https://([A-Za-z-]+)', 1) END, '') AS slug
+  FROM lines
+)
+"""
+
+SOURCE_PER_LINE_SQL = """
+SELECT line_id, CASE WHEN contains(url, 'tabbie') THEN 'tabbie' ELSE 'tabbycat' END AS source
+FROM tournaments WHERE url IS NOT NULL
+"""
+
+SLUG_PER_LINE_SQL = _TRIMMED_LINES + "SELECT line_id, slug FROM slugged"
+
+TABBIE_PAGE_URLS_SQL = _TRIMMED_LINES + """
+SELECT line_id,
+       'https://' || regexp_extract(url, '^https://([^/]*)', 1) || '/' || slug || '/stats/team-tab' AS team_tab_url,
+       'https://' || regexp_extract(url, '^https://([^/]*)', 1) || '/' || slug || '/stats/speaker-tab/' AS speaker_tab_url
+FROM slugged WHERE source = 'tabbie' AND slug IS NOT NULL
+"""
+
+INGESTED_LINES_SQL = _TRIMMED_LINES + """
+SELECT line_id, pool_id, seq, url, source, slug, slug IS NOT NULL AS usable
+FROM slugged WHERE length(url) > 0
+"""
+
+PENDING_LINES_SQL = _TRIMMED_LINES + """
+, usable AS (SELECT line_id, pool_id, seq FROM slugged WHERE length(url) > 0 AND slug IS NOT NULL)
+SELECT line_id, pool_id, seq,
+       NOT EXISTS (SELECT 1 FROM result_rows r WHERE r.pool_id = u.pool_id AND r.seq = u.seq) AS needs_results,
+       NOT EXISTS (SELECT 1 FROM speaker_rows s WHERE s.pool_id = u.pool_id AND s.seq = u.seq) AS needs_roster
+FROM usable u
+WHERE needs_results OR needs_roster
+"""

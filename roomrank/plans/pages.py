@@ -51,6 +51,17 @@ def latest_page_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# DuckDB statement of latest_page_fetches over ``tab_pages``.
+PAGE_VERSIONS_SQL = """
+SELECT line_id, url,
+       arg_max(kind, struct_pack(t := fetched_at, p := -page_id)) AS kind,
+       arg_max(page_id, struct_pack(t := fetched_at, p := -page_id)) FILTER (WHERE http_status = 200) AS page_id,
+       count(*) AS fetches,
+       count(*) FILTER (WHERE http_status <> 200) AS failed
+FROM tab_pages GROUP BY line_id, url
+"""
+
+
 def _lines(spark, data_dir) -> DataFrame:
     return ingest(read_table(spark, data_dir, "tournaments"))
 

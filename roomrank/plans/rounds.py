@@ -221,3 +221,41 @@ def expected_score(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(ok, expected("rating_b", "rating_a", F.col("divisor"))).alias("e_ba"),
     )
 
+
+
+# DuckDB statement of room_seats over a view named ``result_rows``: each distinct row (file
+# position aside) names a room; rooms are kept when valid and seats numbered by name order.
+ROOM_SEATS_SQL = """
+WITH d AS (
+  SELECT DISTINCT pool_id, seq, slug, team_name, team_result, round_number, opp_1_name, opp_1_result,
+         opp_2_name, opp_2_result, opp_3_name, opp_3_result, posted_at
+  FROM result_rows
+), r AS (
+  SELECT row_number() OVER () AS rid, * FROM d
+), m AS (
+  SELECT rid, pool_id, seq, round_number, team_name AS name, team_result AS place FROM r
+  UNION ALL SELECT rid, pool_id, seq, round_number, opp_1_name, opp_1_result FROM r WHERE opp_1_name IS NOT NULL
+  UNION ALL SELECT rid, pool_id, seq, round_number, opp_2_name, opp_2_result FROM r WHERE opp_2_name IS NOT NULL
+  UNION ALL SELECT rid, pool_id, seq, round_number, opp_3_name, opp_3_result FROM r WHERE opp_3_name IS NOT NULL
+), rooms AS (
+  SELECT rid, to_json(list_sort(list(name))) AS room_id, list_sort(list(name)) AS names FROM m GROUP BY rid
+), per AS (
+  SELECT m.pool_id, m.seq, m.round_number, rooms.room_id, any_value(rooms.names) AS names, m.name,
+         count(*) AS n, count(m.place) AS n_place, min(m.place) AS place, max(m.place) AS max_place
+  FROM m JOIN rooms USING (rid)
+  GROUP BY m.pool_id, m.seq, m.round_number, rooms.room_id, m.name
+), flagged AS (
+  SELECT *,
+         n = n_place AND place = max_place AND place BETWEEN 1 AND 4
+         AND min(room_id) OVER (PARTITION BY pool_id, seq, round_number, name)
+           = max(room_id) OVER (PARTITION BY pool_id, seq, round_number, name) AS ok
+  FROM per
+), rooms_ok AS (
+  SELECT *, len(names) = 4 AND len(list_distinct(names)) = 4
+         AND bool_and(coalesce(ok, false)) OVER (PARTITION BY pool_id, seq, round_number, room_id) AS room_ok
+  FROM flagged
+)
+SELECT pool_id, seq, round_number, room_id, CAST(list_position(names, name) AS INTEGER) AS seat,
+       name AS team_name, CAST(place AS INTEGER) AS place
+FROM rooms_ok WHERE room_ok
+"""

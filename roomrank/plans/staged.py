@@ -128,3 +128,22 @@ def write_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     write_staged_tables(results, roster, path)
     return written_counts(spark, path)
 
+
+
+# DuckDB statements of the staged-table jobs over views named like the tables.
+SPEAKER_KEYS_SQL = """
+SELECT DISTINCT speaker_name, lower(speaker_name) AS speaker_key FROM speaker_rows WHERE speaker_name IS NOT NULL
+"""
+
+RATED_ROUND_ROWS_SQL = "SELECT * FROM result_rows WHERE round_number BETWEEN 1 AND 5"
+
+RATINGS_WITHOUT_PLACEHOLDERS_SQL = """
+SELECT pool_id, speaker_name, speaker_elo, rated_at FROM prior_ratings
+WHERE speaker_name NOT IN ('speaker 1', 'speaker 2')
+"""
+
+COLD_START_RATINGS_SQL = """
+SELECT DISTINCT pool_id, lower(speaker_name) AS speaker_name, 1500.0::DOUBLE AS speaker_elo
+FROM speaker_rows
+WHERE speaker_name IS NOT NULL AND lower(speaker_name) NOT IN ('speaker 1', 'speaker 2')
+"""
