@@ -24,8 +24,10 @@ def _keys(spark, data_dir) -> DataFrame:
 
 def approx_distinct_speakers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct speaker keys per pool (HyperLogLog++, about 1% relative error)."""
-    return _keys(spark, data_dir).groupBy("pool_id").agg(
-        F.approx_count_distinct("speaker_name", 0.01).alias("speakers")
+    # Null names are skipped by the counter, not filtered, so every pool keeps its row.
+    rows = read_table(spark, data_dir, "speaker_rows")
+    return rows.groupBy("pool_id").agg(
+        F.approx_count_distinct(speaker_key("speaker_name"), 0.01).alias("speakers")
     )
 
 
