@@ -84,26 +84,6 @@ def read_staged_results(result_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, rejects
 
 
-def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Scan per-tournament results CSV files whose column order may differ.
-
-    Every file has a header; columns are bound by name, the unnamed index column
-    is dropped and names such as 'NA' or 'nan' stay text. The pool and sequence
-    come from the partition folders ``pool_id=/seq=`` when present.
-    """
-    raw = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
-    df = raw.withColumn("_file", F.col("_metadata.file_name"))
-    if "slug" not in df.columns:
-        df = df.withColumn("slug", F.regexp_replace("_file", r"\.csv$", ""))
-    return bind_results(df)
-
-
 def dedupe_results(result_rows: DataFrame) -> DataFrame:
     """Results rows counted once when they are equal except for their file position."""
     cols = [c for c in result_rows.columns if c != "idx"]
