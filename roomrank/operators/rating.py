@@ -227,10 +227,10 @@ def rate_season(
             "prior_elo",
             F.when(F.col("stored") & F.col("elo").isNotNull(), F.col("elo")).otherwise(F.lit(float(init_elo))),
         )
-        # Speaker rows and seat rows of the step meet in one aggregate per team;
-        # the step's rows are hash-partitioned by tournament once, so the seed
-        # aggregate and the five round windows (all keyed within a tournament)
-        # run without further exchanges.
+        # Speaker rows and seat rows of the step meet in one aggregate per team,
+        # hash-partitioned by team. Each round's window then shuffles team rows
+        # by room (at most four rows per key), so even a tournament holding a
+        # large share of all rows spreads over every task instead of one.
         nulls = {c: F.lit(None).cast(t) for c, t in (("stored", "boolean"), ("prior_elo", "double"))}
         speaker_side = priors.select(
             *tkeys, "stored", "speaker_key", "prior_elo", F.lit(True).alias("_is_speaker"),
@@ -243,8 +243,7 @@ def rate_season(
         ) if set(seat_keys) == set(tkeys) else None
         combined = speaker_side if seat_side is None else speaker_side.unionByName(seat_side)
         teams = (
-            combined.repartition(*group, "seq")
-            .groupBy(*tkeys)
+            combined.groupBy(*tkeys)
             .agg(
                 F.avg("prior_elo").alias("seed_elo"),
                 F.count("prior_elo").cast("int").alias("n_speakers"),
