@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roomrank.functions import speaker_key, tournament_slug, classify_source
 from roomrank.operators.graph import connected_components
 from roomrank.operators.names import accent_fold, one_edit_pairs
+from roomrank.operators.ranking import rank_desc
 from roomrank.operators.rooms import room_seats
 from roomrank.operators.strengths import fit_plackett_luce
 from roomrank.plans.rounds import ROOM_SEATS_SQL
@@ -271,10 +272,7 @@ def plackett_luce_strengths(spark: SparkSession, data_dir: str, iterations: int
     roster = season_roster(read_table(spark, data_dir, "speaker_rows"))
     fitted = fit_plackett_luce(spark, seats, roster, run_dir(spark, "plackett-luce"), iterations=iterations)
     elo = season_ratings(spark, data_dir)
-    w_fit = Window.partitionBy("pool_id").orderBy(F.col("log_strength").desc())
-    w_elo = Window.partitionBy("pool_id").orderBy(F.col("speaker_elo").desc_nulls_last())
-    return (
-        fitted.join(elo, ["pool_id", "speaker_name"], "left")
-        .withColumn("strength_rank", F.rank().over(w_fit))
-        .withColumn("elo_rank", F.rank().over(w_elo))
-    )
+    both = fitted.join(elo, ["pool_id", "speaker_name"], "left")
+    base = run_dir(spark, "strength-ranks")
+    by_fit = rank_desc(spark, both, ["pool_id"], "log_strength", f"{base}/fit", "strength_rank")
+    return rank_desc(spark, by_fit, ["pool_id"], "speaker_elo", f"{base}/elo", "elo_rank")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roomrank.functions import expected_score
 from roomrank.operators.rating import rate_season, team_history_rows
 from roomrank.plans.season import run_season, season_roster
+from roomrank.operators.ranking import rank_desc
 from roomrank.session import read_table, run_dir
 
 TEAM_KEYS = ["pool_id", "seq", "team_name"]
@@ -52,12 +53,12 @@ def rating_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each speaker's leaderboard position after every tournament it attended."""
     snap = snapshots(spark, data_dir).filter(F.col("elo").isNotNull())
-    w = Window.partitionBy("pool_id", "seq")
-    return (
-        snap.withColumn("rank", F.rank().over(w.orderBy(F.col("elo").desc())).cast("bigint"))
-        .withColumn("rated", F.count(F.lit(1)).over(w))
-        .filter("played")
-        .select("pool_id", "seq", "speaker_name", "elo", "rank", "rated")
+    # A (pool, seq) snapshot holds every rated speaker of the pool, so both the
+    # rank and the count avoid one task per snapshot.
+    ranked = rank_desc(spark, snap, ["pool_id", "seq"], "elo", run_dir(spark, "rank-history"))
+    rated = snap.groupBy("pool_id", "seq").agg(F.count(F.lit(1)).alias("rated"))
+    return ranked.filter("played").join(rated, ["pool_id", "seq"]).select(
+        "pool_id", "seq", "speaker_name", "elo", "rank", "rated"
     )
 
 

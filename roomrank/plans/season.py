@@ -10,10 +10,11 @@ season reuse its written tables instead of refolding it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomrank import DEFAULT_INIT_ELO
+from roomrank.operators.ranking import rank_desc
 from roomrank.operators.rating import Season, rate_season
 from roomrank.operators.rooms import room_seats
 from roomrank.session import read_table, run_dir
@@ -95,15 +96,18 @@ def resume_season_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return season.ratings
 
 
-def leaderboard_of(ratings: DataFrame) -> DataFrame:
-    """Sorted leaderboard: placeholders and NULL ratings out, ties share a position."""
+def leaderboard_of(ratings: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Sorted leaderboard: placeholders and NULL ratings out, ties share a position.
+
+    Positions are ranked per pool without sending a pool to one task; the
+    range slices are written under ``out_dir`` (default: a new run folder).
+    """
+    spark = ratings.sparkSession
     rated = ratings.filter(
         F.col("speaker_elo").isNotNull() & ~F.col("speaker_name").isin("speaker 1", "speaker 2")
     )
-    w = Window.partitionBy("pool_id").orderBy(F.col("speaker_elo").desc())
-    return rated.withColumn("position", F.rank().over(w).cast("bigint")).orderBy(
-        "pool_id", F.col("speaker_elo").desc(), "speaker_name"
-    )
+    ranked = rank_desc(spark, rated, ["pool_id"], "speaker_elo", out_dir or run_dir(spark, "positions"), "position")
+    return ranked.orderBy("pool_id", F.col("speaker_elo").desc(), "speaker_name")
 
 
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
