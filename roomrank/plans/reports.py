@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from roomrank.functions import expected_score
 from roomrank.operators.rating import rate_season, team_history_rows
 from roomrank.plans.season import run_season, season_roster
-from roomrank.operators.ranking import rank_desc
+from roomrank.operators.ranking import positions, rank_desc
 from roomrank.session import read_table, run_dir
 
 TEAM_KEYS = ["pool_id", "seq", "team_name"]
@@ -153,11 +153,12 @@ def _changes(spark, data_dir) -> DataFrame:
 def biggest_movers(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """The ``top`` largest gains and losses among speakers at each tournament."""
     ch = _changes(spark, data_dir)
-    w = Window.partitionBy("pool_id", "seq")
-    up = ch.withColumn("rank", F.row_number().over(w.orderBy(F.col("elo_change").desc(), "speaker_name"))) \
-        .withColumn("direction", F.lit("up"))
-    down = ch.withColumn("rank", F.row_number().over(w.orderBy(F.col("elo_change").asc(), "speaker_name"))) \
-        .withColumn("direction", F.lit("down"))
+    base = run_dir(spark, "movers")
+    keys = ["pool_id", "seq"]
+    gains = [F.col("elo_change").desc(), F.col("speaker_name").asc()]
+    losses = [F.col("elo_change").asc(), F.col("speaker_name").asc()]
+    up = positions(spark, ch, keys, gains, f"{base}/up", "rank").withColumn("direction", F.lit("up"))
+    down = positions(spark, ch, keys, losses, f"{base}/down", "rank").withColumn("direction", F.lit("down"))
     return up.unionByName(down).filter(F.col("rank") <= top).select(
         "pool_id", "seq", "direction", F.col("rank").cast("int"), "speaker_name", "elo_change"
     )

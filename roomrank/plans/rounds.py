@@ -14,6 +14,7 @@ from roomrank import DEFAULT_DIVISOR, DEFAULT_K, PLACEHOLDER_SPEAKERS
 from roomrank.functions import expected_score as expected
 from roomrank.functions import pair_change as change_of
 from roomrank.operators.priors import seed_teams as seed_teams_op
+from roomrank.operators.ranking import positions
 from roomrank.operators.rating import rate_rounds, team_history_rows
 from roomrank.operators.rooms import pairwise_outcomes as pairs_op
 from roomrank.operators.rooms import room_seats as room_seats_op
@@ -93,8 +94,8 @@ def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
         "pool_id", "speaker_name", F.col("speaker_elo").alias("_old")
     )
     credits = _credits(spark, data_dir)
-    first = credits.withColumn("_first", F.min("seq").over(Window.partitionBy("pool_id")))
-    updates = first.filter(
+    firsts = credits.groupBy("pool_id").agg(F.min("seq").alias("_first"))
+    updates = credits.join(firsts, "pool_id").filter(
         (F.col("seq") == F.col("_first")) & ~F.col("placeholder") & ~F.col("conflict")
     ).select("pool_id", "speaker_name", F.col("new_elo").alias("_new"))
     return stored.join(updates, ["pool_id", "speaker_name"], "full").select(
@@ -201,15 +202,14 @@ def expected_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
     NaN or NULL ratings give NULL; huge gaps saturate at 1.0 and 0.0.
     """
-    pr = read_table(spark, data_dir, "prior_ratings")
-    w = Window.partitionBy("pool_id").orderBy("speaker_name", "rated_at", "speaker_elo")
-    paired = pr.select(
-        "pool_id",
-        F.row_number().over(w).cast("bigint").alias("pair_no"),
-        F.col("speaker_elo").alias("rating_a"),
-        F.lead("speaker_elo").over(w).alias("rating_b"),
-        F.lead(F.lit(1)).over(w).alias("_has_next"),
-    ).filter(F.col("_has_next").isNotNull())
+    pr = read_table(spark, data_dir, "prior_ratings").select("pool_id", "speaker_name", "rated_at", "speaker_elo")
+    # Positions come from range slices, and each row meets the next by an
+    # equi-join on position, so no pool is ordered inside one task.
+    order = [F.col("speaker_name").asc(), F.col("rated_at").asc(), F.col("speaker_elo").asc()]
+    pos = positions(spark, pr, ["pool_id"], order, run_dir(spark, "rating-pairs"), "pair_no")
+    a = pos.select("pool_id", "pair_no", F.col("speaker_elo").alias("rating_a"))
+    b = pos.select("pool_id", (F.col("pair_no") - 1).alias("pair_no"), F.col("speaker_elo").alias("rating_b"))
+    paired = a.join(b, ["pool_id", "pair_no"])
     ok = (
         F.col("rating_a").isNotNull() & F.col("rating_b").isNotNull()
         & ~F.isnan("rating_a") & ~F.isnan("rating_b")
@@ -259,3 +259,26 @@ SELECT pool_id, seq, round_number, room_id, CAST(list_position(names, name) AS I
        name AS team_name, CAST(place AS INTEGER) AS place
 FROM rooms_ok WHERE room_ok
 """
+
+
+# DuckDB statement of expected_score over ``prior_ratings``: neighbouring rows of a pool.
+RATING_PAIRS_SQL = """
+WITH o AS (
+  SELECT pool_id, speaker_elo AS rating_a,
+         row_number() OVER w AS pair_no, lead(speaker_elo) OVER w AS rating_b, lead(1) OVER w AS has_next
+  FROM prior_ratings
+  WINDOW w AS (PARTITION BY pool_id ORDER BY speaker_name ASC NULLS FIRST, rated_at ASC NULLS FIRST,
+               speaker_elo ASC NULLS FIRST)
+), d AS (
+  SELECT o.*, v.divisor FROM o, (VALUES (32), (400)) v(divisor) WHERE has_next IS NOT NULL
+), ok AS (
+  SELECT *, rating_a IS NOT NULL AND rating_b IS NOT NULL
+            AND lower(CAST(rating_a AS VARCHAR)) NOT IN ('nan', '-nan')
+            AND lower(CAST(rating_b AS VARCHAR)) NOT IN ('nan', '-nan') AS good
+  FROM d
+)
+SELECT pool_id, pair_no, CAST(divisor AS INTEGER) AS divisor, rating_a, rating_b,
+       CASE WHEN good THEN 1.0 / (1.0 + pow(10.0, (rating_b - rating_a) / divisor)) END AS e_ab,
+       CASE WHEN good THEN 1.0 / (1.0 + pow(10.0, (rating_a - rating_b) / divisor)) END AS e_ba
+FROM ok
+"""

@@ -24,6 +24,7 @@ CASES = {
     "drop_placeholders": (staged.drop_placeholders, staged.RATINGS_WITHOUT_PLACEHOLDERS_SQL),
     "initial_ratings": (staged.initial_ratings, staged.COLD_START_RATINGS_SQL),
     "room_seats": (rounds.room_seats, rounds.ROOM_SEATS_SQL),
+    "expected_score": (rounds.expected_score, rounds.RATING_PAIRS_SQL),
     "late_results_audit": (analytics.late_results_audit, analytics.LATE_RESULT_ROWS_SQL),
     "team_points_standings": (analytics.team_points_standings, analytics.TEAM_POINTS_SQL),
     "speaker_activity_by_year": (analytics.speaker_activity_by_year, analytics.ACTIVITY_BY_YEAR_SQL),
