@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomrank.functions import speaker_key, tournament_slug, classify_source
@@ -240,8 +240,7 @@ def team_points_standings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.lit(4) - F.col("place")).cast("bigint").alias("points"),
         F.sum((F.col("place") == 1).cast("long")).alias("firsts"),
     )
-    w = Window.partitionBy("pool_id", "seq").orderBy(F.col("points").desc())
-    return tab.withColumn("rank", F.rank().over(w).cast("bigint"))
+    return rank_desc(spark, tab, ["pool_id", "seq"], "points", run_dir(spark, "team-tab"))
 
 
 def rejects_report(spark: SparkSession, data_dir: str) -> DataFrame:
