@@ -1,6 +1,6 @@
 """Connected components of an undirected graph with the large-star / small-star iteration.
 
-Each round is a few joins and windows keyed by node; the number of rounds
+Each round is a few aggregates and joins keyed by node; the number of rounds
 grows with the logarithm of the component size rather than its diameter.
 Edge sets are written to the session's checkpoint folder after every round,
 so lineage stays one round long and a lost executor recomputes one round.
@@ -8,7 +8,7 @@ so lineage stays one round long and a lost executor recomputes one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomrank.session import run_dir
@@ -24,20 +24,25 @@ def _canonical(edges: DataFrame, part: str) -> DataFrame:
 
 
 def _large_star(e: DataFrame, part: str) -> DataFrame:
-    """Connect every strictly larger neighbour of u to the smallest node of u's closed neighbourhood."""
+    """Connect every strictly larger neighbour of u to the smallest node of u's closed neighbourhood.
+
+    The per-node minimum is a map-side-combined aggregate joined back on the
+    node; a component's centre, adjacent to the whole component after a few
+    rounds, is then a skewed join key that AQE splits, not one window task.
+    """
     both = e.select(part, F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         e.select(part, F.col("b").alias("u"), F.col("a").alias("v"))
     )
-    m = F.least(F.col("u"), F.min("v").over(Window.partitionBy(part, "u")))
-    return both.withColumn("m", m).filter(F.col("v") > F.col("u")).select(
-        part, F.col("v").alias("a"), F.col("m").alias("b")
+    mins = both.groupBy(part, "u").agg(F.min("v").alias("_min"))
+    return both.filter(F.col("v") > F.col("u")).join(mins, [part, "u"]).select(
+        part, F.col("v").alias("a"), F.least(F.col("u"), F.col("_min")).alias("b")
     ).distinct()
 
 
 def _small_star(e: DataFrame, part: str) -> DataFrame:
-    """Connect u and its smaller neighbours to the smallest of them."""
-    m = F.min("b").over(Window.partitionBy(part, "a"))
-    with_m = e.withColumn("m", m)
+    """Connect u and its smaller neighbours to the smallest of them (same aggregate-and-join form)."""
+    mins = e.groupBy(part, "a").agg(F.min("b").alias("m"))
+    with_m = e.join(mins, [part, "a"])
     moved = with_m.select(part, F.col("b").alias("a"), F.col("m").alias("b"))
     own = with_m.select(part, "a", F.col("m").alias("b"))
     return moved.unionByName(own).filter(F.col("a") != F.col("b")).distinct()
