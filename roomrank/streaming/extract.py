@@ -42,18 +42,27 @@ def start_extract_rooms(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ok = batch.filter(F.col("http_status") == 200).select(*[c.split()[0] for c in PAGE_SCHEMA.split(", ")])
-        ok.write.mode("overwrite").parquet(f"{state_path}/pages/batch_id={batch_id}")
-        touched = spark.read.schema(PAGE_SCHEMA).parquet(f"{state_path}/pages/batch_id={batch_id}").select(
-            "line_id"
-        ).distinct()
+        # Pages are stored by pool and batch: a replayed batch rewrites only its own
+        # folders, and a batch reads back only the pools it touched.
+        (
+            ok.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("pool_id", "batch_id").parquet(f"{state_path}/pages")
+        )
         stored = spark.read.schema(f"{PAGE_SCHEMA}, batch_id bigint").parquet(f"{state_path}/pages")
-        current = used_pages(stored.join(touched, "line_id", "left_semi"))
+        touched_path = f"{state_path}/touched/batch_id={batch_id}"
+        stored.filter(F.col("batch_id") == batch_id).select("pool_id", "line_id").distinct().write.mode(
+            "overwrite"
+        ).parquet(touched_path)
+        touched_pools = spark.read.parquet(touched_path)
+        touched = touched_pools.select("line_id").distinct()
+        in_pools = stored.join(touched_pools.select("pool_id").distinct(), "pool_id", "left_semi")
+        current = used_pages(in_pools.join(touched, "line_id", "left_semi"))
         results, _, _ = stage_pages(current, lines.join(touched, "line_id", "left_semi"))
         with_line = results.join(
             lines.select("line_id", "pool_id", "seq"), ["pool_id", "seq"]
         ).join(touched, "line_id", "left_semi")
         with_line.write.mode("overwrite").parquet(f"{state_path}/rows/batch_id={batch_id}")
-        touched.write.mode("overwrite").parquet(f"{state_path}/touched/batch_id={batch_id}")
 
     writer = pages.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint_path)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -62,7 +71,7 @@ def start_extract_rooms(
 def read_extracted_rows(spark: SparkSession, state_path: str) -> DataFrame:
     """Current results rows: per line, those of the latest batch that touched it."""
     state_path = state_path.rstrip("/")
-    touched = spark.read.schema("line_id bigint, batch_id bigint").parquet(f"{state_path}/touched")
+    touched = spark.read.schema("pool_id bigint, line_id bigint, batch_id bigint").parquet(f"{state_path}/touched")
     latest = touched.groupBy("line_id").agg(F.max("batch_id").alias("batch_id"))
     rows = spark.read.schema(f"{ROWS_SCHEMA}, batch_id bigint").parquet(f"{state_path}/rows")
     return rows.join(latest, ["line_id", "batch_id"]).select(
