@@ -275,3 +275,26 @@ def plackett_luce_strengths(spark: SparkSession, data_dir: str, iterations: int
     base = run_dir(spark, "strength-ranks")
     by_fit = rank_desc(spark, both, ["pool_id"], "log_strength", f"{base}/fit", "strength_rank")
     return rank_desc(spark, by_fit, ["pool_id"], "speaker_elo", f"{base}/elo", "elo_rank")
+
+
+def rank_agreement(compared: DataFrame) -> DataFrame:
+    """Per pool: speakers compared and Spearman's correlation of ``strength_rank`` and ``elo_rank``.
+
+    Spearman's coefficient is Pearson's on the ranks (ties keep their shared
+    rank); ``corr`` is a partial-then-final aggregate, so a large pool needs no
+    single task.
+    """
+    both = compared.filter(F.col("strength_rank").isNotNull() & F.col("elo_rank").isNotNull())
+    return both.groupBy("pool_id").agg(
+        F.count(F.lit(1)).alias("speakers"),
+        F.corr(F.col("strength_rank").cast("double"), F.col("elo_rank").cast("double")).alias("spearman"),
+    )
+
+
+def elo_strength_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each pool's sequential Elo order agrees with its order-free Plackett-Luce order.
+
+    A low coefficient flags a pool whose season ratings depend strongly on the
+    order tournaments were played in, or whose speakers rarely meet.
+    """
+    return rank_agreement(plackett_luce_strengths(spark, data_dir))

@@ -74,3 +74,18 @@ def test_fit_matches_direct_maximisation(spark):
         assert fitted[k] == pytest.approx(v, abs=2e-3), k
     rooms = {r["speaker_name"]: r["rooms"] for r in got.collect()}
     assert all(v == 6 for v in rooms.values())
+
+
+def test_rank_agreement_is_spearman(spark):
+    import pandas as pd
+
+    from roomrank.plans.analytics import rank_agreement
+
+    rows = [(0, "a", 1, 2), (0, "b", 2, 1), (0, "c", 3, 3), (0, "d", 4, 5), (0, "e", 5, 4),
+            (1, "x", 1, 3), (1, "y", 2, 2), (1, "z", 3, 1), (1, "w", None, 4)]
+    df = spark.createDataFrame(rows, "pool_id bigint, speaker_name string, strength_rank bigint, elo_rank bigint")
+    got = {r["pool_id"]: (r["speakers"], r["spearman"]) for r in rank_agreement(df).collect()}
+    pdf = pd.DataFrame(rows, columns=["pool_id", "speaker_name", "s", "e"]).dropna()
+    for pool, g in pdf.groupby("pool_id"):
+        assert got[pool][0] == len(g)
+        assert got[pool][1] == pytest.approx(g["s"].rank().corr(g["e"].rank()), abs=1e-12)
