@@ -147,3 +147,54 @@ SELECT DISTINCT pool_id, lower(speaker_name) AS speaker_name, 1500.0::DOUBLE AS
 FROM speaker_rows
 WHERE speaker_name IS NOT NULL AND lower(speaker_name) NOT IN ('speaker 1', 'speaker 2')
 """
+
+# One stored rating per (pool, lower-cased name): among rows with a number, the latest
+# rated_at, then the highest rating. NaN is recognised by its text form in DuckDB.
+_STORED_RATINGS = """
+WITH k AS (
+  SELECT pool_id, lower(speaker_name) AS speaker_name, speaker_elo, rated_at,
+         speaker_elo IS NOT NULL AND lower(CAST(speaker_elo AS VARCHAR)) NOT IN ('nan', '-nan') AS has_num
+  FROM prior_ratings
+  WHERE speaker_name IS NOT NULL AND lower(speaker_name) NOT IN ('speaker 1', 'speaker 2')
+), stored AS (
+  SELECT pool_id, speaker_name,
+         arg_max(speaker_elo, struct_pack(t := rated_at, e := speaker_elo)) FILTER (WHERE has_num) AS speaker_elo,
+         coalesce(arg_max(rated_at, struct_pack(t := rated_at, e := speaker_elo)) FILTER (WHERE has_num),
+                  max(rated_at)) AS rated_at,
+         count(*) AS n_rows
+  FROM k GROUP BY pool_id, speaker_name
+)
+"""
+
+STORED_RATINGS_SQL = _STORED_RATINGS + "SELECT pool_id, speaker_name, speaker_elo, rated_at, n_rows FROM stored"
+
+_ROSTER_PRIORS = _STORED_RATINGS + """
+, roster AS (
+  SELECT DISTINCT pool_id, seq, team_name, lower(speaker_name) AS speaker_name
+  FROM speaker_rows WHERE speaker_name IS NOT NULL
+), priors AS (
+  SELECT r.pool_id, r.seq, r.team_name, r.speaker_name,
+         CASE WHEN r.speaker_name IN ('speaker 1', 'speaker 2') OR s.speaker_elo IS NULL THEN 1500.0
+              ELSE s.speaker_elo END AS prior_elo,
+         r.speaker_name NOT IN ('speaker 1', 'speaker 2') AND s.speaker_elo IS NOT NULL AS has_stored
+  FROM roster r LEFT JOIN stored s ON s.pool_id = r.pool_id AND s.speaker_name = r.speaker_name
+)
+"""
+
+ROSTER_PRIORS_SQL = _ROSTER_PRIORS + "SELECT * FROM priors"
+
+TEAM_SEEDS_SQL = _ROSTER_PRIORS + """
+SELECT pool_id, seq, team_name, avg(prior_elo) AS seed_elo, CAST(count(*) AS INTEGER) AS n_speakers
+FROM priors GROUP BY pool_id, seq, team_name
+"""
+
+ALIASED_ROSTER_SQL = """
+WITH ranked AS (
+  SELECT pool_id, lower(alias) AS alias_key, lower(speaker_name) AS target,
+         row_number() OVER (PARTITION BY pool_id, lower(alias) ORDER BY added_at DESC, lower(speaker_name)) AS rn
+  FROM aliases WHERE lower(alias) <> lower(speaker_name)
+)
+SELECT s.pool_id, s.seq, s.idx, s.team_name, coalesce(a.target, lower(s.speaker_name)) AS speaker_name
+FROM speaker_rows s
+LEFT JOIN ranked a ON a.rn = 1 AND a.pool_id = s.pool_id AND a.alias_key = lower(s.speaker_name)
+"""

@@ -23,6 +23,10 @@ CASES = {
     "select_rounds": (staged.select_rounds, staged.RATED_ROUND_ROWS_SQL),
     "drop_placeholders": (staged.drop_placeholders, staged.RATINGS_WITHOUT_PLACEHOLDERS_SQL),
     "initial_ratings": (staged.initial_ratings, staged.COLD_START_RATINGS_SQL),
+    "read_prior_ratings": (staged.read_prior_ratings, staged.STORED_RATINGS_SQL),
+    "attach_priors": (staged.attach_priors, staged.ROSTER_PRIORS_SQL),
+    "seed_teams": (staged.seed_teams, staged.TEAM_SEEDS_SQL),
+    "apply_aliases": (staged.apply_aliases, staged.ALIASED_ROSTER_SQL),
     "room_seats": (rounds.room_seats, rounds.ROOM_SEATS_SQL),
     "expected_score": (rounds.expected_score, rounds.RATING_PAIRS_SQL),
     "late_results_audit": (analytics.late_results_audit, analytics.LATE_RESULT_ROWS_SQL),
