@@ -298,3 +298,46 @@ def elo_strength_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     order tournaments were played in, or whose speakers rarely meet.
     """
     return rank_agreement(plackett_luce_strengths(spark, data_dir))
+
+
+# Team members for the pair reports: distinct lower-cased names, without placeholders and
+# without keys entered on two teams of one tournament.
+_PAIR_MEMBERS = f"""
+WITH seats AS ({ROOM_SEATS_SQL}), keyed AS (
+  SELECT DISTINCT pool_id, seq, team_name, lower(speaker_name) AS k FROM speaker_rows WHERE speaker_name IS NOT NULL
+), two_teams AS (
+  SELECT pool_id, seq, k FROM keyed GROUP BY pool_id, seq, k HAVING count(DISTINCT team_name) > 1
+), members AS (
+  SELECT keyed.* FROM keyed ANTI JOIN two_teams USING (pool_id, seq, k)
+  WHERE k NOT IN ('speaker 1', 'speaker 2')
+)
+"""
+
+HEAD_TO_HEAD_SQL = _PAIR_MEMBERS + """
+, sm AS (
+  SELECT s.pool_id, s.seq, s.round_number, s.room_id, s.team_name, s.place, m.k
+  FROM seats s JOIN members m USING (pool_id, seq, team_name)
+), pairs AS (
+  SELECT a.pool_id, a.k AS key_a, b.k AS key_b, a.place AS pa, b.place AS pb
+  FROM sm a JOIN sm b ON a.pool_id = b.pool_id AND a.seq = b.seq AND a.round_number = b.round_number
+   AND a.room_id = b.room_id AND a.team_name <> b.team_name AND a.k < b.k
+)
+SELECT pool_id, key_a, key_b, count(*) AS meetings, count(*) FILTER (WHERE pa < pb) AS wins_a,
+       count(*) FILTER (WHERE pb < pa) AS wins_b, count(*) FILTER (WHERE pa = pb) AS ties
+FROM pairs GROUP BY pool_id, key_a, key_b
+"""
+
+PARTNERS_SQL = _PAIR_MEMBERS + """
+, pairs AS (
+  SELECT a.pool_id, a.seq, a.team_name, a.k AS key_a, b.k AS key_b
+  FROM members a JOIN members b ON a.pool_id = b.pool_id AND a.seq = b.seq AND a.team_name = b.team_name AND a.k < b.k
+), t AS (
+  SELECT pool_id, key_a, key_b, count(DISTINCT seq) AS tournaments FROM pairs GROUP BY pool_id, key_a, key_b
+), r AS (
+  SELECT p.pool_id, p.key_a, p.key_b, count(*) AS rounds, avg(s.place) AS mean_place
+  FROM pairs p JOIN seats s ON s.pool_id = p.pool_id AND s.seq = p.seq AND s.team_name = p.team_name
+  GROUP BY p.pool_id, p.key_a, p.key_b
+)
+SELECT t.pool_id, t.key_a, t.key_b, t.tournaments, coalesce(r.rounds, 0) AS rounds, r.mean_place
+FROM t LEFT JOIN r USING (pool_id, key_a, key_b)
+"""

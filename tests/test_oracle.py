@@ -31,6 +31,8 @@ CASES = {
     "expected_score": (rounds.expected_score, rounds.RATING_PAIRS_SQL),
     "late_results_audit": (analytics.late_results_audit, analytics.LATE_RESULT_ROWS_SQL),
     "team_points_standings": (analytics.team_points_standings, analytics.TEAM_POINTS_SQL),
+    "head_to_head_speakers": (analytics.head_to_head_speakers, analytics.HEAD_TO_HEAD_SQL),
+    "partner_history": (analytics.partner_history, analytics.PARTNERS_SQL),
     "speaker_activity_by_year": (analytics.speaker_activity_by_year, analytics.ACTIVITY_BY_YEAR_SQL),
     "latest_page_fetches": (pages.latest_page_fetches, pages.PAGE_VERSIONS_SQL),
 }
