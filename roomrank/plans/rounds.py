@@ -18,7 +18,7 @@ from roomrank.operators.ranking import positions
 from roomrank.operators.rating import rate_rounds, team_history_rows
 from roomrank.operators.rooms import pairwise_outcomes as pairs_op
 from roomrank.operators.rooms import room_seats as room_seats_op
-from roomrank.plans.staged import priors_from_store
+from roomrank.plans.staged import TEAM_SEEDS_SQL, priors_from_store
 from roomrank.session import read_table, run_dir
 from roomrank.sources.staged import dedupe_results, read_prior_ratings, roster_keys
 
@@ -282,3 +282,33 @@ SELECT pool_id, pair_no, CAST(divisor AS INTEGER) AS divisor, rating_a, rating_b
        CASE WHEN good THEN 1.0 / (1.0 + pow(10.0, (rating_a - rating_b) / divisor)) END AS e_ba
 FROM ok
 """
+
+
+# DuckDB statement of pairwise_outcomes: ordered pairs of each valid room.
+PAIR_OUTCOMES_SQL = f"""
+WITH seats AS ({ROOM_SEATS_SQL})
+SELECT a.pool_id, a.seq, a.round_number, a.team_name, b.team_name AS opp_name, a.place, b.place AS opp_place,
+       a.place < b.place AS won
+FROM seats a JOIN seats b ON a.pool_id = b.pool_id AND a.seq = b.seq AND a.round_number = b.round_number
+ AND a.room_id = b.room_id AND a.team_name <> b.team_name
+"""
+
+
+# DuckDB statement of rate_round: round 1 from stored-rating seeds, teams outside a full room carried.
+ROUND_ONE_SQL = f"""
+WITH seeds AS ({TEAM_SEEDS_SQL}), seats AS ({ROOM_SEATS_SQL}), r1 AS (
+  SELECT s.*, d.seed_elo FROM seats s LEFT JOIN seeds d USING (pool_id, seq, team_name) WHERE s.round_number = 1
+), full_rooms AS (
+  SELECT pool_id, seq, room_id FROM r1 GROUP BY pool_id, seq, room_id HAVING count(seed_elo) = 4
+), ch AS (
+  SELECT a.pool_id, a.seq, a.team_name,
+         sum(32.0 * ((CASE WHEN a.place < b.place THEN 1.0 ELSE 0.0 END)
+                     - 1.0 / (1.0 + pow(10.0, (b.seed_elo - a.seed_elo) / 400.0)))) AS change
+  FROM r1 a JOIN r1 b ON a.pool_id = b.pool_id AND a.seq = b.seq AND a.room_id = b.room_id AND a.team_name <> b.team_name
+  JOIN full_rooms f ON f.pool_id = a.pool_id AND f.seq = a.seq AND f.room_id = a.room_id
+  GROUP BY a.pool_id, a.seq, a.team_name
+)
+SELECT d.pool_id, d.seq, d.team_name, d.seed_elo, coalesce(ch.change, 0.0) AS elo_change,
+       d.seed_elo + coalesce(ch.change, 0.0) AS elo
+FROM seeds d LEFT JOIN ch USING (pool_id, seq, team_name)
+"""

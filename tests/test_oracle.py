@@ -29,6 +29,8 @@ CASES = {
     "apply_aliases": (staged.apply_aliases, staged.ALIASED_ROSTER_SQL),
     "room_seats": (rounds.room_seats, rounds.ROOM_SEATS_SQL),
     "expected_score": (rounds.expected_score, rounds.RATING_PAIRS_SQL),
+    "pairwise_outcomes": (rounds.pairwise_outcomes, rounds.PAIR_OUTCOMES_SQL),
+    "rate_round": (rounds.rate_round, rounds.ROUND_ONE_SQL),
     "late_results_audit": (analytics.late_results_audit, analytics.LATE_RESULT_ROWS_SQL),
     "team_points_standings": (analytics.team_points_standings, analytics.TEAM_POINTS_SQL),
     "head_to_head_speakers": (analytics.head_to_head_speakers, analytics.HEAD_TO_HEAD_SQL),
