@@ -312,3 +312,47 @@ SELECT d.pool_id, d.seq, d.team_name, d.seed_elo, coalesce(ch.change, 0.0) AS el
        d.seed_elo + coalesce(ch.change, 0.0) AS elo
 FROM seeds d LEFT JOIN ch USING (pool_id, seq, team_name)
 """
+
+
+# Row-by-row statements of round 1: each results row joined to its own and its opponents' seeds.
+_ROUND_ROWS = f"""
+WITH seeds AS ({TEAM_SEEDS_SQL}), r1 AS (
+  SELECT DISTINCT pool_id, seq, slug, team_name, team_result, round_number, opp_1_name, opp_1_result,
+         opp_2_name, opp_2_result, opp_3_name, opp_3_result, posted_at
+  FROM result_rows WHERE round_number = 1
+), rated AS (
+  SELECT r.pool_id, r.seq, r.team_name, r.team_result, r.opp_1_name, r.opp_1_result, r.opp_2_name,
+         r.opp_2_result, r.opp_3_name, r.opp_3_result, s.seed_elo AS team_elo
+  FROM r1 r JOIN seeds s USING (pool_id, seq, team_name)
+), opp AS (
+  SELECT t.*, s1.seed_elo AS opp_1_elo, s2.seed_elo AS opp_2_elo, s3.seed_elo AS opp_3_elo
+  FROM rated t
+  JOIN seeds s1 ON s1.pool_id = t.pool_id AND s1.seq = t.seq AND s1.team_name = t.opp_1_name
+  JOIN seeds s2 ON s2.pool_id = t.pool_id AND s2.seq = t.seq AND s2.team_name = t.opp_2_name
+  JOIN seeds s3 ON s3.pool_id = t.pool_id AND s3.seq = t.seq AND s3.team_name = t.opp_3_name
+), changes AS (
+  SELECT pool_id, seq, team_name,
+         32.0 * ((CASE WHEN team_result < opp_1_result THEN 1.0 ELSE 0.0 END) - 1.0 / (1.0 + pow(10.0, (opp_1_elo - team_elo) / 400.0)))
+       + 32.0 * ((CASE WHEN team_result < opp_2_result THEN 1.0 ELSE 0.0 END) - 1.0 / (1.0 + pow(10.0, (opp_2_elo - team_elo) / 400.0)))
+       + 32.0 * ((CASE WHEN team_result < opp_3_result THEN 1.0 ELSE 0.0 END) - 1.0 / (1.0 + pow(10.0, (opp_3_elo - team_elo) / 400.0)))
+         AS elo_change
+  FROM opp
+)
+"""
+
+TEAM_RATING_ROWS_SQL = _ROUND_ROWS + "SELECT * FROM rated"
+
+OPPONENT_RATING_ROWS_SQL = _ROUND_ROWS + """
+SELECT pool_id, seq, team_name, team_elo, opp_1_elo, opp_2_elo, opp_3_elo FROM opp
+"""
+
+ROW_CHANGES_SQL = _ROUND_ROWS + "SELECT * FROM changes"
+
+APPLIED_CHANGES_SQL = _ROUND_ROWS + """
+, summed AS (SELECT pool_id, seq, team_name, sum(elo_change) AS change FROM changes GROUP BY pool_id, seq, team_name)
+SELECT d.pool_id, d.seq, d.team_name, 'drop' AS on_missing, d.seed_elo + c.change AS elo
+FROM seeds d JOIN summed c USING (pool_id, seq, team_name)
+UNION ALL
+SELECT d.pool_id, d.seq, d.team_name, 'carry' AS on_missing, d.seed_elo + coalesce(c.change, 0.0) AS elo
+FROM seeds d LEFT JOIN summed c USING (pool_id, seq, team_name)
+"""

@@ -31,6 +31,10 @@ CASES = {
     "expected_score": (rounds.expected_score, rounds.RATING_PAIRS_SQL),
     "pairwise_outcomes": (rounds.pairwise_outcomes, rounds.PAIR_OUTCOMES_SQL),
     "rate_round": (rounds.rate_round, rounds.ROUND_ONE_SQL),
+    "attach_team_rating": (rounds.attach_team_rating, rounds.TEAM_RATING_ROWS_SQL),
+    "attach_opponent_ratings": (rounds.attach_opponent_ratings, rounds.OPPONENT_RATING_ROWS_SQL),
+    "round_change": (rounds.round_change, rounds.ROW_CHANGES_SQL),
+    "apply_round_change": (rounds.apply_round_change, rounds.APPLIED_CHANGES_SQL),
     "late_results_audit": (analytics.late_results_audit, analytics.LATE_RESULT_ROWS_SQL),
     "team_points_standings": (analytics.team_points_standings, analytics.TEAM_POINTS_SQL),
     "head_to_head_speakers": (analytics.head_to_head_speakers, analytics.HEAD_TO_HEAD_SQL),
