@@ -18,7 +18,7 @@ from roomrank.operators.ranking import positions
 from roomrank.operators.rating import rate_rounds, team_history_rows
 from roomrank.operators.rooms import pairwise_outcomes as pairs_op
 from roomrank.operators.rooms import room_seats as room_seats_op
-from roomrank.plans.staged import TEAM_SEEDS_SQL, priors_from_store
+from roomrank.plans.staged import ROSTER_PRIORS_SQL, TEAM_SEEDS_SQL, priors_from_store
 from roomrank.session import read_table, run_dir
 from roomrank.sources.staged import dedupe_results, read_prior_ratings, roster_keys
 
@@ -356,3 +356,59 @@ UNION ALL
 SELECT d.pool_id, d.seq, d.team_name, 'carry' AS on_missing, d.seed_elo + coalesce(c.change, 0.0) AS elo
 FROM seeds d LEFT JOIN summed c USING (pool_id, seq, team_name)
 """
+
+
+def _unrolled_rounds(num_rounds: int, extra: str = "") -> str:
+    """CTEs ``e0`` .. ``e{n}``: every seeded team's rating after each round, one CTE per round.
+
+    ``extra`` adds CTEs (each followed by a comma) right after the seeds.
+    """
+    parts = [f"WITH seeds AS ({TEAM_SEEDS_SQL}), {extra} seats AS ({ROOM_SEATS_SQL}),",
+             "e0 AS (SELECT pool_id, seq, team_name, seed_elo AS elo FROM seeds)"]
+    for n in range(1, num_rounds + 1):
+        parts.append(f""",
+r{n} AS (
+  SELECT s.pool_id, s.seq, s.room_id, s.team_name, s.place, e.elo
+  FROM seats s LEFT JOIN e{n - 1} e USING (pool_id, seq, team_name) WHERE s.round_number = {n}
+), f{n} AS (
+  SELECT pool_id, seq, room_id FROM r{n} GROUP BY pool_id, seq, room_id HAVING count(elo) = 4
+), c{n} AS (
+  SELECT a.pool_id, a.seq, a.team_name,
+         sum(32.0 * ((CASE WHEN a.place < b.place THEN 1.0 ELSE 0.0 END)
+                     - 1.0 / (1.0 + pow(10.0, (b.elo - a.elo) / 400.0)))) AS change
+  FROM r{n} a JOIN r{n} b ON a.pool_id = b.pool_id AND a.seq = b.seq AND a.room_id = b.room_id
+   AND a.team_name <> b.team_name
+  JOIN f{n} f ON f.pool_id = a.pool_id AND f.seq = a.seq AND f.room_id = a.room_id
+  GROUP BY a.pool_id, a.seq, a.team_name
+), e{n} AS MATERIALIZED (
+  SELECT e.pool_id, e.seq, e.team_name, e.elo + coalesce(c.change, 0.0) AS elo
+  FROM e{n - 1} e LEFT JOIN c{n} c USING (pool_id, seq, team_name)
+)""")
+    return "".join(parts)
+
+
+# DuckDB statement of rate_tournament: five rounds unrolled from stored-rating seeds.
+TEAM_HISTORY_SQL = _unrolled_rounds(5) + """
+, hist AS (
+""" + "\nUNION ALL\n".join(
+    f"  SELECT pool_id, seq, team_name, {n} AS round_number, elo FROM e{n}" for n in range(6)
+) + """
+)
+SELECT h.pool_id, h.seq, h.team_name, CAST(h.round_number AS INTEGER) AS round_number,
+       CASE WHEN h.round_number = 0 THEN 0.0 ELSE h.elo - p.elo END AS elo_change, h.elo
+FROM hist h LEFT JOIN hist p ON p.pool_id = h.pool_id AND p.seq = h.seq AND p.team_name = h.team_name
+ AND p.round_number = h.round_number - 1
+"""
+
+# DuckDB statement of tournament_change: rating after round 5 minus the seed.
+TOURNAMENT_CHANGES_SQL = _unrolled_rounds(5) + """
+SELECT e5.pool_id, e5.seq, e5.team_name, e5.elo - e0.elo AS total_elo_change
+FROM e5 JOIN e0 USING (pool_id, seq, team_name)
+"""
+
+# DuckDB statement of credit_speakers: each rostered speaker's prior plus its team's whole change.
+SPEAKER_CREDITS_SQL = _unrolled_rounds(5, extra=f"priors AS ({ROSTER_PRIORS_SQL}),") + """
+, totals AS (SELECT e5.pool_id, e5.seq, e5.team_name, e5.elo - e0.elo AS total FROM e5 JOIN e0 USING (pool_id, seq, team_name))
+SELECT p.pool_id, p.seq, p.team_name, p.speaker_name, p.prior_elo, p.prior_elo + coalesce(t.total, 0.0) AS new_elo
+FROM priors p LEFT JOIN totals t USING (pool_id, seq, team_name)
+"""
