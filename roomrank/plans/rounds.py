@@ -412,3 +412,33 @@ SPEAKER_CREDITS_SQL = _unrolled_rounds(5, extra=f"priors AS ({ROSTER_PRIORS_SQL}
 SELECT p.pool_id, p.seq, p.team_name, p.speaker_name, p.prior_elo, p.prior_elo + coalesce(t.total, 0.0) AS new_elo
 FROM priors p LEFT JOIN totals t USING (pool_id, seq, team_name)
 """
+
+# DuckDB statement of upsert_ratings: the first tournament of each pool credited and merged into
+# the stored table (every stored key, placeholders included; NaN read as missing).
+MERGED_RATINGS_SQL = _unrolled_rounds(5, extra=f"priors AS ({ROSTER_PRIORS_SQL}),") + """
+, totals AS (SELECT e5.pool_id, e5.seq, e5.team_name, e5.elo - e0.elo AS total FROM e5 JOIN e0 USING (pool_id, seq, team_name))
+, credits AS (
+  SELECT p.pool_id, p.seq, p.team_name, p.speaker_name, p.prior_elo + coalesce(t.total, 0.0) AS new_elo
+  FROM priors p LEFT JOIN totals t USING (pool_id, seq, team_name)
+), conflicts AS (
+  SELECT pool_id, seq, speaker_name FROM credits GROUP BY pool_id, seq, speaker_name HAVING count(DISTINCT team_name) > 1
+), firsts AS (
+  SELECT pool_id, min(seq) AS first_seq FROM credits GROUP BY pool_id
+), updates AS (
+  SELECT c.pool_id, c.speaker_name, c.new_elo
+  FROM credits c JOIN firsts f ON f.pool_id = c.pool_id AND c.seq = f.first_seq
+  ANTI JOIN conflicts x ON x.pool_id = c.pool_id AND x.seq = c.seq AND x.speaker_name = c.speaker_name
+  WHERE c.speaker_name NOT IN ('speaker 1', 'speaker 2')
+), k AS (
+  SELECT pool_id, lower(speaker_name) AS speaker_name, speaker_elo, rated_at,
+         speaker_elo IS NOT NULL AND lower(CAST(speaker_elo AS VARCHAR)) NOT IN ('nan', '-nan') AS has_num
+  FROM prior_ratings WHERE speaker_name IS NOT NULL
+), kept AS (
+  SELECT pool_id, speaker_name,
+         arg_max(speaker_elo, struct_pack(t := rated_at, e := speaker_elo)) FILTER (WHERE has_num) AS old_elo
+  FROM k GROUP BY pool_id, speaker_name
+)
+SELECT coalesce(u.pool_id, s.pool_id) AS pool_id, coalesce(u.speaker_name, s.speaker_name) AS speaker_name,
+       coalesce(u.new_elo, s.old_elo) AS speaker_elo
+FROM updates u FULL JOIN kept s ON s.pool_id = u.pool_id AND s.speaker_name = u.speaker_name
+"""

@@ -38,6 +38,7 @@ CASES = {
     "rate_tournament": (rounds.rate_tournament, rounds.TEAM_HISTORY_SQL),
     "tournament_change": (rounds.tournament_change, rounds.TOURNAMENT_CHANGES_SQL),
     "credit_speakers": (rounds.credit_speakers, rounds.SPEAKER_CREDITS_SQL),
+    "upsert_ratings": (rounds.upsert_ratings, rounds.MERGED_RATINGS_SQL),
     "late_results_audit": (analytics.late_results_audit, analytics.LATE_RESULT_ROWS_SQL),
     "team_points_standings": (analytics.team_points_standings, analytics.TEAM_POINTS_SQL),
     "head_to_head_speakers": (analytics.head_to_head_speakers, analytics.HEAD_TO_HEAD_SQL),
