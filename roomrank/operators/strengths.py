@@ -39,7 +39,7 @@ def room_terms(rooms: DataFrame) -> DataFrame:
     ahead = F.filter("_m", lambda m: m["place"] <= F.col("place"))
     share = lambda m: F.exp(F.col("u")) / _level_total(F.col("_m"), m["place"])
     return df.select(
-        *TEAM, "round_number", "room_id",
+        *TEAM, "round_number", "room_id", "n",
         (F.col("u") - F.log(_level_total(F.col("_m"), F.col("place")))).alias("loglik"),
         (F.lit(1.0) - F.aggregate(ahead, F.lit(0.0), lambda acc, m: acc + share(m))).alias("grad"),
         F.aggregate(ahead, F.lit(0.0), lambda acc, m: acc + share(m) * (F.lit(1.0) - share(m))).alias("curv"),
@@ -84,9 +84,9 @@ def fit_plackett_luce(
         )
         per_team = room_terms(rooms).groupBy(*TEAM).agg(
             F.sum("grad").alias("g"), F.sum("curv").alias("c"), F.count(F.lit(1)).alias("r"),
-            F.sum("loglik").alias("ll"),
+            F.sum("loglik").alias("ll"), F.first("n").alias("n"),
         )
-        per_speaker = members.join(per_team.join(sizes, TEAM), TEAM).groupBy("pool_id", "speaker_key").agg(
+        per_speaker = members.join(per_team, TEAM).groupBy("pool_id", "speaker_key").agg(
             F.sum(F.col("g") / F.col("n")).alias("g"),
             F.sum(F.col("c") / F.col("n")).alias("c"),
             F.sum("r").alias("rooms"),
