@@ -283,7 +283,16 @@ def rate_season(
     ratings = steps.filter((F.col("step") == n_steps) & F.col("speaker_key").isNotNull()).select(
         *group, F.col("speaker_key").alias("speaker_name"), F.col("elo").alias("speaker_elo")
     )
-    return Season(ratings=ratings, speaker_history=speaker_history, team_history=team_history, path=out_dir)
+    # The published tables: team history per tournament, participants' history, final ratings.
+    team_history.write.partitionBy(*seat_group).parquet(f"{out_dir}/team_history")
+    speaker_history.write.parquet(f"{out_dir}/speaker_history")
+    ratings.write.parquet(f"{out_dir}/ratings")
+    return Season(
+        ratings=spark.read.schema(ratings.schema).parquet(f"{out_dir}/ratings"),
+        speaker_history=spark.read.schema(speaker_history.schema).parquet(f"{out_dir}/speaker_history"),
+        team_history=spark.read.schema(team_history.schema).parquet(f"{out_dir}/team_history"),
+        path=out_dir,
+    )
 
 
 def _as_step_rows(ratings: DataFrame, schema: str) -> DataFrame:

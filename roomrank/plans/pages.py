@@ -344,12 +344,26 @@ def stage_pages(
     return results, roster, page_rejects.unionByName(room_rejects)
 
 
+def fetch_rejects(tab_pages: DataFrame, lines: DataFrame) -> DataFrame:
+    """Rejects of the lines' fetches: urls never fetched successfully, and used pages cut short."""
+    scoped = tab_pages.join(lines.filter("usable").select("line_id"), "line_id", "left_semi")
+    per_url = scoped.groupBy("line_id", "url").agg(F.max((F.col("http_status") == 200).cast("int")).alias("_ok"))
+    failed = per_url.filter(F.col("_ok") == 0).select("line_id", F.lit("fetch_failed").alias("reason"), F.col("url").alias("item"))
+    cut = ~F.regexp_replace(F.col("html"), r"(?U)\s+$", "").endswith("</html>")
+    short = used_pages(scoped).filter(cut).select(
+        "line_id", F.lit("cut_page").alias("reason"), F.col("page_id").cast("string").alias("item")
+    )
+    meta = lines.select("line_id", "pool_id", "seq")
+    return failed.unionByName(short).join(meta, "line_id").select("pool_id", "seq", "reason", "item")
+
+
 def _all_lines_staged(spark: SparkSession, data_dir: str, only_pending: bool, scratch: str | None = None):
     lines = _lines(spark, data_dir)
     if only_pending:
         staged = read_table(spark, data_dir, "result_rows").select("pool_id", "seq").distinct()
         lines = lines.join(staged, ["pool_id", "seq"], "left_anti")
-    return stage_pages(_pages(spark, data_dir), lines, scratch)
+    results, roster, rejects = stage_pages(_pages(spark, data_dir), lines, scratch)
+    return results, roster, rejects.unionByName(fetch_rejects(read_table(spark, data_dir, "tab_pages"), lines))
 
 
 def stage_tournament_pages(spark: SparkSession, data_dir: str) -> DataFrame:
