@@ -159,6 +159,7 @@ def rate_season(
     num_rounds: int = DEFAULT_NUM_ROUNDS,
     init_elo: float = DEFAULT_INIT_ELO,
     out_dir: str | None = None,
+    hot_share: float | None = None,
 ) -> Season:
     """Rate every pool's tournaments in ``seq`` order.
 
@@ -177,6 +178,9 @@ def rate_season(
     Step ``s`` rates the ``s``-th tournament of every pool together. The
     prepared roster and seats are written once, partitioned by step, so a step
     reads only its own slice; ratings are checkpointed after each step.
+    ``hot_share``: a step whose largest tournament holds more than this share
+    of the step's roster rows shuffles each round by room instead of keeping
+    tournaments whole (default: one over the default parallelism).
     """
     group = group or ["pool_id"]
     seat_group = seat_group or ["pool_id"]
@@ -195,8 +199,19 @@ def rate_season(
     # Read back under the written schemas, so an empty season still has its columns.
     all_roster = spark.read.schema(stepped_roster.schema).parquet(roster_path)
     all_seats = spark.read.schema(stepped_seats.schema).parquet(seats_path)
-    steps_row = all_roster.agg(F.max("step")).first()
-    n_steps = int(steps_row[0]) if steps_row and steps_row[0] is not None else 0
+    # Per step, the largest tournament's share of the step's roster rows (one small row per
+    # step). A step whose largest tournament stays under ``hot_share`` is partitioned by
+    # tournament, so its five round windows need no further exchange; a step holding a hot
+    # tournament shuffles each round by room instead, spreading that tournament over all tasks.
+    if hot_share is None:
+        hot_share = 1.0 / max(spark.sparkContext.defaultParallelism, 1)
+    per_step = (
+        all_roster.groupBy("step", *seat_group, "seq").agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("step").agg(F.max("_n").alias("_max"), F.sum("_n").alias("_all"))
+        .collect()
+    )
+    hot_steps = {int(r["step"]) for r in per_step if r["_max"] > hot_share * r["_all"]}
+    n_steps = max((int(r["step"]) for r in per_step), default=0)
 
     gtypes = ", ".join(f"{c} {t}" for c, t in _types(roster, group))
     step_schema = (
@@ -227,10 +242,7 @@ def rate_season(
             "prior_elo",
             F.when(F.col("stored") & F.col("elo").isNotNull(), F.col("elo")).otherwise(F.lit(float(init_elo))),
         )
-        # Speaker rows and seat rows of the step meet in one aggregate per team,
-        # hash-partitioned by team. Each round's window then shuffles team rows
-        # by room (at most four rows per key), so even a tournament holding a
-        # large share of all rows spreads over every task instead of one.
+        # Speaker rows and seat rows of the step meet in one aggregate per team.
         nulls = {c: F.lit(None).cast(t) for c, t in (("stored", "boolean"), ("prior_elo", "double"))}
         speaker_side = priors.select(
             *tkeys, "stored", "speaker_key", "prior_elo", F.lit(True).alias("_is_speaker"),
@@ -242,6 +254,8 @@ def rate_season(
             *[f"_r{n}" for n in range(1, num_rounds + 1)],
         ) if set(seat_keys) == set(tkeys) else None
         combined = speaker_side if seat_side is None else speaker_side.unionByName(seat_side)
+        if s not in hot_steps:
+            combined = combined.repartition(*group, "seq")
         teams = (
             combined.groupBy(*tkeys)
             .agg(

@@ -186,3 +186,14 @@ def test_null_and_nan_ratings_never_top_the_board(spark):
     ).withColumn("speaker_elo", F.nanvl("speaker_elo", F.lit(None)))
     board = leaderboard_of(ratings).collect()
     assert [r["speaker_name"] for r in board] == ["a"]
+
+
+def test_both_step_layouts_agree(spark, odd_dir):
+    results = spark.read.parquet(f"{odd_dir}/result_rows.parquet")
+    speakers = spark.read.parquet(f"{odd_dir}/speaker_rows.parquet")
+    seats, _ = room_seats(results)
+    roster = season_roster(speakers)
+    by_room = ratings_dict(rate_season(spark, roster, seats, hot_share=0.0).ratings)
+    by_tournament = ratings_dict(rate_season(spark, roster, seats, hot_share=1.0).ratings)
+    assert set(by_room) == set(by_tournament)
+    assert all(by_room[k] == pytest.approx(by_tournament[k], abs=1e-9) for k in by_room)
