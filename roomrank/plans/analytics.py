@@ -36,9 +36,9 @@ def frequent_speakers_approx(spark: SparkSession, data_dir: str, support: float
     """Speakers attending at least ``support`` of all tournaments, counted in one aggregation pass.
 
     Appearances are distinct (pool, seq) per key. The per-key count is a
-    partial + final hash aggregate over distinct attendance rows, so the answer
-    is exact (which the approximate contract allows) without any group
-    collected in one task.
+    partial + final hash aggregate over distinct attendance rows, so the counts
+    are exact (well inside the approximate bounds the report promises) without
+    any group collected in one task.
     """
     keys = _keys(spark, data_dir).select("pool_id", "seq", "speaker_name").distinct()
     total = keys.select("pool_id", "seq").distinct().count()
