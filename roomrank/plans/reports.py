@@ -16,6 +16,7 @@ from roomrank.functions import expected_score
 from roomrank.operators.rating import rate_season, team_history_rows
 from roomrank.plans.season import run_season, season_roster
 from roomrank.operators.ranking import positions, rank_desc
+from roomrank.sources.files import write_csv
 from roomrank.session import read_table, run_dir
 
 TEAM_KEYS = ["pool_id", "seq", "team_name"]
@@ -82,6 +83,11 @@ def team_history_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide
 
 
+def write_team_history_csv(team_history: DataFrame, path: str, num_rounds: int = 5) -> None:
+    """Per-tournament history files: one wide CSV row per team, a folder per (pool_id, seq)."""
+    write_csv(team_history_wide(team_history, num_rounds), path, partition_by=["pool_id", "seq"])
+
+
 def master_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master table: current rating plus the rating after each tournament in manifest order.
 

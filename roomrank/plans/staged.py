@@ -11,6 +11,7 @@ from roomrank.operators.priors import attach_priors as attach_priors_op
 from roomrank.operators.priors import seed_teams as seed_teams_op
 from roomrank.session import read_table, run_dir
 from roomrank.sources import staged as st
+from roomrank.sources.files import CSV_OPTIONS
 
 
 def read_staged_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,16 +89,23 @@ def speaker_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.select("speaker_name", key_of("speaker_name").alias("speaker_key"))
 
 
-def write_staged_tables(results: DataFrame, roster: DataFrame, path: str) -> None:
-    """Store results and rosters partitioned by tournament, replacing only the tournaments written."""
+def write_staged_tables(results: DataFrame, roster: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Store results and rosters partitioned by tournament, replacing only the tournaments written.
+
+    ``fmt`` is ``parquet`` or ``csv`` (the interchange dialect of
+    :mod:`roomrank.sources.files`, readable with ``read_results_files``).
+    """
     for df, name in ((results, "results"), (roster, "roster")):
-        (
+        writer = (
             df.repartition("pool_id", "seq")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("pool_id", "seq")
-            .parquet(f"{path}/{name}")
         )
+        if fmt == "csv":
+            writer.options(**CSV_OPTIONS).csv(f"{path}/{name}")
+        else:
+            writer.parquet(f"{path}/{name}")
 
 
 def read_staged_store(spark: SparkSession, path: str, name: str) -> DataFrame:
