@@ -90,6 +90,30 @@ def parse_html(text: str) -> _Node:
     return b.root
 
 
+def _heading_of(div: _Node) -> str | None:
+    heads = [c for c in div.child_elements("div") if "panel-heading" in (c.attrs.get("class") or "").split()]
+    return heads[0].text() if heads else None
+
+
+def _round_panels(root: _Node) -> list[tuple[int, str | None, list[str], list[str]]]:
+    """Round panels of a team page: the children after the first inside the results container.
+
+    The container is the parent of the first div holding a ``panel-heading``.
+    Each panel gives (position, heading or None, second-row cells, third-row cells).
+    """
+    first = next((d for d in root.elements("div") if _heading_of(d) is not None), None)
+    if first is None or first.parent is None:
+        return []
+    out = []
+    for n, div in enumerate(first.parent.child_elements("div")[1:], start=1):
+        tables = list(div.elements("table"))
+        rows = _rows_of(tables[0]) if tables else []
+        names = rows[1] if len(rows) > 1 else []
+        places = rows[2] if len(rows) > 2 else []
+        out.append((n, _heading_of(div), names, places))
+    return out
+
+
 def _rows_of(table: _Node) -> list[list[str]]:
     return [[c.text() for c in tr.elements() if c.tag in ("td", "th")] for tr in table.elements("tr")]
 
@@ -113,17 +137,8 @@ def _panels(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = []
         for page_id, line_id, text in zip(pdf["page_id"], pdf["line_id"], pdf["html"]):
-            n = 0
-            for div in parse_html(text).elements("div"):
-                heads = [c for c in div.child_elements("div") if "panel-heading" in (c.attrs.get("class") or "").split()]
-                if not heads:
-                    continue
-                n += 1
-                tables = list(div.elements("table"))
-                rows = _rows_of(tables[0]) if tables else []
-                names = rows[1] if len(rows) > 1 else []
-                places = rows[2] if len(rows) > 2 else []
-                out.append((page_id, line_id, n, heads[0].text(), names, places))
+            for n, heading, names, places in _round_panels(parse_html(text)):
+                out.append((page_id, line_id, n, heading, names, places))
         yield pd.DataFrame(out, columns=["page_id", "line_id", "panel_no", "heading", "names", "places"])
 
 
@@ -155,20 +170,8 @@ def _parse_by_kind(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     if a.attrs.get("href") is not None:
                         out.append((page_id, line_id, "anchor", None, a.attrs["href"], a.text(), None, None))
             elif kind == "team_page":
-                n = 0
-                for div in root.elements("div"):
-                    heads = [
-                        c for c in div.child_elements("div")
-                        if "panel-heading" in (c.attrs.get("class") or "").split()
-                    ]
-                    if not heads:
-                        continue
-                    n += 1
-                    tables = list(div.elements("table"))
-                    rows = _rows_of(tables[0]) if tables else []
-                    names = rows[1] if len(rows) > 1 else []
-                    places = rows[2] if len(rows) > 2 else []
-                    out.append((page_id, line_id, "panel", n, heads[0].text(), None, names, places))
+                for n, heading, names, places in _round_panels(root):
+                    out.append((page_id, line_id, "panel", n, heading, None, names, places))
             elif kind == "speaker_tab":
                 tables = list(root.elements("table"))
                 if tables:
@@ -206,7 +209,7 @@ def page_anchors(pages: DataFrame) -> DataFrame:
 
 
 def page_panels(pages: DataFrame) -> DataFrame:
-    """Every round panel (a div holding a 'panel-heading' div): heading, second-row and third-row cells."""
+    """Every round panel (children after the first of the results container): heading, second- and third-row cells."""
     return pages.select("page_id", "line_id", "html").mapInPandas(_panels, PANEL_SCHEMA)
 
 
