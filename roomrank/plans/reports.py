@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomrank.functions import expected_score
-from roomrank.operators.rating import rate_season, team_history_rows
-from roomrank.plans.season import run_season, season_roster
+from roomrank.operators.rating import Season, rate_season, team_history_rows
+from roomrank.plans.season import rated_speakers, run_season, season_roster
 from roomrank.operators.ranking import positions, rank_desc
 from roomrank.sources.files import write_csv
 from roomrank.session import read_table, run_dir
@@ -306,12 +306,23 @@ TUNE_K = (16, 24, 32, 40, 48)
 TUNE_D = (200, 400, 800)
 
 
-def tune_elo_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per pool, the K factor and divisor whose sequential ratings best predict room results.
+def is_default_variant():
+    """The variant the season itself is rated with: K 32, divisor 400."""
+    return (F.col("k") == 32) & (F.col("divisor") == 400)
+
+_TUNING_RUNS: dict[tuple, tuple[Season, DataFrame]] = {}
+
+
+def tuning_run(spark: SparkSession, data_dir: str) -> tuple[Season, DataFrame]:
+    """The season folded under every (K, D) variant, and each variant's prediction scores per pool.
 
-    All fifteen (K, D) variants fold in one season run: the variant is part of
-    the pool key, so every step rates all variants of all pools together.
+    All fifteen variants fold in one season run: the variant is part of the
+    pool key, so every step rates all variants of all pools together. The run
+    is remembered per session and input; its scores are written beside it.
     """
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key in _TUNING_RUNS:
+        return _TUNING_RUNS[key]
     _, seats = _season(spark, data_dir)
     grid = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(d).alias("divisor")) for k in TUNE_K for d in TUNE_D])
     roster = season_roster(read_table(spark, data_dir, "speaker_rows")).withColumn("_v", F.explode(grid)).select(
@@ -321,14 +332,51 @@ def tune_elo_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     group = ["pool_id", "k", "divisor"]
     season = rate_season(spark, roster, seats, group=group, seat_group=["pool_id"], k="k", divisor="divisor")
     pairs = room_pairs(rated_rooms(season.team_history, seats, group), group)
-    losses = log_loss_by(pairs, group)
+    log_loss_by(pairs, group).write.parquet(f"{season.path}/variant_losses")
+    result = (season, spark.read.parquet(f"{season.path}/variant_losses"))
+    _TUNING_RUNS[key] = result
+    return result
+
+
+def best_variants(losses: DataFrame) -> DataFrame:
+    """Per pool the variant with the lowest log loss; ties go to the smaller K, then the smaller divisor."""
     w = Window.partitionBy("pool_id").orderBy("log_loss", "k", "divisor")
-    best = losses.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
-    default = losses.filter((F.col("k") == 32) & (F.col("divisor") == 400)).select(
-        "pool_id", F.col("log_loss").alias("default_log_loss")
-    )
-    return best.join(default, "pool_id", "left").select(
+    return losses.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
+
+
+def tune_elo_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pool, the K factor and divisor whose sequential ratings best predict room results."""
+    _, losses = tuning_run(spark, data_dir)
+    default = losses.filter(is_default_variant()).select("pool_id", F.col("log_loss").alias("default_log_loss"))
+    return best_variants(losses).join(default, "pool_id", "left").select(
         "pool_id", F.col("k").cast("int").alias("best_k"), F.col("divisor").cast("int").alias("best_d"),
         "log_loss", "default_log_loss",
     )
 
+
+def pool_parameter_rerate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pool's leaderboard under its tuned K and divisor beside the default one (K 32, divisor 400).
+
+    Both boards come from the tuning run, which already folded every variant,
+    so nothing is refolded. Positions are ranked per pool by range slices
+    (ties share a position); ``position_change`` is positive for a speaker who
+    moves up under the tuned parameters. Placeholders and unrated keys are left
+    out, as on the published leaderboard.
+    """
+    season, losses = tuning_run(spark, data_dir)
+    out_dir = run_dir(spark, "rerate")
+    best = best_variants(losses).select("pool_id", "k", "divisor")
+    ratings = rated_speakers(season.ratings)
+    tuned = ratings.join(best, ["pool_id", "k", "divisor"]).select(
+        "pool_id", "speaker_name", F.col("k").cast("int").alias("best_k"),
+        F.col("divisor").cast("int").alias("best_d"), F.col("speaker_elo").alias("tuned_elo"),
+    )
+    default = ratings.filter(is_default_variant()).select("pool_id", "speaker_name", F.col("speaker_elo").alias("default_elo"))
+    tuned = rank_desc(spark, tuned, ["pool_id"], "tuned_elo", f"{out_dir}/tuned", "tuned_position")
+    default = rank_desc(spark, default, ["pool_id"], "default_elo", f"{out_dir}/default", "default_position")
+    return tuned.join(default, ["pool_id", "speaker_name"], "full").select(
+        "pool_id", "speaker_name", "best_k", "best_d", "default_elo", "tuned_elo",
+        "default_position", "tuned_position",
+        (F.col("default_position") - F.col("tuned_position")).alias("position_change"),
+    )
+

@@ -96,6 +96,13 @@ def resume_season_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return season.ratings
 
 
+def rated_speakers(ratings: DataFrame) -> DataFrame:
+    """Ratings that go on a leaderboard: placeholder speakers and NULL ratings out."""
+    return ratings.filter(
+        F.col("speaker_elo").isNotNull() & ~F.col("speaker_name").isin("speaker 1", "speaker 2")
+    )
+
+
 def leaderboard_of(ratings: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Sorted leaderboard: placeholders and NULL ratings out, ties share a position.
 
@@ -103,10 +110,7 @@ def leaderboard_of(ratings: DataFrame, out_dir: str | None = None) -> DataFrame:
     range slices are written under ``out_dir`` (default: a new run folder).
     """
     spark = ratings.sparkSession
-    rated = ratings.filter(
-        F.col("speaker_elo").isNotNull() & ~F.col("speaker_name").isin("speaker 1", "speaker 2")
-    )
-    ranked = rank_desc(spark, rated, ["pool_id"], "speaker_elo", out_dir or run_dir(spark, "positions"), "position")
+    ranked = rank_desc(spark, rated_speakers(ratings), ["pool_id"], "speaker_elo", out_dir or run_dir(spark, "positions"), "position")
     return ranked.orderBy("pool_id", F.col("speaker_elo").desc(), "speaker_name")
 
 
