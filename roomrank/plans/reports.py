@@ -254,6 +254,33 @@ def prediction_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_loss_by(_season_pairs(spark, data_dir), ["pool_id"])
 
 
+def team_place_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team and tournament, the place its pre-round ratings predicted against the place it took.
+
+    In a room of four, a team's expected place is 1 plus, over its three
+    opponents, the chance that each finishes ahead of it (the Elo expectation
+    from both pre-round ratings). Averaged over the team's rated rooms,
+    ``place_surplus`` = expected minus actual mean place: positive for teams
+    that placed better than their ratings said. Only valid rooms of four rated
+    teams count; the room members meet in the same room window the rated rooms
+    are built with, so no pair join is needed.
+    """
+    season, seats = _season(spark, data_dir)
+    rooms = rated_rooms(season.team_history, seats, ["pool_id"])
+    room = Window.partitionBy("pool_id", "seq", "round_number", "room_id")
+    ahead = F.aggregate(
+        F.collect_list("pre_elo").over(room), F.lit(0.0),
+        lambda acc, other: acc + expected_score(other, F.col("pre_elo")),
+    )
+    # The sum runs over all four members; a team's own term is exactly 0.5.
+    per_room = rooms.withColumn("_expected", F.lit(0.5) + ahead)
+    return per_room.groupBy("pool_id", "seq", "team_name").agg(
+        F.count(F.lit(1)).alias("rounds"),
+        F.avg("_expected").alias("expected_place"),
+        F.avg("place").alias("mean_place"),
+    ).withColumn("place_surplus", F.col("expected_place") - F.col("mean_place"))
+
+
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted win probability against observed win rate in ten probability bins."""
     pairs = _season_pairs(spark, data_dir)
