@@ -281,6 +281,16 @@ def team_place_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("place_surplus", F.col("expected_place") - F.col("mean_place"))
 
 
+def tournament_predictability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well pre-round ratings predicted each tournament's rooms: log loss, Brier score, accuracy.
+
+    The per-pool scores of ``prediction_log_loss`` split by tournament, so the
+    events whose results ran most against the ratings stand out; each pair of
+    a rated room counts once in each order, as in the pool score.
+    """
+    return log_loss_by(_season_pairs(spark, data_dir), ["pool_id", "seq"])
+
+
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted win probability against observed win rate in ten probability bins."""
     pairs = _season_pairs(spark, data_dir)

@@ -40,3 +40,46 @@ def test_place_surplus_matches_rules(spark, data_root, folder):
         assert r["expected_place"] == pytest.approx(exp_place, abs=1e-9), key
         assert r["mean_place"] == pytest.approx(mean_place, abs=1e-12), key
         assert r["place_surplus"] == pytest.approx(exp_place - mean_place, abs=1e-9), key
+
+
+def brute_pairs(results, speakers):
+    """{(pool, seq): [(p, s), ...]} over ordered pairs of valid rooms of four rated teams."""
+    _, history = brute_season(results, speakers)
+    out = defaultdict(list)
+    for (pool, seq, rnd), rooms in valid_rooms(results).items():
+        if not 1 <= rnd <= 5:
+            continue
+        for places in rooms.values():
+            teams = list(places)
+            if not all((pool, seq, t) in history for t in teams):
+                continue
+            pre = {t: history[(pool, seq, t)][rnd - 1] for t in teams}
+            for a in teams:
+                for b in teams:
+                    if a != b:
+                        out[(pool, seq)].append((expected(pre[a], pre[b], 400.0), float(places[a] < places[b])))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_tournament_predictability_matches_rules(spark, data_root, folder):
+    import math
+
+    d = os.path.join(data_root, folder)
+    pairs = brute_pairs(records(f"{d}/result_rows.parquet"), records(f"{d}/speaker_rows.parquet"))
+    got = {(r["pool_id"], r["seq"]): r for r in reports.tournament_predictability(spark, d).collect()}
+    assert got and set(got) == set(pairs)
+    for key, ps in pairs.items():
+        q = [min(max(p, 1e-15), 1 - 1e-15) for p, _ in ps]
+        ll = -sum(s * math.log(x) + (1 - s) * math.log(1 - x) for x, (_, s) in zip(q, ps)) / len(ps)
+        brier = sum((s - p) ** 2 for p, s in ps) / len(ps)
+        assert got[key]["pairs"] == len(ps)
+        assert got[key]["log_loss"] == pytest.approx(ll, abs=1e-9), key
+        assert got[key]["brier"] == pytest.approx(brier, abs=1e-9), key
+    # Weighted by pairs, the tournament scores make up the pool score.
+    pools = {r["pool_id"]: r for r in reports.prediction_log_loss(spark, d).collect()}
+    for pool, r in pools.items():
+        mine = [g for (p, _), g in got.items() if p == pool]
+        total = sum(g["pairs"] for g in mine)
+        assert total == r["pairs"]
+        assert sum(g["log_loss"] * g["pairs"] for g in mine) / total == pytest.approx(r["log_loss"], abs=1e-9)
