@@ -207,11 +207,12 @@ def approx_rating_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rated_rooms(team_history: DataFrame, seats: DataFrame, group: list[str], num_rounds: int = 5) -> DataFrame:
-    """Members of every valid room of four rated teams, with pre-round rating and round change."""
+    """Members of every valid room of four rated teams, with seed, pre-round rating and round change."""
     th = team_history.select(*group, "seq", "team_name", "history")
     s = seats.filter(F.col("round_number").between(1, num_rounds))
     joined = s.join(th, ["pool_id", "seq", "team_name"]).select(
         *group, "seq", "round_number", "room_id", "team_name", "place",
+        F.get("history", F.lit(0)).alias("seed_elo"),
         F.get("history", F.col("round_number") - 1).alias("pre_elo"),
         (F.get("history", F.col("round_number")) - F.get("history", F.col("round_number") - 1)).alias("change"),
     )
@@ -254,6 +255,40 @@ def prediction_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_loss_by(_season_pairs(spark, data_dir), ["pool_id"])
 
 
+def expected_places(rooms: DataFrame, rating: str) -> DataFrame:
+    """``rooms`` with ``_expected``: 1 plus each room opponent's chance of finishing ahead, from ``rating``.
+
+    The members meet in a window over their room (four rows), the same
+    partitioning the rated rooms are built with, so no pair join is needed.
+    """
+    room = Window.partitionBy("pool_id", "seq", "round_number", "room_id")
+    ahead = F.aggregate(
+        F.collect_list(rating).over(room), F.lit(0.0),
+        lambda acc, other: acc + expected_score(other, F.col(rating)),
+    )
+    # The sum runs over all four members; a team's own term is exactly 0.5.
+    return rooms.withColumn("_expected", F.lit(0.5) + ahead)
+
+
+def team_strength_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team and tournament, the place its seed forecast for the rooms it was drawn into, against the result.
+
+    The forecast uses only the seed, the rating known before the tournament
+    starts, so every room is forecast as a draw not yet debated; scoring it on
+    the rooms actually debated makes it a held-out test of the ratings.
+    ``forecast_error`` = actual minus forecast mean place (negative: the team
+    did better than forecast). Only valid rooms of four rated teams count.
+    """
+    season, seats = _season(spark, data_dir)
+    per_room = expected_places(rated_rooms(season.team_history, seats, ["pool_id"]), "seed_elo")
+    return per_room.groupBy("pool_id", "seq", "team_name").agg(
+        F.first("seed_elo").alias("seed_elo"),
+        F.count(F.lit(1)).alias("rounds"),
+        F.avg("_expected").alias("forecast_place"),
+        F.avg("place").alias("mean_place"),
+    ).withColumn("forecast_error", F.col("mean_place") - F.col("forecast_place"))
+
+
 def team_place_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team and tournament, the place its pre-round ratings predicted against the place it took.
 
@@ -266,14 +301,7 @@ def team_place_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
     are built with, so no pair join is needed.
     """
     season, seats = _season(spark, data_dir)
-    rooms = rated_rooms(season.team_history, seats, ["pool_id"])
-    room = Window.partitionBy("pool_id", "seq", "round_number", "room_id")
-    ahead = F.aggregate(
-        F.collect_list("pre_elo").over(room), F.lit(0.0),
-        lambda acc, other: acc + expected_score(other, F.col("pre_elo")),
-    )
-    # The sum runs over all four members; a team's own term is exactly 0.5.
-    per_room = rooms.withColumn("_expected", F.lit(0.5) + ahead)
+    per_room = expected_places(rated_rooms(season.team_history, seats, ["pool_id"]), "pre_elo")
     return per_room.groupBy("pool_id", "seq", "team_name").agg(
         F.count(F.lit(1)).alias("rounds"),
         F.avg("_expected").alias("expected_place"),

@@ -83,3 +83,32 @@ def test_tournament_predictability_matches_rules(spark, data_root, folder):
         total = sum(g["pairs"] for g in mine)
         assert total == r["pairs"]
         assert sum(g["log_loss"] * g["pairs"] for g in mine) / total == pytest.approx(r["log_loss"], abs=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_seed_forecast_matches_rules(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    results, speakers = records(f"{d}/result_rows.parquet"), records(f"{d}/speaker_rows.parquet")
+    _, history = brute_season(results, speakers)
+    per_team = defaultdict(list)
+    for (pool, seq, rnd), rooms in valid_rooms(results).items():
+        if not 1 <= rnd <= 5:
+            continue
+        for places in rooms.values():
+            teams = list(places)
+            if not all((pool, seq, t) in history for t in teams):
+                continue
+            seed = {t: history[(pool, seq, t)][0] for t in teams}
+            for t in teams:
+                want = 1 + sum(expected(seed[o], seed[t], 400.0) for o in teams if o != t)
+                per_team[(pool, seq, t)].append((want, places[t]))
+    got = {(r["pool_id"], r["seq"], r["team_name"]): r for r in reports.team_strength_forecast(spark, d).collect()}
+    assert got and set(got) == set(per_team)
+    for key, rows in per_team.items():
+        r = got[key]
+        forecast = sum(w for w, _ in rows) / len(rows)
+        mean_place = sum(p for _, p in rows) / len(rows)
+        assert r["seed_elo"] == pytest.approx(history[key][0], abs=1e-9), key
+        assert r["rounds"] == len(rows)
+        assert r["forecast_place"] == pytest.approx(forecast, abs=1e-9), key
+        assert r["forecast_error"] == pytest.approx(mean_place - forecast, abs=1e-9), key
