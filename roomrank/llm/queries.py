@@ -10,13 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomrank.llm.chats import rendered_conversations
 from roomrank.llm.packing import pack_sequences, token_pieces
 from roomrank.llm.phrase_index import benchmark_overlap
+from roomrank.llm.quality import judged, measured
 from roomrank.llm.repeats import without_repeats
+from roomrank.llm.secret_scan import find_secrets
 from roomrank.llm.sharding import balanced_shards
 from roomrank.llm.simhash import near_duplicate_groups
 from roomrank.llm.token_files import read_token_file, write_token_file
 from roomrank.llm.tokens import tokenizer_json
+from roomrank.llm.toxicity import toxicity_scores
 from roomrank.session import read_table, run_dir
 
 
@@ -31,6 +35,20 @@ def token_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_file(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measures of each document and whether it passes the quality rules.
+
+    Very short texts and those that mostly repeat themselves fail before the
+    rules are asked.
+    """
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    found = judged(measured(read_table(spark, data_dir, "documents"))).withColumn("base_failed", failed)
+    return found.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        (~failed & (F.size("failed_rules") == 0)).alias("kept"), "failed_rules",
+    )
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats benchmark items, in runs of ten words."""
     found = benchmark_overlap(spark, read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -40,6 +58,19 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged conversation that no longer one begins with, as one training text."""
+    return rendered_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score; a quarter of the labels is never learned from, so it can test the scores."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = read_table(spark, data_dir, "labels").filter(~held_out).select("doc_id", "toxic")
+    scores = toxicity_scores(read_table(spark, data_dir, "documents"), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each piece of each document in training sequences of 1,024 tokens."""
     pieces = token_pieces(read_table(spark, data_dir, "documents"), tokenizer_json(), 1024)
@@ -58,6 +89,21 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets: those in plain sight, and with those found inside encodings."""
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    plain = F.filter("secrets", lambda s: s["depth"] == 0)
+    found = find_secrets(read_table(spark, data_dir, "documents")).withColumn("plain", plain)
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("plain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", number("assign"), number("access"), number("hex"), _sha256(listed(F.col("plain"))).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and its group of near duplicates, up to three differing bits apart."""
     found = near_duplicate_groups(read_table(spark, data_dir, "documents"))
