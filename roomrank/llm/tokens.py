@@ -46,7 +46,7 @@ class TextEncoder:
     define a special token: it separates new words that are encoded together.
     """
 
-    def __init__(self, content: str, remembered: int = 1_200_000):
+    def __init__(self, content: str, remembered: int = 2_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         from tokenizers import Tokenizer
 
@@ -55,6 +55,7 @@ class TextEncoder:
         self._mark = mark.content
         self._remembered = remembered
         self._words: dict[str, bytes | None] = {}
+        self._signs = {sign: self._whole(sign) for sign in ".,;:!?"}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each whole text, without the end id."""
@@ -77,9 +78,11 @@ class TextEncoder:
 
         A word that is empty or has white space at an end stems from a wider
         gap, where the rule on spaces doesn't hold: it is remembered as None.
+        A sign after a letter starts a new token, so a word with one at its
+        end has the ids of the bare word and those of the sign.
         """
-        together = []
-        for word in words:
+        together, ended = [], [word for word in words if word[-1:] in self._signs and word[-2:-1].isalpha()]
+        for word in {*words, *(word[:-1] for word in ended)}.difference(ended, self._words):
             if not word or word[0].isspace() or word[-1].isspace():
                 self._words[word] = None
             elif self._mark in word:
@@ -94,6 +97,9 @@ class TextEncoder:
             for word, end in zip(part, ends, strict=True):
                 self._words[word] = packed[4 * start : 4 * end]
                 start = end + 1
+        for word in ended:
+            bare = self._words[word[:-1]]
+            self._words[word] = None if bare is None else bare + self._signs[word[-1]]
 
 
 def share_tokenizer(spark: SparkSession, content: str) -> Broadcast:
