@@ -9,6 +9,7 @@ whole text in one call.
 
 from __future__ import annotations
 
+import gc
 import os
 from collections.abc import Iterable, Iterator
 
@@ -59,6 +60,15 @@ class TextEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each whole text, without the end id."""
+        collects = gc.isenabled()
+        gc.disable()  # many small lists and no cycles: looking for some would take a sixth of the time
+        try:
+            return self._encode(texts)
+        finally:
+            if collects:
+                gc.enable()
+
+    def _encode(self, texts: list[str | None]) -> list[bytes]:
         known = self._words
         if len(known) > self._remembered:
             known.clear()
