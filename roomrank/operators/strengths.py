@@ -6,13 +6,12 @@ ranking; tied teams share one place level (Breslow's treatment of ties). The
 fit maximises the likelihood with a small L2 pull toward 0, which keeps
 speakers that never meet comparable and the optimum unique.
 
-Each iteration is one diagonally preconditioned step with momentum, written
-as DataFrame operations: team strengths by a join and an aggregate, per-room
-terms in a window over the four seats, speaker gradients by a join back to
-the roster. A speaker's curvature assumes teammates move together (team
-curvature over team size), which keeps the shared team mode from
-overshooting. Every iteration's estimates are written out, so lineage stays
-one step long.
+Each iteration is one accelerated gradient step, written as DataFrame
+operations: team strengths by a join and an aggregate, per-room terms in a
+window over the four seats, speaker gradients by a join back to the roster.
+Steps are divided by an upper bound of the curvature, so a lopsided room can't
+throw the estimates off, and momentum starts afresh when it points downhill.
+Every iteration's estimates are written out, so lineage stays one step long.
 """
 
 from __future__ import annotations
@@ -32,7 +31,11 @@ def _level_total(members: Column, level: Column) -> Column:
 
 
 def room_terms(rooms: DataFrame) -> DataFrame:
-    """Per seat: log-likelihood share, gradient and curvature with respect to the team's u."""
+    """Per seat: log-likelihood share, gradient and largest possible curvature with respect to the team's u.
+
+    A team takes part in one choice for each team placed level with it or
+    ahead, and a choice bends the likelihood by at most a half.
+    """
     w = Window.partitionBy(*ROOM)
     members = F.collect_list(F.struct("place", "u")).over(w)
     df = rooms.withColumn("_m", members)
@@ -42,7 +45,7 @@ def room_terms(rooms: DataFrame) -> DataFrame:
         *TEAM, "round_number", "room_id", "n",
         (F.col("u") - F.log(_level_total(F.col("_m"), F.col("place")))).alias("loglik"),
         (F.lit(1.0) - F.aggregate(ahead, F.lit(0.0), lambda acc, m: acc + share(m))).alias("grad"),
-        F.aggregate(ahead, F.lit(0.0), lambda acc, m: acc + share(m) * (F.lit(1.0) - share(m))).alias("curv"),
+        (F.size(ahead) / 2).alias("curv"),
     )
 
 
@@ -52,15 +55,19 @@ def fit_plackett_luce(
     roster: DataFrame,
     out_dir: str,
     *,
-    iterations: int = 50,
     l2: float = 0.05,
-    momentum: float = 0.7,
+    tolerance: float = 1e-2,
+    most_iterations: int = 2000,
 ) -> DataFrame:
     """Fit log-strengths; returns ``pool_id, speaker_name, log_strength, rooms, loglik_share``.
 
     ``seats``: valid rooms (``room_seats``). ``roster``: ``pool_id, seq,
     team_name, speaker_key, stored``. ``loglik_share`` is the speaker's share
     of the final log-likelihood of its teams' rooms.
+
+    The fit ends when no speaker's gradient exceeds ``tolerance``, which puts
+    every estimate near the optimum, and raises an error if that takes more
+    than ``most_iterations``.
     """
     sizes = roster.groupBy(*TEAM).agg(F.count(F.lit(1)).alias("n"))
     members = roster.filter("stored").select(*TEAM, "speaker_key").distinct()
@@ -74,7 +81,8 @@ def fit_plackett_luce(
         "pool_id", "speaker_key", F.lit(0.0).alias("theta"), F.lit(0.0).alias("prev")
     )
     theta.write.parquet(f"{out_dir}/theta/0")
-    for i in range(1, iterations + 1):
+    pace, momentum = 1.0, 0.0
+    for i in range(1, most_iterations + 1):
         theta = spark.read.parquet(f"{out_dir}/theta/{i - 1}").withColumn(
             "y", F.col("theta") + F.lit(momentum) * (F.col("theta") - F.col("prev"))
         )
@@ -92,16 +100,24 @@ def fit_plackett_luce(
             F.sum("r").alias("rooms"),
             F.sum(F.col("ll") / F.col("n")).alias("ll"),
         )
-        step = (F.coalesce("g", F.lit(0.0)) - F.lit(l2) * F.col("y")) / (F.coalesce("c", F.lit(0.0)) + F.lit(l2))
+        slope = F.coalesce("g", F.lit(0.0)) - F.lit(l2) * F.col("y")
+        step = slope / (F.coalesce("c", F.lit(0.0)) + F.lit(l2))
         nxt = theta.select("pool_id", "speaker_key", "theta", "y").join(per_speaker, ["pool_id", "speaker_key"], "left")
         nxt.select(
             "pool_id", "speaker_key",
             (F.col("y") + step).alias("theta"),
             F.col("theta").alias("prev"),
             F.coalesce("rooms", F.lit(0)).cast("bigint").alias("rooms"),
-            F.col("ll").alias("loglik_share"),
+            F.col("ll").alias("loglik_share"), slope.alias("slope"),
         ).write.parquet(f"{out_dir}/theta/{i}")
-    final = spark.read.parquet(f"{out_dir}/theta/{iterations}")
+        final = spark.read.parquet(f"{out_dir}/theta/{i}")
+        steepest, uphill = final.agg(F.max(F.abs("slope")), F.sum(F.col("slope") * (F.col("theta") - F.col("prev")))).first()
+        if steepest is None or steepest <= tolerance:
+            break
+        pace, before = (1.0, 1.0) if uphill < 0 else ((1 + (1 + 4 * pace * pace) ** 0.5) / 2, pace)
+        momentum = (before - 1) / pace
+    else:
+        raise RuntimeError(f"the strengths did not converge in {most_iterations} iterations")
     return final.select(
         "pool_id", F.col("speaker_key").alias("speaker_name"), F.col("theta").alias("log_strength"),
         "rooms", "loglik_share",

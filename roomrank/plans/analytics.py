@@ -260,7 +260,7 @@ def rejects_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-def plackett_luce_strengths(spark: SparkSession, data_dir: str, iterations: int = 50) -> DataFrame:
+def plackett_luce_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order-free speaker strengths fitted to every valid room placing of the season, per pool.
 
     Returned beside each speaker's sequential season rating and both ranks in
@@ -269,7 +269,7 @@ def plackett_luce_strengths(spark: SparkSession, data_dir: str, iterations: int
     results = read_table(spark, data_dir, "result_rows")
     seats, _ = room_seats(results)
     roster = season_roster(read_table(spark, data_dir, "speaker_rows"))
-    fitted = fit_plackett_luce(spark, seats, roster, run_dir(spark, "plackett-luce"), iterations=iterations)
+    fitted = fit_plackett_luce(spark, seats, roster, run_dir(spark, "plackett-luce"))
     elo = season_ratings(spark, data_dir)
     both = fitted.join(elo, ["pool_id", "speaker_name"], "left")
     base = run_dir(spark, "strength-ranks")

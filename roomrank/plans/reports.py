@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from roomrank.functions import expected_score
 from roomrank.operators.rating import Season, rate_season, team_history_rows
-from roomrank.plans.season import rated_speakers, run_season, season_roster
-from roomrank.operators.ranking import positions, rank_desc
+from roomrank.plans.season import SEASON_TABLES, rated_speakers, run_season, season_roster
+from roomrank.operators.ranking import rank_desc
 from roomrank.sources.files import write_csv
-from roomrank.session import read_table, run_dir
+from roomrank.session import read_table, run_dir, table_versions
 
 TEAM_KEYS = ["pool_id", "seq", "team_name"]
 
@@ -159,15 +159,12 @@ def _changes(spark, data_dir) -> DataFrame:
 def biggest_movers(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """The ``top`` largest gains and losses among speakers at each tournament."""
     ch = _changes(spark, data_dir)
-    base = run_dir(spark, "movers")
-    keys = ["pool_id", "seq"]
-    gains = [F.col("elo_change").desc(), F.col("speaker_name").asc()]
-    losses = [F.col("elo_change").asc(), F.col("speaker_name").asc()]
-    up = positions(spark, ch, keys, gains, f"{base}/up", "rank").withColumn("direction", F.lit("up"))
-    down = positions(spark, ch, keys, losses, f"{base}/down", "rank").withColumn("direction", F.lit("down"))
-    return up.unionByName(down).filter(F.col("rank") <= top).select(
-        "pool_id", "seq", "direction", F.col("rank").cast("int"), "speaker_name", "elo_change"
-    )
+    gains = Window.partitionBy("pool_id", "seq").orderBy(F.col("elo_change").desc(), "speaker_name")
+    losses = Window.partitionBy("pool_id", "seq").orderBy("elo_change", "speaker_name")
+    # The filter on the rank lets Spark keep only each group's best rows before it shuffles them.
+    up = ch.withColumn("rank", F.row_number().over(gains)).filter(F.col("rank") <= top).withColumn("direction", F.lit("up"))
+    down = ch.withColumn("rank", F.row_number().over(losses)).filter(F.col("rank") <= top).withColumn("direction", F.lit("down"))
+    return up.unionByName(down).select("pool_id", "seq", "direction", "rank", "speaker_name", "elo_change")
 
 
 def rating_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -385,7 +382,7 @@ def tuning_run(spark: SparkSession, data_dir: str) -> tuple[Season, DataFrame]:
     pool key, so every step rates all variants of all pools together. The run
     is remembered per session and input; its scores are written beside it.
     """
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir, table_versions(spark, data_dir, SEASON_TABLES))
     if key in _TUNING_RUNS:
         return _TUNING_RUNS[key]
     _, seats = _season(spark, data_dir)

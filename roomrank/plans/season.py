@@ -4,22 +4,25 @@ Every job takes ``(spark, data_dir)``: ``data_dir`` holds the staged tables
 ``result_rows``, ``speaker_rows`` and, where used, ``prior_ratings`` and
 ``aliases`` as Parquet. A season run writes its team history, speaker
 history, final ratings and rejects under the session's checkpoint folder;
-runs are remembered per session and input, so reports built on the same
-season reuse its written tables instead of refolding it.
+runs are remembered per session and state of the input files, so reports built
+on the same season reuse its written tables, and changed tables are rated anew.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomrank import DEFAULT_INIT_ELO
 from roomrank.operators.ranking import rank_desc
 from roomrank.operators.rating import Season, rate_season
 from roomrank.operators.rooms import room_seats
-from roomrank.session import read_table, run_dir
+from roomrank.session import read_table, run_dir, table_versions
 from roomrank.sources.staged import apply_aliases, read_prior_ratings, roster_keys
 
+#: The tables that a season's ratings depend on.
+SEASON_TABLES = ["result_rows", "speaker_rows", "prior_ratings", "aliases"]
+
 _RUNS: dict[tuple, tuple[Season, DataFrame]] = {}
 
 
@@ -45,7 +48,8 @@ def run_season(
     ``aliases`` merges listed spellings before rating; ``resume`` starts from
     the stored ``prior_ratings`` instead of an empty table.
     """
-    key = (spark.sparkContext.applicationId, data_dir, aliases, resume, label)
+    files = table_versions(spark, data_dir, SEASON_TABLES)
+    key = (spark.sparkContext.applicationId, data_dir, files, aliases, resume, label)
     if key in _RUNS and result_rows is None and speaker_rows is None:
         return _RUNS[key]
     results = result_rows if result_rows is not None else read_table(spark, data_dir, "result_rows")
@@ -124,7 +128,8 @@ def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_speakers_per_pool(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The ``top`` highest-rated speakers of each pool; ties at the boundary are all kept."""
-    board = leaderboard_of(season_ratings(spark, data_dir))
+    best = F.rank().over(Window.partitionBy("pool_id").orderBy(F.col("speaker_elo").desc()))
+    board = rated_speakers(season_ratings(spark, data_dir)).withColumn("position", best.cast("bigint"))
     return board.filter(F.col("position") <= top).orderBy(
         "pool_id", F.col("speaker_elo").desc(), "speaker_name"
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -30,7 +30,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        if not sc.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a shared folder before running rating jobs"
             )
@@ -46,35 +46,24 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{base}/roomrank-runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, or None for remote storage."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, through the Hadoop file system of the session."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
-
-
-def ensure_dir(path: str) -> None:
-    lp = local_path(path)
-    if lp is not None:
-        os.makedirs(lp, exist_ok=True)
-
-
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def table_versions(spark: SparkSession, data_dir: str, names: list[str]) -> tuple:
+    """Path, size and change time of every file of the named tables: equal as long as the tables are."""
+    found = []
+    for name in names:
+        jpath, fs = _fs_path(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
+        files = fs.listFiles(jpath, True) if fs.exists(jpath) else None
+        while files is not None and files.hasNext():
+            status = files.next()
+            found.append((str(status.getPath()), int(status.getLen()), int(status.getModificationTime())))
+    return tuple(sorted(found))
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
     jpath, fs = _fs_path(spark, path)

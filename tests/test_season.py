@@ -12,6 +12,7 @@ from brute import season as brute_season
 from conftest import records
 from roomrank.operators.rating import rate_season
 from roomrank.operators.rooms import room_seats
+from roomrank.plans import reports, season
 from roomrank.plans.season import leaderboard_of, run_season, season_roster
 
 RESULT_SCHEMA = (
@@ -197,3 +198,37 @@ def test_both_step_layouts_agree(spark, odd_dir):
     by_tournament = ratings_dict(rate_season(spark, roster, seats, hot_share=1.0).ratings)
     assert set(by_room) == set(by_tournament)
     assert all(by_room[k] == pytest.approx(by_tournament[k], abs=1e-9) for k in by_room)
+
+
+def test_changed_tables_are_rated_anew(spark, small_dir, tmp_path):
+    """A table rewritten between two calls in one session changes the ratings; the best ones follow."""
+    for name in ("result_rows", "speaker_rows", "prior_ratings", "aliases"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    before = season.season_ratings(spark, str(tmp_path)).count()
+    roster = spark.read.parquet(f"{small_dir}/speaker_rows.parquet").filter("speaker_name < 'm'")
+    roster.write.mode("overwrite").parquet(f"{tmp_path}/speaker_rows.parquet")
+    ratings = season.season_ratings(spark, str(tmp_path))
+    assert 0 < ratings.count() < before
+    top = season.top_speakers_per_pool(spark, str(tmp_path), top=2).collect()
+    kept = [r for r in ratings.collect() if r["speaker_elo"] is not None and r["speaker_name"] not in ("speaker 1", "speaker 2")]
+    want = {
+        (r["pool_id"], r["speaker_name"]) for r in kept
+        if sum(o["pool_id"] == r["pool_id"] and o["speaker_elo"] > r["speaker_elo"] for o in kept) < 2
+    }
+    assert {(r["pool_id"], r["speaker_name"]) for r in top} == want
+
+
+def test_biggest_movers(spark, small_dir):
+    """Each tournament's largest gains and losses, ties by name, from a plain sort of all changes."""
+    run, _ = season.run_season(spark, small_dir)
+    changes = {}
+    for r in run.speaker_history.collect():
+        changes.setdefault((r["pool_id"], r["seq"]), []).append((r["elo"] - r["prior_elo"], r["speaker_name"]))
+    want = set()
+    for key, rows in changes.items():
+        for direction, sign in (("up", -1), ("down", 1)):
+            best = sorted(rows, key=lambda x: (sign * x[0], x[1]))[:3]
+            want |= {(*key, direction, i + 1, name) for i, (_, name) in enumerate(best)}
+    found = reports.biggest_movers(spark, small_dir, top=3)
+    assert {tuple(r)[:5] for r in found.collect()} == want
+    assert "WindowGroupLimit" in found._jdf.queryExecution().toString()

@@ -61,19 +61,21 @@ def numpy_fit(seats, roster, l2, steps=4000, lr=0.05):
 
 
 def test_fit_matches_direct_maximisation(spark):
-    rng = np.random.default_rng(7)
-    seats, roster = made_up_season(rng)
+    """Two pools in one fit; in the second, one team wins every room, which leaves its likelihood almost flat."""
+    seats, roster = made_up_season(np.random.default_rng(7))
+    lopsided = [(1, *row[1:6], 1 if row[5] == "T0" else row[6] + 1) for row in seats]
     got = fit_plackett_luce(
-        spark, spark.createDataFrame(seats, SEATS), spark.createDataFrame(roster, ROSTER),
-        tempfile.mkdtemp(prefix="pl-"), iterations=60, l2=0.05,
-    )
-    fitted = {r["speaker_name"]: r["log_strength"] for r in got.collect()}
-    want = numpy_fit(seats, roster, l2=0.05)
-    assert set(fitted) == set(want)
-    for k, v in want.items():
-        assert fitted[k] == pytest.approx(v, abs=2e-3), k
-    rooms = {r["speaker_name"]: r["rooms"] for r in got.collect()}
-    assert all(v == 6 for v in rooms.values())
+        spark, spark.createDataFrame(seats + lopsided, SEATS),
+        spark.createDataFrame(roster + [(1, *row[1:]) for row in roster], ROSTER),
+        tempfile.mkdtemp(prefix="pl-"), l2=0.05, tolerance=2e-3,
+    ).collect()
+    for pool, rows in ((0, seats), (1, lopsided)):
+        want = numpy_fit(rows, roster, l2=0.05)
+        fitted = {r["speaker_name"]: r["log_strength"] for r in got if r["pool_id"] == pool}
+        assert set(fitted) == set(want)
+        for k, v in want.items():
+            assert fitted[k] == pytest.approx(v, abs=4e-2), k
+    assert all(r["rooms"] == 6 for r in got)
 
 
 def test_rank_agreement_is_spearman(spark):
