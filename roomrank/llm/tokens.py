@@ -1,16 +1,17 @@
 """Token ids of whole texts, from a ready byte-level BPE tokenizer file.
 
-A space between two visible characters always starts a new token in these
-files, so the ids of a text are those of its first word followed by those of
-each further word with its space. Words repeat, so their ids are remembered
-and the tokenizer sees each new word once. The ids equal those of encoding the
-whole text in one call.
+A space or line feed between two visible characters always starts a new token
+in these files, so the ids of a text are those of its first word followed by
+those of each further word with the gap before it. Words repeat, so their ids
+are remembered and the tokenizer sees each new word once. The ids equal those
+of encoding the whole text in one call.
 """
 
 from __future__ import annotations
 
 import gc
 import os
+import string
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -43,8 +44,7 @@ class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids; a null text counts as empty.
 
     ``remembered`` bounds the words kept in memory; beyond it the memory
-    starts afresh, which costs time and changes no result. The file must
-    define a special token: it separates new words that are encoded together.
+    starts afresh, which costs time and changes no result.
     """
 
     def __init__(self, content: str, remembered: int = 2_000_000):
@@ -52,11 +52,16 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(content)
-        self._mark_id, mark = next(iter(self._tokenizer.get_added_tokens_decoder().items()))
-        self._mark = mark.content
+        self._special = tuple(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
+        #: Whether an id begins with a space or line feed, which byte-level files write as these letters.
+        self._opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._opens[[number for token, number in vocabulary.items() if token[0] in "ĠĊ"]] = True
+        #: Signs that may be cut off a word: no contraction begins with them and no special token ends with them.
+        self._signs = "".join(set(string.punctuation) - {"'"} - {token[-1] for token in self._special})
         self._remembered = remembered
         self._words: dict[str, bytes | None] = {}
-        self._signs = {sign: self._whole(sign) for sign in ".,;:!?"}
+        self._tails: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each whole text, without the end id."""
@@ -72,44 +77,67 @@ class TextEncoder:
         known = self._words
         if len(known) > self._remembered:
             known.clear()
-        rows = [(text or "").split(" ") for text in texts]
-        self._learn(list({word for _, *rest in rows for word in rest if word not in known}))
+            self._tails.clear()
+        # A word after one or two line feeds keeps them as its first characters. Any wider gap leaves
+        # a word that is empty or has white space at an end.
+        rows = [(text or "").replace("\n", " \n").replace("\n \n", "\n\n").split(" ") for text in texts]
+        self._learn({word for _, *rest in rows for word in rest if word not in known})
         out = []
         for text, (first, *rest) in zip(texts, rows):
             ids = list(map(known.__getitem__, rest))
-            out.append(self._whole(text) if None in ids else self._whole(first) + b"".join(ids))
+            out.append(self._whole(text) if None in ids or first[-1:].isspace() else self._whole(first) + b"".join(ids))
         return out
 
-    def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def _whole(self, text: str | None) -> bytes:
+        return np.array(self._tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of each word with a space before it.
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of each word with the gap before it, or None where the rule on gaps doesn't hold.
 
-        A word that is empty or has white space at an end stems from a wider
-        gap, where the rule on spaces doesn't hold: it is remembered as None.
-        A sign after a letter starts a new token, so a word with one at its
-        end has the ids of the bare word and those of the sign.
+        A sign after a letter starts a new token, so a word with signs at its
+        end has the ids of the bare word and those of the signs.
         """
-        together, ended = [], [word for word in words if word[-1:] in self._signs and word[-2:-1].isalpha()]
-        for word in {*words, *(word[:-1] for word in ended)}.difference(ended, self._words):
-            if not word or word[0].isspace() or word[-1].isspace():
-                self._words[word] = None
-            elif self._mark in word:
-                self._words[word] = self._whole(" " + word)
+        known, ended, spaced, lines, paragraphs = self._words, [], set(), set(), []
+        for word in words:
+            bare = word.rstrip(self._signs)
+            if len(bare) < len(word) and bare[-1:].isalpha():
+                ended.append((word, bare))
+                if bare in known:
+                    continue
             else:
-                together.append(word)
-        for at in range(0, len(together), 5000):
-            part = together[at : at + 5000]
-            text = self._mark.join(" " + word for word in part)
-            ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-            ends, packed, start = [*np.flatnonzero(ids == self._mark_id).tolist(), len(ids)], ids.tobytes(), 0
-            for word, end in zip(part, ends, strict=True):
-                self._words[word] = packed[4 * start : 4 * end]
-                start = end + 1
-        for word in ended:
-            bare = self._words[word[:-1]]
-            self._words[word] = None if bare is None else bare + self._signs[word[-1]]
+                bare = word
+            body = bare.lstrip("\n")
+            if not body or body[0].isspace() or body[-1].isspace():
+                known[bare] = None
+            elif len(body) == len(bare):
+                spaced.add(bare)
+            elif body.startswith(self._special):
+                known[bare] = self._whole(bare)
+            else:
+                lines.add("\n" + body)
+                if bare[1] == "\n":
+                    paragraphs.append(bare)
+        self._split([" " + word for word in spaced], 1)
+        self._split(list(lines), 0)
+        for word in paragraphs:
+            known[word] = self._tail("\n") + known[word[1:]]
+        for word, bare in ended:
+            ids = known[bare]
+            known[word] = None if ids is None else ids + self._tail(word[len(bare) :])
+
+    def _split(self, words: list[str], gap: int) -> None:
+        """Remember words that begin with a gap, without its first ``gap`` characters, from encoding many together."""
+        for at in range(0, len(words), 20_000):
+            part = words[at : at + 20_000]
+            ids = np.array(self._tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids, "<u4")
+            starts, packed = (4 * np.flatnonzero(self._opens[ids])).tolist(), ids.tobytes()
+            for word, start, end in zip(part, starts, [*starts[1:], len(packed)], strict=True):
+                self._words[word[gap:]] = packed[start:end]
+
+    def _tail(self, signs: str) -> bytes:
+        if signs not in self._tails:
+            self._tails[signs] = self._whole(signs)
+        return self._tails[signs]
 
 
 def share_tokenizer(spark: SparkSession, content: str) -> Broadcast:
