@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
@@ -63,30 +64,43 @@ class TextEncoder:
         self._words: dict[str, bytes | None] = {}
         self._tails: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: list[str | None] | pa.Array) -> list[bytes]:
         """Ids of each whole text, without the end id."""
+        texts = pa.array(texts, pa.large_string()) if isinstance(texts, list) else texts.cast(pa.large_string())
+        if not len(texts):
+            return []
+        # Each text gets a line feed in front, so that its first word has a gap as well. A word after one
+        # or two line feeds keeps them as its first characters. Any wider gap leaves a word that is empty
+        # or has white space at an end.
+        lines = pc.binary_join_element_wise(pa.scalar("", pa.large_string()), texts.fill_null(""), pa.scalar("\n", pa.large_string()))
+        lines = pc.replace_substring(pc.replace_substring(lines, "\n", " \n"), "\n \n", "\n\n")
+        split = pc.split_pattern(lines, " ")
+        words = split.flatten().dictionary_encode()
+        different = words.dictionary.to_pylist()
         collects = gc.isenabled()
-        gc.disable()  # many small lists and no cycles: looking for some would take a sixth of the time
+        gc.disable()  # many small objects and no cycles: looking for some would take a sixth of the time
         try:
-            return self._encode(texts)
+            if len(self._words) > self._remembered:
+                self._words.clear()
+                self._tails.clear()
+            self._learn({word for word in different if word not in self._words})
+            ids = [self._words[word] for word in different]
         finally:
             if collects:
                 gc.enable()
 
-    def _encode(self, texts: list[str | None]) -> list[bytes]:
-        known = self._words
-        if len(known) > self._remembered:
-            known.clear()
-            self._tails.clear()
-        # A word after one or two line feeds keeps them as its first characters. Any wider gap leaves
-        # a word that is empty or has white space at an end.
-        rows = [(text or "").replace("\n", " \n").replace("\n \n", "\n\n").split(" ") for text in texts]
-        self._learn({word for _, *rest in rows for word in rest if word not in known})
-        out = []
-        for text, (first, *rest) in zip(texts, rows):
-            ids = list(map(known.__getitem__, rest))
-            out.append(self._whole(text) if None in ids or first[-1:].isspace() else self._whole(first) + b"".join(ids))
-        return out
+        bounds = split.offsets.to_numpy() - split.offsets[0].as_py()
+        chosen = words.indices.to_numpy().copy()
+        chosen[bounds[:-1]] = len(ids)  # nothing stands before a text's line feed
+        wide = np.logical_or.reduceat(np.array([x is None for x in ids] + [False])[chosen], bounds[:-1])
+        joined = pa.array([*ids, b""], pa.large_binary()).take(pa.array(chosen))
+        _, places, packed = joined.buffers()
+        places = np.frombuffer(places, np.int64)[bounds].tolist()
+        packed = memoryview(packed or b"")
+        return [
+            self._whole(texts[i].as_py()) if wide[i] else bytes(packed[places[i] + 4 : places[i + 1]])
+            for i in range(len(texts))
+        ]
 
     def _whole(self, text: str | None) -> bytes:
         return np.array(self._tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes()
@@ -107,15 +121,14 @@ class TextEncoder:
             else:
                 bare = word
             body = bare.lstrip("\n")
-            if not body or body[0].isspace() or body[-1].isspace():
+            paragraph = len(bare) - len(body) == 2
+            if not body or body[0].isspace() or body[-1].isspace() or (paragraph and body.startswith(self._special)):
                 known[bare] = None
             elif len(body) == len(bare):
                 spaced.add(bare)
-            elif body.startswith(self._special):
-                known[bare] = self._whole(bare)
             else:
                 lines.add("\n" + body)
-                if bare[1] == "\n":
+                if paragraph:
                     paragraphs.append(bare)
         self._split([" " + word for word in spaced], 1)
         self._split(list(lines), 0)
@@ -154,11 +167,13 @@ def shared_encoder(shared: Broadcast) -> TextEncoder:
 
 
 def encoded_rows(
-    batches: Iterable[pa.RecordBatch], shared: Broadcast, end_id: int, rows: int = 500
+    batches: Iterable[pa.RecordBatch], shared: Broadcast, end_id: int, size: int = 8_000_000
 ) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Slices of at most ``rows`` rows of batches with a ``text`` column, with each text's ids and the end id."""
+    """Slices of about ``size`` bytes of batches with a ``text`` column, with each text's ids and the end id."""
     encoder, end = shared_encoder(shared), np.array([end_id], "<u4").tobytes()
     for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            part = batch.slice(at, rows)
-            yield part, [ids + end for ids in encoder.encode(part["text"].to_pylist())]
+        held = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = [0, *(np.flatnonzero(np.diff(held // size)) + 1).tolist(), batch.num_rows]
+        for start, stop in zip(cuts, cuts[1:]):
+            part = batch.slice(start, stop - start)
+            yield part, [ids + end for ids in encoder.encode(part["text"])]
