@@ -48,7 +48,7 @@ class TextEncoder:
     starts afresh, which costs time and changes no result.
     """
 
-    def __init__(self, content: str, remembered: int = 2_000_000):
+    def __init__(self, content: str, remembered: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         from tokenizers import Tokenizer
 
