@@ -4,8 +4,9 @@ A round updates every room at once from pre-round ratings, so it is one
 window over rooms. Rounds of a tournament chain into one lazy plan. A
 tournament's team seeds depend on earlier tournaments of the pool through the
 speakers, so the season is a loop whose step ``s`` rates the ``s``-th
-tournament of every pool together; each step refers to the ratings state
-once and the state is checkpointed after it, so lineage stays one step long.
+tournament of every pool together. A step writes each new rating once, under
+the step in which its speaker plays next, and reads only what earlier steps
+left for it; so the work grows with appearances, and lineage stays one step long.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from roomrank import DEFAULT_DIVISOR, DEFAULT_INIT_ELO, DEFAULT_K, DEFAULT_NUM_ROUNDS
 from roomrank.functions.rating import as_column, expected_score
-from roomrank.session import run_dir
+from roomrank.session import list_children, run_dir
 
 
 def seat_rounds(seats: DataFrame, num_rounds: int, keys: list[str]) -> DataFrame:
@@ -136,6 +137,10 @@ def team_history_rows(rated: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+#: The step under which ratings are filed that no later tournament needs.
+_FINAL = 0
+
+
 @dataclass
 class Season:
     """Outputs of a season run, each read back from the tables it wrote."""
@@ -159,7 +164,6 @@ def rate_season(
     num_rounds: int = DEFAULT_NUM_ROUNDS,
     init_elo: float = DEFAULT_INIT_ELO,
     out_dir: str | None = None,
-    hot_share: float | None = None,
 ) -> Season:
     """Rate every pool's tournaments in ``seq`` order.
 
@@ -177,10 +181,9 @@ def rate_season(
 
     Step ``s`` rates the ``s``-th tournament of every pool together. The
     prepared roster and seats are written once, partitioned by step, so a step
-    reads only its own slice; ratings are checkpointed after each step.
-    ``hot_share``: a step whose largest tournament holds more than this share
-    of the step's roster rows shuffles each round by room instead of keeping
-    tournaments whole (default: one over the default parallelism).
+    reads only its own slice. Ratings are filed under the step that needs them
+    next; those that no later step needs are the final ones. Each round is
+    shuffled by room, so one large tournament is spread over all tasks.
     """
     group = group or ["pool_id"]
     seat_group = seat_group or ["pool_id"]
@@ -191,7 +194,14 @@ def rate_season(
         "step", F.dense_rank().over(Window.partitionBy(*seat_group).orderBy("seq"))
     )
     roster_path, seats_path = f"{out_dir}/_roster", f"{out_dir}/_seat_rounds"
-    stepped_roster = roster.join(tournaments, [*seat_group, "seq"])
+    rkeys = [*group, "speaker_key"]
+    # Rows that are never credited stand alone, so a placeholder's name is no hot key.
+    appearances = Window.partitionBy(
+        *rkeys, F.when(~F.col("stored"), F.struct("seq", "team_name"))
+    ).orderBy("step").rangeBetween(1, Window.unboundedFollowing)
+    stepped_roster = roster.join(tournaments, [*seat_group, "seq"]).withColumn(
+        "next_step", F.coalesce(F.min("step").over(appearances), F.lit(_FINAL))
+    )
     stepped_roster.write.partitionBy("step").parquet(roster_path)
     seat_keys = [*seat_group, "seq", "team_name"]
     stepped_seats = seat_rounds(seats, num_rounds, seat_keys).join(tournaments, [*seat_group, "seq"])
@@ -199,43 +209,31 @@ def rate_season(
     # Read back under the written schemas, so an empty season still has its columns.
     all_roster = spark.read.schema(stepped_roster.schema).parquet(roster_path)
     all_seats = spark.read.schema(stepped_seats.schema).parquet(seats_path)
-    # Per step, the largest tournament's share of the step's roster rows (one small row per
-    # step). A step whose largest tournament stays under ``hot_share`` is partitioned by
-    # tournament, so its five round windows need no further exchange; a step holding a hot
-    # tournament shuffles each round by room instead, spreading that tournament over all tasks.
-    if hot_share is None:
-        hot_share = 1.0 / max(spark.sparkContext.defaultParallelism, 1)
-    per_step = (
-        all_roster.groupBy("step", *seat_group, "seq").agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("step").agg(F.max("_n").alias("_max"), F.sum("_n").alias("_all"))
-        .collect()
-    )
-    hot_steps = {int(r["step"]) for r in per_step if r["_max"] > hot_share * r["_all"]}
-    n_steps = max((int(r["step"]) for r in per_step), default=0)
+    n_steps = all_roster.agg(F.max("step")).first()[0] or 0
 
     gtypes = ", ".join(f"{c} {t}" for c, t in _types(roster, group))
     step_schema = (
         f"{gtypes}, speaker_key string, elo double, seq bigint, team_name string, prior_elo double, "
-        "seed_elo double, n_speakers int, history array<double>, updated boolean"
+        "seed_elo double, n_speakers int, history array<double>, updated boolean, next_step int"
     )
-    steps_path = f"{out_dir}/steps"
+    filed_path = f"{out_dir}/filed"
     if initial is not None:
         start = initial.select(
             *group, F.col("speaker_name").alias("speaker_key"), F.col("speaker_elo").cast("double").alias("elo")
         )
     else:
         start = spark.createDataFrame([], f"{gtypes}, speaker_key string, elo double")
-    _as_step_rows(start, step_schema).write.parquet(f"{steps_path}/step=0")
+    first_steps = all_roster.filter("stored").groupBy(*rkeys).agg(F.min("step").alias("next_step"))
+    filed_start = start.join(first_steps, rkeys, "left").withColumn("next_step", F.coalesce("next_step", F.lit(_FINAL)))
+    _as_filed_rows(filed_start, step_schema).write.partitionBy("next_step").parquet(filed_path)
 
-    rkeys = [*group, "speaker_key"]
-    file_schema = _step_file_schema(spark, step_schema)
+    rating_schema = f"{gtypes}, speaker_key string, elo double"
     round_exprs = round_expressions(num_rounds, k, divisor, [*group, "seq"])
     for s in range(1, n_steps + 1):
-        prev = (
-            spark.read.schema(file_schema).parquet(f"{steps_path}/step={s - 1}")
-            .filter(F.col("speaker_key").isNotNull())
-            .select(*rkeys, "elo")
-        )
+        if f"next_step={s}" in list_children(spark, filed_path):
+            prev = spark.read.schema(rating_schema).parquet(f"{filed_path}/next_step={s}")
+        else:
+            prev = spark.createDataFrame([], rating_schema)
         part = all_roster.filter(F.col("step") == s).drop("step")
         seats_s = all_seats.filter(F.col("step") == s).drop("step")
         priors = part.join(prev, rkeys, "left").withColumn(
@@ -243,25 +241,23 @@ def rate_season(
             F.when(F.col("stored") & F.col("elo").isNotNull(), F.col("elo")).otherwise(F.lit(float(init_elo))),
         )
         # Speaker rows and seat rows of the step meet in one aggregate per team.
-        nulls = {c: F.lit(None).cast(t) for c, t in (("stored", "boolean"), ("prior_elo", "double"))}
+        nulls = {c: F.lit(None).cast(t) for c, t in (("stored", "boolean"), ("prior_elo", "double"), ("next_step", "int"))}
         speaker_side = priors.select(
-            *tkeys, "stored", "speaker_key", "prior_elo", F.lit(True).alias("_is_speaker"),
+            *tkeys, "stored", "speaker_key", "prior_elo", "next_step",
             *[F.lit(None).cast("struct<room_id:string,place:int>").alias(f"_r{n}") for n in range(1, num_rounds + 1)],
         )
         seat_side = seats_s.select(
             *tkeys, nulls["stored"].alias("stored"), F.lit(None).cast("string").alias("speaker_key"),
-            nulls["prior_elo"].alias("prior_elo"), F.lit(False).alias("_is_speaker"),
+            nulls["prior_elo"].alias("prior_elo"), nulls["next_step"].alias("next_step"),
             *[f"_r{n}" for n in range(1, num_rounds + 1)],
         ) if set(seat_keys) == set(tkeys) else None
         combined = speaker_side if seat_side is None else speaker_side.unionByName(seat_side)
-        if s not in hot_steps:
-            combined = combined.repartition(*group, "seq")
         teams = (
             combined.groupBy(*tkeys)
             .agg(
                 F.avg("prior_elo").alias("seed_elo"),
                 F.count("prior_elo").cast("int").alias("n_speakers"),
-                F.collect_list(F.when(F.col("stored"), F.struct("speaker_key", "prior_elo"))).alias("_speakers"),
+                F.collect_list(F.when(F.col("stored"), F.struct("speaker_key", "prior_elo", "next_step"))).alias("_speakers"),
                 *[F.max(f"_r{n}").alias(f"_r{n}") for n in range(1, num_rounds + 1)],
             )
             .filter(F.col("n_speakers") > 0)
@@ -281,20 +277,17 @@ def rate_season(
             F.col("_s.prior_elo").alias("prior_elo"),
             "seed_elo", "n_speakers", "history",
             F.lit(True).alias("updated"),
+            F.coalesce("_s.next_step", F.lit(_FINAL)).alias("next_step"),
         )
-        # The step updates exactly the stored speakers of its roster, so the speakers carried
-        # over are found against the roster slice rather than the fold's output.
-        updated = part.filter(F.col("stored")).select(*rkeys)
-        carried = prev.join(updated, rkeys, "left_anti")
-        _as_step_rows(carried, step_schema).unionByName(new_rows).write.parquet(f"{steps_path}/step={s}")
-
-    steps = spark.read.schema(f"{step_schema}, step int").parquet(steps_path)
-    touched = steps.filter("updated")
+        new_rows.write.mode("append").partitionBy("next_step").parquet(filed_path)
+
+    filed = spark.read.schema(step_schema).parquet(filed_path)
+    touched = filed.filter("updated")
     team_history = touched.select(*tkeys, "seed_elo", "n_speakers", "history").dropDuplicates(tkeys)
     speaker_history = touched.filter(F.col("speaker_key").isNotNull()).select(
         *group, "seq", "team_name", F.col("speaker_key").alias("speaker_name"), "prior_elo", "elo"
     )
-    ratings = steps.filter((F.col("step") == n_steps) & F.col("speaker_key").isNotNull()).select(
+    ratings = filed.filter((F.col("next_step") == _FINAL) & F.col("speaker_key").isNotNull()).select(
         *group, F.col("speaker_key").alias("speaker_name"), F.col("elo").alias("speaker_elo")
     )
     # The published tables: team history per tournament, participants' history, final ratings.
@@ -309,17 +302,11 @@ def rate_season(
     )
 
 
-def _as_step_rows(ratings: DataFrame, schema: str) -> DataFrame:
-    """Carry-over rows of a step table: only the key and rating are set."""
-    cols = {"seq": "bigint", "team_name": "string", "prior_elo": "double", "seed_elo": "double",
-            "n_speakers": "int", "history": "array<double>"}
-    return ratings.select(
-        *ratings.columns, *[F.lit(None).cast(t).alias(c) for c, t in cols.items()], F.lit(False).alias("updated")
-    )
-
-
-def _step_file_schema(spark: SparkSession, schema: str):
-    return spark.createDataFrame([], schema).schema
+def _as_filed_rows(ratings: DataFrame, schema: str) -> DataFrame:
+    """Ratings known before the season as filed rows: only the key, rating and next step are set."""
+    fields = ratings.sparkSession.createDataFrame([], schema).schema
+    known = {"updated": F.lit(False)} | {c: F.col(c) for c in ratings.columns}
+    return ratings.select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in fields])
 
 
 def _types(df: DataFrame, cols: list[str]) -> list[tuple[str, str]]:

@@ -189,15 +189,13 @@ def test_null_and_nan_ratings_never_top_the_board(spark):
     assert [r["speaker_name"] for r in board] == ["a"]
 
 
-def test_both_step_layouts_agree(spark, odd_dir):
-    results = spark.read.parquet(f"{odd_dir}/result_rows.parquet")
-    speakers = spark.read.parquet(f"{odd_dir}/speaker_rows.parquet")
-    seats, _ = room_seats(results)
-    roster = season_roster(speakers)
-    by_room = ratings_dict(rate_season(spark, roster, seats, hot_share=0.0).ratings)
-    by_tournament = ratings_dict(rate_season(spark, roster, seats, hot_share=1.0).ratings)
-    assert set(by_room) == set(by_tournament)
-    assert all(by_room[k] == pytest.approx(by_tournament[k], abs=1e-9) for k in by_room)
+def test_each_rating_is_written_once(spark, odd_dir):
+    """A season writes one rating per credited appearance, whatever the number of speakers seen before."""
+    seats, _ = room_seats(spark.read.parquet(f"{odd_dir}/result_rows.parquet"))
+    roster = season_roster(spark.read.parquet(f"{odd_dir}/speaker_rows.parquet"))
+    season = rate_season(spark, roster, seats)
+    filed = spark.read.parquet(f"{season.path}/filed").filter("speaker_key is not null")
+    assert filed.count() == roster.filter("stored").count() > season.ratings.count()
 
 
 def test_changed_tables_are_rated_anew(spark, small_dir, tmp_path):
