@@ -18,7 +18,7 @@ from roomrank.operators.rooms import widen_rooms as widen_op
 from roomrank.plans.manifest import ingest
 from roomrank.plans.season import leaderboard_of, run_season
 from roomrank.plans.staged import read_staged_store, write_staged_tables
-from roomrank.session import read_table, run_dir
+from roomrank.session import list_children, read_table, run_dir
 
 LINE_ROUND_KEYS = ["line_id", "round_number"]
 ROOM_TYPE = "array<struct<team_name:string,place:int>>"
@@ -357,21 +357,36 @@ def fetch_rejects(tab_pages: DataFrame, lines: DataFrame) -> DataFrame:
     return failed.unionByName(short).join(meta, "line_id").select("pool_id", "seq", "reason", "item")
 
 
-def _all_lines_staged(spark: SparkSession, data_dir: str, only_pending: bool, scratch: str | None = None):
-    lines = _lines(spark, data_dir)
-    if only_pending:
-        staged = read_table(spark, data_dir, "result_rows").select("pool_id", "seq").distinct()
-        lines = lines.join(staged, ["pool_id", "seq"], "left_anti")
+def _extract(spark: SparkSession, data_dir: str, lines: DataFrame, scratch: str):
+    """Results, roster and all rejects of the given lines; parsed pages are written under ``scratch``."""
     results, roster, rejects = stage_pages(_pages(spark, data_dir), lines, scratch)
     return results, roster, rejects.unionByName(fetch_rejects(read_table(spark, data_dir, "tab_pages"), lines))
 
 
-def stage_tournament_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract results and rosters for manifest lines not yet staged and store them per tournament."""
-    path = run_dir(spark, "staged-pages")
-    results, roster, rejects = _all_lines_staged(spark, data_dir, only_pending=True, scratch=f"{path}/_parsed")
-    write_staged_tables(results, roster, path)
-    rejects.write.parquet(f"{path}/rejects")
+def stage_tournament_pages(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Extract results and rosters for manifest lines not yet staged and store them per tournament.
+
+    The store at ``store_path`` (default: a new one) also lists the lines tried
+    and how many fetches each had. A further run leaves out tournaments that
+    have results there and lines without a new fetch; if none are left it
+    writes nothing. The list is written last, so a stopped run is repeated.
+    """
+    path = store_path or run_dir(spark, "staged-pages")
+    fetches = read_table(spark, data_dir, "tab_pages").groupBy("line_id").agg(F.count(F.lit(1)).alias("fetches"))
+    staged = read_table(spark, data_dir, "result_rows").select("pool_id", "seq").distinct()
+    lines = _lines(spark, data_dir).join(staged, ["pool_id", "seq"], "left_anti").join(fetches, "line_id")
+    if "tried" in list_children(spark, path):
+        lines = lines.join(spark.read.parquet(f"{path}/tried"), ["line_id", "fetches"], "left_anti").join(
+            read_staged_store(spark, path, "results").select("pool_id", "seq").distinct(), ["pool_id", "seq"], "left_anti"
+        )
+    scratch = run_dir(spark, "page-extraction")
+    lines.write.parquet(f"{scratch}/lines")  # fixed before the store changes
+    lines = spark.read.parquet(f"{scratch}/lines")
+    if not lines.isEmpty():
+        results, roster, rejects = _extract(spark, data_dir, lines, scratch)
+        write_staged_tables(results, roster, path)
+        rejects.write.mode("append").parquet(f"{path}/rejects")
+        lines.select("line_id", "fetches").write.mode("append").parquet(f"{path}/tried")
     return read_staged_store(spark, path, "results").select(
         "pool_id", "seq", "slug", "team_name", "team_result",
         "round_number", "opp_1_name", "opp_1_result", "opp_2_name", "opp_2_result", "opp_3_name", "opp_3_result",
@@ -395,7 +410,7 @@ def combine_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def pages_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole run from stored pages: extract every listed tournament, stage it, rate it, publish the board."""
     path = run_dir(spark, "pages-run")
-    results, roster, rejects = _all_lines_staged(spark, data_dir, only_pending=False, scratch=f"{path}/_parsed")
+    results, roster, rejects = _extract(spark, data_dir, _lines(spark, data_dir), f"{path}/_parsed")
     write_staged_tables(results, roster, path)
     rejects.write.parquet(f"{path}/rejects")
     staged_results = read_staged_store(spark, path, "results")
@@ -430,3 +445,26 @@ def page_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("missing_team_pages", F.lit(0)).cast("bigint").alias("missing_team_pages"),
     )
 
+
+def seat_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pool and seat (1 to 4, in speaking order): how teams that spoke from it were placed.
+
+    Counts every team's own row of a room of four different teams, its own
+    among them, with a place from 1 to 4.
+    """
+    pages = _pages(spark, data_dir)
+    rows = rounds_of(team_rows_of(pages)[0]).unionByName(html_rounds_of(pages, _lines(spark, data_dir))[0])
+    seat = F.array_position("names", F.col("team_name")).cast("int")
+    counted = rows.withColumn("names", F.col("room.team_name")).filter(
+        (F.size("names") == 4)
+        & (F.size(F.array_distinct(F.array_compact("names"))) == 4)
+        & (seat > 0)
+        & F.col("place").between(1, 4)
+    )
+    pools = read_table(spark, data_dir, "tournaments").select("line_id", "pool_id")
+    return counted.join(pools, "line_id").groupBy("pool_id", seat.alias("seat")).agg(
+        F.count(F.lit(1)).alias("teams"),
+        F.avg("place").alias("mean_place"),
+        F.count_if(F.col("place") == 1).alias("firsts"),
+        F.count_if(F.col("place") == 4).alias("lasts"),
+    )

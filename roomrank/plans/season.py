@@ -1,8 +1,7 @@
 """Season jobs: rate every pool from staged results and rosters, and publish the ratings.
 
 Every job takes ``(spark, data_dir)``: ``data_dir`` holds the staged tables
-``result_rows``, ``speaker_rows`` and, where used, ``prior_ratings`` and
-``aliases`` as Parquet. A season run writes its team history, speaker
+``result_rows``, ``speaker_rows`` and, where used, ``aliases`` as Parquet. A season run writes its team history, speaker
 history, final ratings and rejects under the session's checkpoint folder;
 runs are remembered per session and state of the input files, so reports built
 on the same season reuse its written tables, and changed tables are rated anew.
@@ -18,10 +17,10 @@ from roomrank.operators.ranking import rank_desc
 from roomrank.operators.rating import Season, rate_season
 from roomrank.operators.rooms import room_seats
 from roomrank.session import read_table, run_dir, table_versions
-from roomrank.sources.staged import apply_aliases, read_prior_ratings, roster_keys
+from roomrank.sources.staged import apply_aliases, roster_keys
 
 #: The tables that a season's ratings depend on.
-SEASON_TABLES = ["result_rows", "speaker_rows", "prior_ratings", "aliases"]
+SEASON_TABLES = ["result_rows", "speaker_rows", "aliases"]
 
 _RUNS: dict[tuple, tuple[Season, DataFrame]] = {}
 
@@ -38,18 +37,16 @@ def run_season(
     data_dir: str,
     *,
     aliases: bool = False,
-    resume: bool = False,
     result_rows: DataFrame | None = None,
     speaker_rows: DataFrame | None = None,
     label: str | None = None,
 ) -> tuple[Season, DataFrame]:
     """Rate the whole season of ``data_dir``; returns the run and its valid seats.
 
-    ``aliases`` merges listed spellings before rating; ``resume`` starts from
-    the stored ``prior_ratings`` instead of an empty table.
+    ``aliases`` merges listed spellings before rating.
     """
     files = table_versions(spark, data_dir, SEASON_TABLES)
-    key = (spark.sparkContext.applicationId, data_dir, files, aliases, resume, label)
+    key = (spark.sparkContext.applicationId, data_dir, files, aliases, label)
     if key in _RUNS and result_rows is None and speaker_rows is None:
         return _RUNS[key]
     results = result_rows if result_rows is not None else read_table(spark, data_dir, "result_rows")
@@ -60,13 +57,8 @@ def run_season(
     seats, room_rejects = room_seats(results)
     seats.write.parquet(f"{out_dir}/seats")
     seats = spark.read.parquet(f"{out_dir}/seats")
-    initial = None
-    if resume:
-        initial = read_prior_ratings(read_table(spark, data_dir, "prior_ratings")).select(
-            "pool_id", "speaker_name", "speaker_elo"
-        )
     roster = season_roster(speakers)
-    season = rate_season(spark, roster, seats, initial=initial, out_dir=out_dir)
+    season = rate_season(spark, roster, seats, out_dir=out_dir)
     two_teams = (
         roster_keys(speakers).filter("conflict")
         .select("pool_id", "seq", F.lit("two_teams").alias("reason"), F.col("speaker_key").alias("item"))
@@ -90,16 +82,6 @@ def season_ratings_with_aliases(spark: SparkSession, data_dir: str) -> DataFrame
     return season.ratings
 
 
-def resume_season_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Continue from the stored master table: apply every staged tournament in order and merge back.
-
-    Stored keys that never play keep their stored rating (NULL when it was
-    missing or NaN); placeholders are left out.
-    """
-    season, _ = run_season(spark, data_dir, resume=True)
-    return season.ratings
-
-
 def rated_speakers(ratings: DataFrame) -> DataFrame:
     """Ratings that go on a leaderboard: placeholder speakers and NULL ratings out."""
     return ratings.filter(

@@ -94,8 +94,9 @@ def write_staged_tables(results: DataFrame, roster: DataFrame, path: str, fmt: s
 
     ``fmt`` is ``parquet`` or ``csv`` (the interchange dialect of
     :mod:`roomrank.sources.files`, readable with ``read_results_files``).
+    Results are written last, so a tournament with results has its roster too.
     """
-    for df, name in ((results, "results"), (roster, "roster")):
+    for df, name in ((roster, "roster"), (results, "results")):
         writer = (
             df.repartition("pool_id", "seq")
             .write.mode("overwrite")

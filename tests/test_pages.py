@@ -3,19 +3,28 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+from collections import defaultdict
+
+import pytest
 
 from roomrank.plans.manifest import ingest
 from roomrank.plans.pages import (
     follow_links,
+    html_rounds,
     html_rounds_of,
+    json_rounds,
     roster_of_html,
     roster_of_json,
     rounds_of,
+    seat_advantage,
     stage_pages,
+    stage_tournament_pages,
     team_links_of,
     team_rows_of,
     used_pages,
 )
+from roomrank.session import run_dir
 
 PAGE_SCHEMA = (
     "page_id bigint, pool_id bigint, line_id bigint, kind string, url string, http_status int, "
@@ -137,3 +146,28 @@ def test_stage_pages_parsing_once_changes_nothing(spark, odd_dir):
         assert sorted(repr(tuple(r)) for r in a.select(cols).collect()) == sorted(
             repr(tuple(r)) for r in b.select(cols).collect()
         )
+
+
+def test_second_staging_run_writes_nothing(spark, small_dir):
+    store = run_dir(spark, "staging-test")
+    first = stage_tournament_pages(spark, small_dir, store).collect()
+    files = sorted(glob.glob(f"{store.removeprefix('file:')}/**", recursive=True))
+    again = stage_tournament_pages(spark, small_dir, store).collect()
+    assert len(files) > 1 and sorted(map(repr, again)) == sorted(map(repr, first))
+    assert sorted(glob.glob(f"{store.removeprefix('file:')}/**", recursive=True)) == files
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_seats_against_plain_count(spark, folder, request):
+    data_dir = request.getfixturevalue(folder)
+    pool_of = {r["line_id"]: r["pool_id"] for r in spark.read.parquet(f"{data_dir}/tournaments.parquet").collect()}
+    places = defaultdict(list)
+    for row in json_rounds(spark, data_dir).collect() + html_rounds(spark, data_dir).collect():
+        names = [team["team_name"] for team in row["room"] or []]
+        if len(names) == 4 == len(set(names)) and row["team_name"] in names and row["place"] in (1, 2, 3, 4):
+            if row["line_id"] in pool_of:
+                places[pool_of[row["line_id"]], names.index(row["team_name"]) + 1].append(row["place"])
+    want = {key: (len(p), sum(p) / len(p), p.count(1), p.count(4)) for key, p in places.items()}
+    got = {(r["pool_id"], r["seat"]): (r["teams"], r["mean_place"], r["firsts"], r["lasts"]) for r in seat_advantage(spark, data_dir).collect()}
+    assert want and set(got) == set(want)
+    assert all(got[key] == pytest.approx(want[key]) for key in want)

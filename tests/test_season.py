@@ -145,10 +145,14 @@ def test_season_matches_rules(spark, data_root, folder):
 
 
 def test_resume_matches_rules(spark, small_dir):
+    from roomrank.plans.incremental import RatingStore, resume_season_ratings
+    from roomrank.session import run_dir
     from roomrank.sources.staged import read_prior_ratings
 
-    season, _ = run_season(spark, small_dir, resume=True)
-    got = ratings_dict(season.ratings)
+    store = run_dir(spark, "resume-test")
+    got = ratings_dict(resume_season_ratings(spark, small_dir, store))
+    assert ratings_dict(resume_season_ratings(spark, small_dir, store)) == got
+    assert RatingStore(spark, store).versions() == [1]  # nothing was applied again
     stored = read_prior_ratings(spark.read.parquet(f"{small_dir}/prior_ratings.parquet")).collect()
     initial = {(r["pool_id"], r["speaker_name"]): r["speaker_elo"] for r in stored}
     expected, _ = brute_season(
