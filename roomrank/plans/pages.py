@@ -357,8 +357,8 @@ def fetch_rejects(tab_pages: DataFrame, lines: DataFrame) -> DataFrame:
     return failed.unionByName(short).join(meta, "line_id").select("pool_id", "seq", "reason", "item")
 
 
-def _extract(spark: SparkSession, data_dir: str, lines: DataFrame, scratch: str):
-    """Results, roster and all rejects of the given lines; parsed pages are written under ``scratch``."""
+def extract_lines(spark: SparkSession, data_dir: str, lines: DataFrame, scratch: str | None = None):
+    """Results, roster and all rejects of the given lines; with ``scratch``, parsed pages are written there once."""
     results, roster, rejects = stage_pages(_pages(spark, data_dir), lines, scratch)
     return results, roster, rejects.unionByName(fetch_rejects(read_table(spark, data_dir, "tab_pages"), lines))
 
@@ -383,7 +383,7 @@ def stage_tournament_pages(spark: SparkSession, data_dir: str, store_path: str |
     lines.write.parquet(f"{scratch}/lines")  # fixed before the store changes
     lines = spark.read.parquet(f"{scratch}/lines")
     if not lines.isEmpty():
-        results, roster, rejects = _extract(spark, data_dir, lines, scratch)
+        results, roster, rejects = extract_lines(spark, data_dir, lines, scratch)
         write_staged_tables(results, roster, path)
         rejects.write.mode("append").parquet(f"{path}/rejects")
         lines.select("line_id", "fetches").write.mode("append").parquet(f"{path}/tried")
@@ -410,7 +410,7 @@ def combine_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def pages_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole run from stored pages: extract every listed tournament, stage it, rate it, publish the board."""
     path = run_dir(spark, "pages-run")
-    results, roster, rejects = _extract(spark, data_dir, _lines(spark, data_dir), f"{path}/_parsed")
+    results, roster, rejects = extract_lines(spark, data_dir, _lines(spark, data_dir), f"{path}/_parsed")
     write_staged_tables(results, roster, path)
     rejects.write.parquet(f"{path}/rejects")
     staged_results = read_staged_store(spark, path, "results")

@@ -137,10 +137,10 @@ def test_stage_pages(spark):
 def test_stage_pages_parsing_once_changes_nothing(spark, odd_dir):
     import tempfile
 
-    from roomrank.plans.pages import _all_lines_staged
+    from roomrank.plans.pages import extract_lines
 
-    plain = _all_lines_staged(spark, odd_dir, only_pending=False)
-    once = _all_lines_staged(spark, odd_dir, only_pending=False, scratch=tempfile.mkdtemp(prefix="parsed-") + "/p")
+    plain = extract_lines(spark, odd_dir, ingest(spark.read.parquet(f"{odd_dir}/tournaments.parquet")))
+    once = extract_lines(spark, odd_dir, ingest(spark.read.parquet(f"{odd_dir}/tournaments.parquet")), scratch=tempfile.mkdtemp(prefix="parsed-") + "/p")
     for a, b in zip(plain, once):
         cols = a.columns
         assert sorted(repr(tuple(r)) for r in a.select(cols).collect()) == sorted(
