@@ -13,7 +13,6 @@ bucket. Equal strings are merged before they travel.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
