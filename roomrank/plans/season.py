@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roomrank import DEFAULT_INIT_ELO
 from roomrank.operators.ranking import rank_desc
 from roomrank.operators.rating import Season, rate_season
 from roomrank.operators.rooms import room_seats
