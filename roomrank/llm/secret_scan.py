@@ -6,7 +6,9 @@ import base64
 import binascii
 import re
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from bisect import bisect_left
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,7 +21,6 @@ _FORMS = (
     (re.compile(r"[0-9a-f]{16,}"), 0, 16),
 )
 _ESCAPED = re.compile(r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
-_ESCAPED_RUN = re.compile(r"\S*(?:%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})\S*")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _URLSAFE = str.maketrans("-_", "+/")
 
@@ -27,6 +28,7 @@ _URLSAFE = str.maketrans("-_", "+/")
 LAYER_BYTES = 1 << 26
 
 Span = tuple[int, int, int, int]  # start, index of the kind, end, depth
+Place = Callable[[int, int], tuple[int, int]]  # from the start and end of a stretch to those in the text around it
 
 
 def _direct(text: str) -> Iterator[tuple[int, int, int]]:
@@ -37,28 +39,25 @@ def _direct(text: str) -> Iterator[tuple[int, int, int]]:
                 yield match.start(), kind, match.end()
 
 
-def _unescaped(run: str) -> tuple[str, list[int]]:
-    """A run with its URL and Unicode escapes resolved, and where each character (and the end) begins in the run."""
-    raw, begins, at = [], [], 0
-    while at < len(run):
-        match = _ESCAPED.match(run, at)
-        end = match.end() if match else at + 1
-        if match and run[at] == "%":
-            piece = bytes([int(run[at + 1 : end], 16)])
-        else:
-            piece = (chr(int(run[at + 2 : end], 16)) if match else run[at]).encode("utf-8", "surrogatepass")
-        raw.append(piece)
-        begins += [at] * len(piece)
-        at = end
-    data = b"".join(raw)
-    text = data.decode("utf-8", "replace")
-    if len(text) == len(data):
-        return text, [*begins, len(run)]
-    byte, places = 0, []
-    for char in text:
-        places.append(begins[min(byte, len(begins) - 1)])
-        byte += 1 if char == "�" else len(char.encode())
-    return text, [*places, len(run)]
+def _unescaped(text: str) -> tuple[str, Place]:
+    """A text with all its URL and Unicode escapes resolved, and where its stretches stand in the given text.
+
+    Each escape becomes one character. A letter escaped as several bytes becomes
+    several characters, none of which can be part of a secret.
+    """
+    pieces, resolved, ends, size, at = [], [], [], 0, 0
+    for match in _ESCAPED.finditer(text):
+        pieces += [text[at : match.start()], chr(int(match[0].lstrip("%\\ux"), 16))]
+        size += match.start() - at
+        resolved.append(size)
+        size, at = size + 1, match.end()
+        ends.append(at)
+
+    def begin(position: int) -> int:
+        before = bisect_left(resolved, position)
+        return ends[before - 1] + position - resolved[before - 1] - 1 if before else position
+
+    return "".join([*pieces, text[at:]]), lambda start, end: (begin(start), begin(end))
 
 
 def _decoded(run: str) -> str | None:
@@ -81,35 +80,36 @@ def secret_spans(text: str | None) -> list[Span]:
     """All secrets of a text, by start, kind and end, with the number of encodings around each.
 
     A worklist unwraps URL escapes, Unicode escapes, base64 and compressed
-    data, and scans each new layer until nothing is left to unwrap; a layer
-    that equals one around it is skipped, so no text leads in circles. A secret in
+    data, and scans each new layer until nothing is left to unwrap; the same data
+    at the same place is unwrapped once, so no text leads in circles. Escapes are
+    resolved in the whole layer, so a value keeps the name in front of it. A secret in
     a layer is reported at the place of the encoded characters: exactly under
     escapes, as the whole encoded run under base64. A null text has none.
     """
-    text = text or ""
-    found = {(start, kind, end): 0 for start, kind, end in _direct(text)}
-    # A layer, the texts it came out of, where its characters begin in the whole text (None: not known one by one), and its span there.
-    layers: list[tuple[str, tuple[str, ...], Sequence[int] | None, int, int]] = [(text, (), range(len(text) + 1), 0, len(text))]
+    found: dict[tuple[int, int, int], int] = {}
+    unwrapped: set[tuple[str, int, int]] = set()
+    # Layers, the number of encodings around each, and where their stretches stand in the whole text; the least wrapped come first.
+    layers: deque[tuple[str, int, Place]] = deque([(text or "", 0, lambda start, end: (start, end))])
     while layers:
-        layer, around, places, outer_start, outer_end = layers.pop()
-        inner: list[tuple[str | None, Sequence[int] | None, int, int]] = []
-        if "%" in layer or "\\" in layer:
-            for run in _ESCAPED_RUN.finditer(layer):
-                unwrapped, begins = _unescaped(run[0])
-                own = [places[run.start() + at] for at in begins] if places else None
-                inner.append((unwrapped, own, own[0] if own else outer_start, own[-1] if own else outer_end))
+        layer, depth, place = layers.popleft()
+        for start, kind, end in _direct(layer):
+            start, end = place(start, end)
+            found.setdefault((start, kind, end), depth)
+        if _ESCAPED.search(layer):
+            inner, within = _unescaped(layer)
+            layers.append((inner, depth + 1, lambda start, end, place=place, within=within: place(*within(start, end))))
         for run in _BASE64.finditer(layer):
-            start, end = (places[run.start()], places[run.end()]) if places else (outer_start, outer_end)
+            span = place(*run.span())
+            if (run[0], *span) in unwrapped:
+                continue
+            unwrapped.add((run[0], *span))
             try:
-                inner.append((_decoded(run[0]), None, start, end))
+                inner = _decoded(run[0])
             except OverflowError:
-                found.setdefault((start, KINDS.index("oversized"), end), len(around) + 1)
-        for unwrapped, own, start, end in inner:
-            if not unwrapped or unwrapped == layer or unwrapped in around:
+                found.setdefault((span[0], KINDS.index("oversized"), span[1]), depth + 1)
                 continue
-            for a, kind, b in _direct(unwrapped):
-                found.setdefault((own[a], kind, own[b]) if own else (start, kind, end), len(around) + 1)
-            layers.append((unwrapped, (*around, layer), own, start, end))
+            if inner:
+                layers.append((inner, depth + 1, lambda start, end, span=span: span))
     return sorted((*span, depth) for span, depth in found.items())
 
 

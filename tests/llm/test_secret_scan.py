@@ -54,6 +54,16 @@ def test_escapes_keep_places():
     assert text[start:end] == text[text.index("AKIA") : text.index("&b")] and depth == 1
 
 
+@pytest.mark.parametrize("text", [
+    "token = abcd%2Fefghijklmnop",
+    r'"password": "abcd\u002fefghijklmnop',
+    "password%20%3D abcd%252Fefghijklmnop",
+])
+def test_escaped_value_keeps_its_name(text):
+    start = text.index("token") if "token" in text else text.index("password")
+    assert {("assign", text[start:])} == {(kind, span) for kind, span, depth in found(f"100 % é {text} end") if depth}
+
+
 def test_growing_layer_is_reported(monkeypatch):
     monkeypatch.setattr(secret_scan, "LAYER_BYTES", 1000)
     run = b64(zlib.compress(b"a" * 5000))
