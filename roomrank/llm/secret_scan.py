@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import base64
 import binascii
 import re
 import zlib
@@ -60,20 +59,23 @@ def _unescaped(text: str) -> tuple[str, Place]:
     return "".join([*pieces, text[at:]]), lambda start, end: (begin(start), begin(end))
 
 
-def _decoded(run: str) -> str | None:
-    """The text inside a base64 run, also inside a compressed stream; None where there is none."""
+def _decoded(run: str) -> Iterator[str]:
+    """The data in a base64 run, and what is compressed in it, with a character for each byte.
+
+    Secrets are plain ASCII, so they read the same in any data around them.
+    """
     body = run.rstrip("=").translate(_URLSAFE)
-    try:
-        data = base64.b64decode(body[: len(body) - (len(body) % 4 == 1)] + "=" * (-len(body) % 4 % 3))
-        if data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0):
-            stream = zlib.decompressobj(47)  # zlib or gzip
+    data = binascii.a2b_base64(body[: len(body) - (len(body) % 4 == 1)] + "=" * (-len(body) % 4 % 3))
+    yield data.decode("latin-1")
+    if data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0):
+        stream = zlib.decompressobj(47)  # zlib or gzip
+        try:
             data = stream.decompress(data, LAYER_BYTES)
-            if stream.unconsumed_tail:
-                raise OverflowError
-        text = data.decode()
-    except (binascii.Error, zlib.error, UnicodeDecodeError):
-        return None
-    return text if text.replace("\n", "").replace("\t", "").replace("\r", "").isprintable() else None
+        except zlib.error:
+            return
+        if stream.unconsumed_tail:
+            raise OverflowError
+        yield data.decode("latin-1")
 
 
 def secret_spans(text: str | None) -> list[Span]:
@@ -104,12 +106,10 @@ def secret_spans(text: str | None) -> list[Span]:
                 continue
             unwrapped.add((run[0], *span))
             try:
-                inner = _decoded(run[0])
+                for inner in _decoded(run[0]):
+                    layers.append((inner, depth + 1, lambda start, end, span=span: span))
             except OverflowError:
                 found.setdefault((span[0], KINDS.index("oversized"), span[1]), depth + 1)
-                continue
-            if inner:
-                layers.append((inner, depth + 1, lambda start, end, span=span: span))
     return sorted((*span, depth) for span, depth in found.items())
 
 

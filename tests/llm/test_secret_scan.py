@@ -64,6 +64,13 @@ def test_escaped_value_keeps_its_name(text):
     assert {("assign", text[start:])} == {(kind, span) for kind, span, depth in found(f"100 % é {text} end") if depth}
 
 
+@pytest.mark.parametrize("around", ["\ufeff".encode(), "Clé\u00a0: ".encode(), "\u200b".encode(), b"\x00\x07", "Clé ".encode("latin-1"), b"\xff\xfe\x80"])
+@pytest.mark.parametrize("pack", [bytes, gzip.compress, lambda data: b"\x80" + b64(data).encode()])
+def test_layers_need_not_be_clean_text(around, pack):
+    run = b64(pack(around + KEY.encode() + b" " + around))
+    assert ("access", run) in {(kind, span) for kind, span, _ in found(f"é {run} end")}
+
+
 def test_growing_layer_is_reported(monkeypatch):
     monkeypatch.setattr(secret_scan, "LAYER_BYTES", 1000)
     run = b64(zlib.compress(b"a" * 5000))
