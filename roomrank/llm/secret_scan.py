@@ -5,9 +5,10 @@ from __future__ import annotations
 import binascii
 import re
 import zlib
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,7 +21,14 @@ _FORMS = (
     (re.compile(r"[0-9a-f]{16,}"), 0, 16),
 )
 _ESCAPED = re.compile(r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# Base64 characters, also over line breaks (in quoted text these are written \\n).
+_BREAK = re.compile(r"[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t]*")
+_BASE64 = re.compile(
+    r"(?:(?<=\\[nrt])|(?<![A-Za-z0-9+/_-])(?!(?<=\\)[nrt]))(?:[A-Za-z0-9+/_-]{16,}+|[A-Za-z0-9+/_-]++(?=BREAK[A-Za-z0-9+/_-]))"
+    r"(?:BREAK[A-Za-z0-9+/_-]++)*+={0,2}".replace("BREAK", _BREAK.pattern)
+)
+_PART = re.compile(r"(?<=[/_-])")
+_COMPRESSED = re.compile(rb"\x1f\x8b\x08|x[\x01^\x9c\xda]")  # gzip and zlib
 _URLSAFE = str.maketrans("-_", "+/")
 
 #: A compressed layer that grows beyond this many bytes isn't scanned but reported as ``oversized``.
@@ -59,23 +67,62 @@ def _unescaped(text: str) -> tuple[str, Place]:
     return "".join([*pieces, text[at:]]), lambda start, end: (begin(start), begin(end))
 
 
-def _decoded(run: str) -> Iterator[str]:
-    """The data in a base64 run, and what is compressed in it, with a character for each byte.
-
-    Secrets are plain ASCII, so they read the same in any data around them.
-    """
-    body = run.rstrip("=").translate(_URLSAFE)
-    data = binascii.a2b_base64(body[: len(body) - (len(body) % 4 == 1)] + "=" * (-len(body) % 4 % 3))
-    yield data.decode("latin-1")
-    if data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0):
-        stream = zlib.decompressobj(47)  # zlib or gzip
+def _inflated(data: bytes) -> Iterator[tuple[bytes | None, int, int]]:
+    """What is compressed in the data, with its start and end there; None for what grows beyond ``LAYER_BYTES``."""
+    at = 0
+    while match := _COMPRESSED.search(data, at):
+        start, at = match.start(), match.start() + 1
+        stream, pieces, room, grown = zlib.decompressobj(47), [], LAYER_BYTES, False
         try:
-            data = stream.decompress(data, LAYER_BYTES)
+            for begin in range(start, len(data), 1 << 16):
+                pieces.append(stream.decompress(data[begin : begin + (1 << 16)], room))
+                room -= len(pieces[-1])
+                grown = bool(stream.unconsumed_tail) or not room
+                if stream.eof or grown:
+                    at = min(begin + (1 << 16), len(data)) - len(stream.unused_data)
+                    break
         except zlib.error:
-            return
-        if stream.unconsumed_tail:
-            raise OverflowError
-        yield data.decode("latin-1")
+            pass  # what came out before the damage counts
+        if grown:
+            yield None, start, len(data)
+        elif any(pieces):
+            yield b"".join(pieces), start, at if stream.eof else len(data)
+
+
+def _decoded(text: str) -> Iterator[tuple[str | None, Place]]:
+    """The data in each base64 run of a text, and what is compressed in it, with a character for each byte.
+
+    Secrets are plain ASCII, so they read the same in any data around them. A
+    run can begin with a path or a word that isn't part of the encoding, so it is
+    decoded from each of its first four characters: one of them is in step with
+    the encoding, wherever that begins. Stretches are placed by the lines they
+    touch, from the first part of the run that is in step.
+    """
+    for run in _BASE64.finditer(text):
+        if run.end() - run.start() < 16:
+            continue
+        lines, at = [], run.start()
+        for gap in _BREAK.finditer(text, *run.span()):
+            lines.append((at, gap.start()))
+            at = gap.end()
+        lines.append((at, run.end()))
+        joined = "".join([text[start:end] for start, end in lines])
+        firsts = [0, *accumulate(end - start for start, end in lines[:-1])]
+        body = joined.rstrip("=").translate(_URLSAFE)
+        for shift in range(4):
+            size = len(body) - shift
+            data = binascii.a2b_base64(body[shift : len(body) - (size % 4 == 1)] + "=" * (-size % 4 % 3))
+
+            def place(start: int, end: int, shift: int = shift, joined: str = joined, firsts: list[int] = firsts, lines: list = lines) -> tuple[int, int]:
+                first, last = shift + start * 4 // 3, shift + (end * 8 - 1) // 6
+                line = bisect_right(firsts, first) - 1
+                parts = chain(firsts[: line + 1], (part.start() for part in _PART.finditer(joined, 0, first + 1)))
+                begin = max(firsts[line], min((part for part in parts if (part - shift) % 4 == 0), default=0))
+                return lines[line][0] + begin - firsts[line], lines[bisect_right(firsts, last) - 1][1]
+
+            yield data.decode("latin-1"), place
+            for inner, start, end in _inflated(data):
+                yield inner and inner.decode("latin-1"), lambda _, __, span=place(start, end): span
 
 
 def secret_spans(text: str | None) -> list[Span]:
@@ -86,7 +133,7 @@ def secret_spans(text: str | None) -> list[Span]:
     at the same place is unwrapped once, so no text leads in circles. Escapes are
     resolved in the whole layer, so a value keeps the name in front of it. A secret in
     a layer is reported at the place of the encoded characters: exactly under
-    escapes, as the whole encoded run under base64. A null text has none.
+    escapes, as the whole encoded lines under base64. A null text has none.
     """
     found: dict[tuple[int, int, int], int] = {}
     unwrapped: set[tuple[str, int, int]] = set()
@@ -100,16 +147,13 @@ def secret_spans(text: str | None) -> list[Span]:
         if _ESCAPED.search(layer):
             inner, within = _unescaped(layer)
             layers.append((inner, depth + 1, lambda start, end, place=place, within=within: place(*within(start, end))))
-        for run in _BASE64.finditer(layer):
-            span = place(*run.span())
-            if (run[0], *span) in unwrapped:
-                continue
-            unwrapped.add((run[0], *span))
-            try:
-                for inner in _decoded(run[0]):
-                    layers.append((inner, depth + 1, lambda start, end, span=span: span))
-            except OverflowError:
+        for inner, within in _decoded(layer):
+            span = place(*within(0, len(inner or " ")))
+            if inner is None:
                 found.setdefault((span[0], KINDS.index("oversized"), span[1]), depth + 1)
+            elif (inner, *span) not in unwrapped:
+                unwrapped.add((inner, *span))
+                layers.append((inner, depth + 1, lambda start, end, place=place, within=within: place(*within(start, end))))
     return sorted((*span, depth) for span, depth in found.items())
 
 

@@ -71,6 +71,29 @@ def test_layers_need_not_be_clean_text(around, pack):
     assert ("access", run) in {(kind, span) for kind, span, _ in found(f"é {run} end")}
 
 
+@pytest.mark.parametrize("newline", ["\n", "\r\n", "\n    ", "\\n"])
+@pytest.mark.parametrize("width", [10, 64, 75, 76])
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_wrapped_lines(newline, width, pack):
+    data = b64(pack("".join(f"{n * n} lines, " for n in range(40)).encode() + KEY.encode() + b" and more" * 9))
+    lines = [data[at : at + width] for at in range(0, len(data), width)]
+    text = f"key: {newline.join(lines)}\nend"
+    (start, end), = {(start, end) for start, kind, end, _ in secret_spans(text) if KINDS[kind] == "access"}
+    if pack is bytes:  # only the lines with the key
+        first = data[: 4 * (len(base64.b64decode(data).split(KEY.encode())[0]) // 3)]
+        assert start == 5 + len(first) // width * (width + len(newline)) and end - start <= (28 // width + 2) * (width + len(newline))
+    else:
+        assert text[start:end] == newline.join(lines)
+
+
+@pytest.mark.parametrize("path", ["https://host.example/v1/", "https://host.example/v12/", "https://host.example/a-b/v123/", "id_", "x"])
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_base64_after_a_path(path, pack):
+    run = b64(pack(f"key {KEY}".encode()))
+    spans = {text for kind, text, _ in found(f"see {path}{run} end") if kind == "access"}
+    assert len(spans) == 1 and all(text.endswith(run) for text in spans)
+
+
 def test_growing_layer_is_reported(monkeypatch):
     monkeypatch.setattr(secret_scan, "LAYER_BYTES", 1000)
     run = b64(zlib.compress(b"a" * 5000))
