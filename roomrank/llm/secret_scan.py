@@ -8,7 +8,8 @@ import zlib
 from bisect import bisect_left, bisect_right
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
-from itertools import accumulate, chain
+from heapq import merge
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -112,12 +113,13 @@ def _decoded(text: str) -> Iterator[tuple[str | None, Place]]:
         for shift in range(4):
             size = len(body) - shift
             data = binascii.a2b_base64(body[shift : len(body) - (size % 4 == 1)] + "=" * (-size % 4 % 3))
+            parts = merge(firsts, (part.start() for part in _PART.finditer(joined)))
+            in_step = next((part for part in parts if (part - shift) % 4 == 0), 0)
 
-            def place(start: int, end: int, shift: int = shift, joined: str = joined, firsts: list[int] = firsts, lines: list = lines) -> tuple[int, int]:
+            def place(start: int, end: int, shift: int = shift, in_step: int = in_step, firsts: list[int] = firsts, lines: list = lines) -> tuple[int, int]:
                 first, last = shift + start * 4 // 3, shift + (end * 8 - 1) // 6
                 line = bisect_right(firsts, first) - 1
-                parts = chain(firsts[: line + 1], (part.start() for part in _PART.finditer(joined, 0, first + 1)))
-                begin = max(firsts[line], min((part for part in parts if (part - shift) % 4 == 0), default=0))
+                begin = max(firsts[line], in_step if in_step <= first else 0)
                 return lines[line][0] + begin - firsts[line], lines[bisect_right(firsts, last) - 1][1]
 
             yield data.decode("latin-1"), place
