@@ -1,16 +1,19 @@
 """Each text operator applied to a whole stored table.
 
-``data_dir`` holds ``documents``, ``labels``, ``benchmark`` and ``conversations``
-as Parquet. Results carry digests (CRC-32, SHA-256) of texts and ids instead of
+``data_dir`` holds ``documents``, ``labels``, ``benchmark``, ``conversations``,
+``pages`` and ``embeddings`` as Parquet. Results carry digests (CRC-32, SHA-256) of texts and ids instead of
 the texts themselves, so two runs can be compared cheaply.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomrank.llm.chats import rendered_conversations
+from roomrank.llm.collocations import collocations
 from roomrank.llm.packing import pack_sequences, token_pieces
 from roomrank.llm.phrase_index import benchmark_overlap
 from roomrank.llm.quality import judged, measured
@@ -21,6 +24,8 @@ from roomrank.llm.simhash import near_duplicate_groups
 from roomrank.llm.token_files import read_token_file, write_token_file
 from roomrank.llm.tokens import tokenizer_json
 from roomrank.llm.toxicity import toxicity_scores
+from roomrank.llm.vector_codes import vector_codes
+from roomrank.llm.web_archives import archive_index, read_records, write_archives
 from roomrank.session import read_table, run_dir
 
 
@@ -114,3 +119,34 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document keeps without sequences of 20 words that stand earlier in the corpus."""
     found = without_repeats(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", _sha256(F.col("kept")).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record of each page in web archives of all pages, read back from the archives; equal pages are stored once."""
+    path = run_dir(spark, "web-archives")
+    write_archives(read_table(spark, data_dir, "pages"), path)
+    found = read_records(archive_index(spark, path), path)
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def fixed_phrases(spark: SparkSession, data_dir: str, top: int = 2_000) -> DataFrame:
+    """Each language's ``top`` phrases of two to four words that stick together most."""
+    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("count"), "phrase")
+    found = collocations(read_table(spark, data_dir, "documents")).withColumn("rank", F.row_number().over(best).cast("long"))
+    return found.filter(F.col("rank") <= top).select(
+        "lang", "rank", "phrase", F.col("count").alias("a"), F.col("first_count").alias("l"), F.col("rest_count").alias("r"), F.col("n_words").alias("n"), "score"
+    )
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding in eight codes, how far these are off, and how far those of all vectors with its label are."""
+    found, codebooks = vector_codes(read_table(spark, data_dir, "embeddings"), ["vec_id", "label"])
+    path = run_dir(spark, "vector-codes")
+    found.write.parquet(path)
+    found = spark.read.parquet(path)
+    numbers = ",".join(str(x) for book in codebooks for x in book.reshape(-1).tolist())
+    labels = found.groupBy(F.col("label").alias("of")).agg(F.try_sum("error").alias("label_error"))
+    return found.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "").alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
