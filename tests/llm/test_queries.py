@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 
 import pandas as pd
@@ -10,6 +11,8 @@ import pytest
 import corpus_pipeline
 from roomrank.llm import queries
 
+from . import test_collocations, test_vector_codes, test_web_archives
+
 
 @pytest.fixture(scope="module")
 def documents(odd_dir):
@@ -38,3 +41,36 @@ def test_pipeline_keeps_document_columns(spark, odd_dir):
         kept = result
     packed = stages[4][1](spark, kept, odd_dir)
     assert packed.select("doc_id").distinct().count() == kept.count()
+
+
+def _table(odd_dir, name):
+    frame = pd.read_parquet(f"{odd_dir}/{name}.parquet").astype(object)
+    return frame.where(frame.notna(), None)
+
+
+def test_archived_pages_of_a_whole_table(spark, odd_dir):
+    pages = _table(odd_dir, "pages")
+    found = queries.archived_pages(spark, odd_dir)
+    want = [(i, size, digest, kind, to) for i, kind, size, digest, to, _ in test_web_archives.expected(list(pages[["page_id", "url", "html"]].itertuples(index=False)))]
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+
+
+def test_fixed_phrases_of_a_whole_table(spark, odd_dir):
+    rows = list(_table(odd_dir, "documents")[["lang", "text"]].itertuples(index=False))
+    want = test_collocations.scored(test_collocations.counted(rows, 4), 30, 80)
+    best = {}
+    for lang, phrase, a, first, rest, n, score in sorted(want, key=lambda row: (-row[6], -row[2], row[1].encode())):
+        best.setdefault(lang, []).append((lang, len(best.get(lang, [])) + 1, phrase, a, first, rest, n, score))
+    got = [tuple(row) for row in queries.fixed_phrases(spark, odd_dir, top=500).collect()]
+    assert sorted(got) == sorted(row for rows in best.values() for row in rows[:500])
+
+
+def test_compressed_vectors_of_a_whole_table(spark, odd_dir):
+    frame = pd.read_parquet(f"{odd_dir}/embeddings.parquet")
+    usable = frame[[v is not None and not pd.isna(v).any() for v in frame["embedding"]]]
+    codes, books = test_vector_codes.plain_codes({i: v.tolist() for i, v in zip(usable["vec_id"], usable["embedding"])})
+    labels = {i: None if pd.isna(label) else label for i, label in zip(usable["vec_id"], usable["label"])}
+    of_label = {label: sum(error for i, (_, error) in codes.items() if labels[i] == label) for label in set(labels.values())}
+    digest = hashlib.sha256(",".join(str(x) for book in books for entry in book for x in entry).encode()).hexdigest()
+    want = {(i, "".join(f"{n:02x}" for n in numbers), error, of_label[labels[i]], digest) for i, (numbers, error) in codes.items()}
+    assert {tuple(row) for row in queries.compressed_vectors(spark, odd_dir).collect()} == want
