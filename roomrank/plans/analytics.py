@@ -261,7 +261,7 @@ def rejects_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plackett_luce_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order-free speaker strengths fitted to every valid room placing of the season, per pool.
+    """Order-free speaker strengths fitted to every valid room whose teams all have speakers, per pool.
 
     Returned beside each speaker's sequential season rating and both ranks in
     the pool, so the two orderings can be compared.

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import tempfile
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
+from brute import PLACEHOLDERS, valid_rooms
+from conftest import records
 from roomrank.operators.strengths import fit_plackett_luce
+from roomrank.plans.analytics import plackett_luce_strengths
 
 SEATS = "pool_id bigint, seq bigint, round_number int, room_id string, seat int, team_name string, place int"
 ROSTER = "pool_id bigint, seq bigint, team_name string, speaker_key string, stored boolean"
@@ -60,24 +64,61 @@ def numpy_fit(seats, roster, l2, steps=4000, lr=0.05):
     return {s: theta[i] for s, i in idx.items()}
 
 
-def test_fit_matches_direct_maximisation(spark):
-    """Two pools in one fit; in the second, one team wins every room, which leaves its likelihood almost flat."""
+@pytest.mark.parametrize("options, error", [({}, 1e-3), ({"task_seats": 0, "tolerance": 2e-3}, 4e-2)])
+def test_fit_matches_direct_maximisation(spark, options, error):
+    """Pools fitted in one task and over all tasks; in the second pool one team wins every room, which leaves its likelihood almost flat."""
     seats, roster = made_up_season(np.random.default_rng(7))
     lopsided = [(1, *row[1:6], 1 if row[5] == "T0" else row[6] + 1) for row in seats]
     got = fit_plackett_luce(
         spark, spark.createDataFrame(seats + lopsided, SEATS),
-        spark.createDataFrame(roster + [(1, *row[1:]) for row in roster], ROSTER),
-        tempfile.mkdtemp(prefix="pl-"), l2=0.05, tolerance=2e-3,
+        spark.createDataFrame(roster + [(1, *row[1:]) for row in roster], ROSTER), tempfile.mkdtemp(prefix="pl-"), **options,
     ).collect()
     for pool, rows in ((0, seats), (1, lopsided)):
         want = numpy_fit(rows, roster, l2=0.05)
         fitted = {r["speaker_name"]: r["log_strength"] for r in got if r["pool_id"] == pool}
         assert set(fitted) == set(want)
         for k, v in want.items():
-            assert fitted[k] == pytest.approx(v, abs=4e-2), k
+            assert fitted[k] == pytest.approx(v, abs=error), k
     assert all(r["rooms"] == 6 for r in got)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_strengths_are_the_maximum_over_a_whole_table(spark, data_root, folder):
+    """The penalised likelihood, written out room by room, has no slope at the returned strengths, so they are its one maximum."""
+    rosters = defaultdict(lambda: defaultdict(set))
+    for row in records(f"{data_root}/{folder}/speaker_rows.parquet"):
+        if row["speaker_name"] is not None:
+            rosters[row["pool_id"], row["seq"]][row["team_name"]].add(row["speaker_name"].lower())
+    got = {(r["pool_id"], r["speaker_name"]): r for r in plackett_luce_strengths(spark, f"{data_root}/{folder}").collect()}
+    strength = {key: row["log_strength"] for key, row in got.items()}
+    slope, rooms = Counter(), Counter()
+    for (pool, seq, _), found in valid_rooms(records(f"{data_root}/{folder}/result_rows.parquet")).items():
+        teams = rosters[pool, seq]
+        entries = Counter(name for members in teams.values() for name in members)
+        stored = lambda team: [(pool, name) for name in teams[team] if name not in PLACEHOLDERS and entries[name] == 1]
+        for places in found.values():
+            if not all(team in teams for team in places):
+                continue
+            u = {team: sum(strength[key] for key in stored(team)) / len(teams[team]) for team in places}
+            change = Counter()
+            for team in places:
+                choices = {other: np.exp(u[other]) for other in places if places[other] >= places[team]}
+                change[team] += 1
+                for other, weight in choices.items():
+                    change[other] -= weight / sum(choices.values())
+            for team in places:
+                for key in stored(team):
+                    slope[key] += change[team] / len(teams[team])
+                    rooms[key] += 1
+    assert {key: row["rooms"] for key, row in got.items()} == dict(rooms)
+    assert max(abs(slope[key] - 0.05 * value) for key, value in strength.items()) < 1e-6
+    for pool in {key[0] for key in got}:
+        rows = [row for key, row in got.items() if key[0] == pool]
+        for rank, value in (("strength_rank", "log_strength"), ("elo_rank", "speaker_elo")):
+            assert all(row[rank] == 1 + sum(other[value] > row[value] for other in rows) for row in rows)
+    assert list(next(iter(got.values())).asDict()) == ["pool_id", "speaker_name", "log_strength", "rooms", "speaker_elo", "strength_rank", "elo_rank"]
+
+
 def test_rank_agreement_is_spearman(spark):
     import pandas as pd
 
