@@ -8,6 +8,7 @@ import re
 import zlib
 from urllib.parse import quote
 
+import pandas as pd
 import pytest
 
 from roomrank.llm import secret_scan
@@ -94,10 +95,46 @@ def test_base64_after_a_path(path, pack):
     assert len(spans) == 1 and all(text.endswith(run) for text in spans)
 
 
-def test_growing_layer_is_reported(monkeypatch):
-    monkeypatch.setattr(secret_scan, "LAYER_BYTES", 1000)
-    run = b64(zlib.compress(b"a" * 5000))
-    assert [KINDS[s[1]] for s in secret_spans(run)] == ["oversized"]
+@pytest.mark.parametrize("size, piece", [(80_000_000, None), (5_000, 1_000), (1_900, 1_000)])
+def test_large_compressed_layers_are_scanned_whole(monkeypatch, size, piece):
+    if piece:
+        monkeypatch.setattr(secret_scan, "PIECE_BYTES", piece)
+        monkeypatch.setattr(secret_scan, "OVERLAP_BYTES", 100)
+    for at in (size - 30,) if piece is None else range(piece - 30, piece + 30):
+        run = b64(zlib.compress(b"." * at + KEY.encode() + b"." * (size - at)))
+        assert {(kind, span) for kind, span, _ in found(f"é {run} end")} == {("access", run)}
+
+
+@pytest.mark.parametrize("level", ["%25", "%5Cx25", "%3"])
+def test_deeply_nested_escapes(level):
+    """Ten thousand escapes around one letter, of one kind or mixed, or each ending with the one inside it."""
+    letter = {"%25": "%" + "25" * 10_000 + "41", "%5Cx25": "%" + "5Cx25" * 10_000 + "41", "%3": "%3" * 10_000 + "%35"}[level]
+    text = f"x {'AKIA' if level == '%3' else ''}{letter}{'' if level == '%3' else 'KIA'}{KEY[4:]} y"
+    runs = " ".join([text] * 20)
+    spans = [(start, end) for start, kind, end, depth in secret_spans(runs) if KINDS[kind] == "access"]
+    assert {runs[start:end] for start, end in spans} == {text[2:-2]} and len(set(spans)) == 20
+
+
+def test_compressed_data_in_compressed_data():
+    data = KEY.encode()
+    for _ in range(300):
+        data = zlib.compress(data, 0)
+    run = b64(data)
+    assert ("access", run) in {(kind, span) for kind, span, _ in found(f"see {run} end") }
+
+
+def test_base_spans_of_a_whole_table(odd_dir):
+    """Secrets in plain sight are those that the plain patterns find, in every text."""
+    forms = {
+        "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 12),
+        "access": (r"AKIA[A-Z0-9]+", 0, 18), "hex": (r"[0-9a-f]+", 0, 16),
+    }
+    total = 0
+    for text in pd.read_parquet(f"{odd_dir}/documents.parquet")["text"]:
+        want = {(m.start(), kind, m.end()) for kind, (form, group, least) in forms.items() for m in re.finditer(form, text or "") if len(m[group]) >= least}
+        assert {(start, KINDS[kind], end) for start, kind, end, depth in secret_spans(text) if not depth} == want
+        total += len(want)
+    assert total
 
 
 def test_tables(spark, docs, rows, no_docs):
