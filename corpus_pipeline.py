@@ -2,6 +2,10 @@
 
 The folder given as ``sf_dir`` holds ``documents``, ``labels`` and ``benchmark``
 as Parquet. Every stage but the last returns the columns of ``documents``.
+
+Documents are told apart by ``doc_id``. Rows that share one are one document:
+they go together, and the near-duplicate stage keeps one of them. Rows without
+an id can't be judged and go in the first stage that drops documents.
 """
 
 from __future__ import annotations
@@ -23,22 +27,25 @@ from roomrank.session import read_table, run_dir
 cloudpickle.register_pickle_by_value(roomrank)
 
 
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without those whose ``doc_id`` is in ``dropped``."""
+    return docs.filter("doc_id IS NOT NULL").join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity score below 0.3."""
     scores = toxicity_scores(docs, read_table(spark, sf_dir, "labels"))
-    return docs.join(scores.filter("score >= 0.3").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, scores.filter("score >= 0.3"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
-    others = near_duplicate_groups(docs).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, near_duplicate_groups(docs).filter("doc_id <> component_id")).dropDuplicates(["doc_id"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that repeat no ten words in a row of a benchmark item."""
-    leaks = benchmark_overlap(spark, docs, read_table(spark, sf_dir, "benchmark")).filter("n_hit > 0").select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, benchmark_overlap(spark, docs, read_table(spark, sf_dir, "benchmark")).filter("n_hit > 0"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
