@@ -162,7 +162,8 @@ def linked_fingerprints(found: DataFrame, distance: int = 3, chunk: int = 2048)
             yield links(np.concatenate(held))
 
     keys = ["mask", "bits", "low", "high"]
-    return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "src long, dst long")
+    tasks = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # given, since few bytes here are much work
+    return dealt.repartition(tasks, *keys).sortWithinPartitions(*keys).mapInArrow(compare, "src long, dst long")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:

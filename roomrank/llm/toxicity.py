@@ -17,7 +17,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomrank.session import run_dir
@@ -82,11 +82,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = 20_000) -> D
     return docs.sparkSession.read.parquet(path)
 
 
-def learned_lexicon(sample: DataFrame, size: int = 3_000, least_ratio: float = 8.0) -> Lexicon:
+def learned_lexicon(sample: DataFrame, least_ratio: float = 8.0) -> Lexicon:
     """Words and word beginnings that toxic texts of the sample use at least ``least_ratio`` times as often.
 
-    Each counts once per text and in two toxic texts at least; the ``size``
-    most frequent ones of each length are kept.
+    Each counts once per text and in two toxic texts at least.
     """
 
     def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,15 +102,13 @@ def learned_lexicon(sample: DataFrame, size: int = 3_000, least_ratio: float = 8
         F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")
     )
     ratio = ((F.col("toxic") + 0.5) / (toxic + 1)) / ((F.col("clean") + 0.5) / (clean + 1))
-    rank = F.row_number().over(Window.partitionBy("kind").orderBy(F.desc("toxic"), "part"))
-    best = counts.filter((F.col("toxic") >= 2) & (ratio >= least_ratio)).withColumn("rank", rank).filter(F.col("rank") <= size)
-    found = best.select("kind", "part").collect()  # at most three times `size` rows
+    found = counts.filter((F.col("toxic") >= 2) & (ratio >= least_ratio)).select("kind", "part").collect()  # words of a sample of bounded size
     return [frozenset(row["part"] for row in found if row["kind"] == kind) for kind in range(len(_LENGTHS))]
 
 
 def _measured(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``docs`` without ``text``, with the measures of each text in ``measures``."""
-    shared = docs.sparkSession.sparkContext.broadcast(lexicon)  # at most a few thousand words
+    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
     kept = [field for field in docs.schema if field.name != "text"]
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,8 +140,10 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, rows: int = 20_000) -> D
     lexicon = learned_lexicon(fits)
     vector = VectorAssembler(inputCols=list(MEASURES), outputCol="features")
     path = run_dir(docs.sparkSession, "measures")
-    vector.transform(_measured(sample, lexicon)).select("toxic", "checks", "features").coalesce(1).write.parquet(path)
-    measured = docs.sparkSession.read.parquet(path)
+    vector.transform(_measured(sample, lexicon)).select("toxic", "checks", "features").write.parquet(f"{path}/parts")
+    # The trees pass over these few numbers many times, which is quickest in one piece.
+    docs.sparkSession.read.parquet(f"{path}/parts").coalesce(1).write.parquet(f"{path}/whole")
+    measured = docs.sparkSession.read.parquet(f"{path}/whole")
     trees = GBTClassifier(labelCol="toxic", maxIter=15, maxDepth=3, stepSize=0.3, seed=1).fit(measured.filter("NOT checks"))
 
     def likelihood(frame: DataFrame) -> DataFrame:

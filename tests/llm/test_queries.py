@@ -74,3 +74,23 @@ def test_compressed_vectors_of_a_whole_table(spark, odd_dir):
     digest = hashlib.sha256(",".join(str(x) for book in books for entry in book for x in entry).encode()).hexdigest()
     want = {(i, "".join(f"{n:02x}" for n in numbers), error, of_label[labels[i]], digest) for i, (numbers, error) in codes.items()}
     assert {tuple(row) for row in queries.compressed_vectors(spark, odd_dir).collect()} == want
+
+
+def test_pipeline_runs_all_stages_over_odd_ids(spark, odd_dir, documents, tmp_path):
+    """Repeated, near-equal and toxic texts under null and repeated ids; all texts are made up for the test."""
+    toxic = pd.read_parquet(f"{odd_dir}/labels.parquet").query("toxic == 1")["doc_id"]
+    plain = documents[~documents["doc_id"].isin(toxic) & documents["text"].notna()].copy()
+    largest = int(documents["doc_id"].max())
+    clean = " ".join(f"clean{n} river stone" for n in range(50))
+    extra = pd.DataFrame({"doc_id": [None, largest + 1, largest + 1, largest + 2, largest + 3], "text": [clean, clean, clean, clean, None]})
+    rows = pd.concat([documents, extra])
+    rows["doc_id"] = rows["doc_id"].astype("Int64")
+    rows.to_parquet(tmp_path / "documents.parquet")
+    for name in ("labels", "benchmark"):
+        pd.read_parquet(f"{odd_dir}/{name}.parquet").to_parquet(tmp_path / f"{name}.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "piece").toPandas()
+    kept = set(pieces["doc_id"])
+    assert largest + 1 in kept and largest + 2 not in kept and not pieces["doc_id"].isna().any()
+    assert not pieces.duplicated().any()
+    assert len(kept & set(toxic)) < 0.4 * len(toxic)  # the rest of the labelled toxic texts have lost their insults
+    assert len(kept & set(plain["doc_id"])) > 0.6 * len(plain)
