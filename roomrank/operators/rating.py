@@ -4,7 +4,7 @@ A round updates every room at once from pre-round ratings, so it is one
 window over rooms. Rounds of a tournament chain into one lazy plan. A
 tournament's team seeds depend on earlier tournaments of the pool through the
 speakers, so the season is a loop whose step ``s`` rates the ``s``-th
-tournament of every pool together. A step writes each new rating once, under
+tournament of every pool together. A step writes each new rating once, with
 the step in which its speaker plays next, and reads only what earlier steps
 left for it; so the work grows with appearances, and lineage stays one step long.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from roomrank import DEFAULT_DIVISOR, DEFAULT_INIT_ELO, DEFAULT_K, DEFAULT_NUM_ROUNDS
 from roomrank.functions.rating import as_column, expected_score
-from roomrank.session import list_children, run_dir
+from roomrank.session import run_dir
 
 
 def seat_rounds(seats: DataFrame, num_rounds: int, keys: list[str]) -> DataFrame:
@@ -137,7 +137,7 @@ def team_history_rows(rated: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-#: The step under which ratings are filed that no later tournament needs.
+#: The next step of ratings that no later tournament needs.
 _FINAL = 0
 
 
@@ -181,8 +181,9 @@ def rate_season(
 
     Step ``s`` rates the ``s``-th tournament of every pool together. The
     prepared roster and seats are written once, partitioned by step, so a step
-    reads only its own slice. Ratings are filed under the step that needs them
-    next; those that no later step needs are the final ones. Each round is
+    reads only its own slice. A step's ratings go to one folder, sorted by the
+    step that needs them next, so that step reads little more than its own;
+    those that no later step needs are the final ones. Each round is
     shuffled by room, so one large tournament is spread over all tasks.
     """
     group = group or ["pool_id"]
@@ -225,15 +226,13 @@ def rate_season(
         start = spark.createDataFrame([], f"{gtypes}, speaker_key string, elo double")
     first_steps = all_roster.filter("stored").groupBy(*rkeys).agg(F.min("step").alias("next_step"))
     filed_start = start.join(first_steps, rkeys, "left").withColumn("next_step", F.coalesce("next_step", F.lit(_FINAL)))
-    _as_filed_rows(filed_start, step_schema).write.partitionBy("next_step").parquet(filed_path)
+    _as_filed_rows(filed_start, step_schema).sortWithinPartitions("next_step").write.parquet(f"{filed_path}/step=0")
 
     rating_schema = f"{gtypes}, speaker_key string, elo double"
     round_exprs = round_expressions(num_rounds, k, divisor, [*group, "seq"])
     for s in range(1, n_steps + 1):
-        if f"next_step={s}" in list_children(spark, filed_path):
-            prev = spark.read.schema(rating_schema).parquet(f"{filed_path}/next_step={s}")
-        else:
-            prev = spark.createDataFrame([], rating_schema)
+        written = [f"{filed_path}/step={before}" for before in range(s)]
+        prev = spark.read.schema(f"{rating_schema}, next_step int").parquet(*written).filter(F.col("next_step") == s).drop("next_step")
         part = all_roster.filter(F.col("step") == s).drop("step")
         seats_s = all_seats.filter(F.col("step") == s).drop("step")
         priors = part.join(prev, rkeys, "left").withColumn(
@@ -279,9 +278,9 @@ def rate_season(
             F.lit(True).alias("updated"),
             F.coalesce("_s.next_step", F.lit(_FINAL)).alias("next_step"),
         )
-        new_rows.write.mode("append").partitionBy("next_step").parquet(filed_path)
+        new_rows.sortWithinPartitions("next_step").write.parquet(f"{filed_path}/step={s}")
 
-    filed = spark.read.schema(step_schema).parquet(filed_path)
+    filed = spark.read.schema(step_schema).parquet(*[f"{filed_path}/step={s}" for s in range(n_steps + 1)])
     touched = filed.filter("updated")
     team_history = touched.select(*tkeys, "seed_elo", "n_speakers", "history").dropDuplicates(tkeys)
     speaker_history = touched.filter(F.col("speaker_key").isNotNull()).select(

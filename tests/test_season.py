@@ -234,3 +234,10 @@ def test_biggest_movers(spark, small_dir):
     found = reports.biggest_movers(spark, small_dir, top=3)
     assert {tuple(r)[:5] for r in found.collect()} == want
     assert "WindowGroupLimit" in found._jdf.queryExecution().toString()
+
+
+def test_a_step_leaves_one_folder(spark, small_dir):
+    """Files grow with the number of steps: no step opens a folder for each later one."""
+    season, _ = run_season(spark, small_dir)
+    steps = spark.read.parquet(f"{season.path}/_roster").agg(F.max("step")).first()[0]
+    assert sorted(os.listdir(f"{season.path.removeprefix('file:')}/filed")) == sorted(f"step={s}" for s in range(steps + 1))
