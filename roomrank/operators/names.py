@@ -25,6 +25,11 @@ def accent_fold(c: Column) -> Column:
     return _fold(c)
 
 
+def name_norm(c: Column | str) -> Column:
+    """A lower-cased name without accents, extra spaces and spaces around it: equal for spellings of one name."""
+    return F.regexp_replace(F.regexp_replace(accent_fold(F.lower(c)), r"(?U)\s+", " "), r"^ | $", "")
+
+
 def one_edit_pairs(keys: DataFrame, part: str, name: str) -> DataFrame:
     """Pairs (key_a < key_b) of the same ``part`` whose Levenshtein distance is exactly 1.
 

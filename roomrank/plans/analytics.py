@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roomrank.functions import speaker_key, tournament_slug, classify_source
 from roomrank.operators.graph import connected_components
-from roomrank.operators.names import accent_fold, one_edit_pairs
+from roomrank.operators.names import name_norm, one_edit_pairs
 from roomrank.operators.ranking import rank_desc
 from roomrank.operators.rooms import room_seats
 from roomrank.operators.strengths import fit_plackett_luce
@@ -102,9 +102,7 @@ def alias_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys of one pool that fold to the same name once accents and extra spaces are removed."""
     keys = _keys(spark, data_dir)
     counts = keys.groupBy("pool_id", "speaker_name").agg(F.countDistinct("seq").alias("_n"))
-    normed = counts.withColumn(
-        "_norm", F.regexp_replace(F.regexp_replace(accent_fold(F.col("speaker_name")), r"(?U)\s+", " "), r"^ | $", "")
-    )
+    normed = counts.withColumn("_norm", name_norm("speaker_name"))
     a = normed.select("pool_id", "_norm", F.col("speaker_name").alias("key_a"), F.col("_n").alias("n_a"))
     b = normed.select("pool_id", "_norm", F.col("speaker_name").alias("key_b"), F.col("_n").alias("n_b"))
     return a.join(b, ["pool_id", "_norm"]).filter(F.col("key_a") < F.col("key_b")).select(

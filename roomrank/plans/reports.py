@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roomrank import DEFAULT_INIT_ELO
 from roomrank.functions import expected_score
 from roomrank.operators.rating import Season, rate_season, team_history_rows
 from roomrank.plans.season import SEASON_TABLES, rated_speakers, run_season, season_roster
@@ -88,25 +89,6 @@ def write_team_history_csv(team_history: DataFrame, path: str, num_rounds: int =
     write_csv(team_history_wide(team_history, num_rounds), path, partition_by=["pool_id", "seq"])
 
 
-def master_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The master table: current rating plus the rating after each tournament in manifest order.
-
-    The per-tournament columns are an ordered array of (seq, slug, elo), one
-    entry per tournament of the pool, so the table keeps a fixed schema however
-    many tournaments a pool has. Rows are sorted by rating, highest first.
-    """
-    season, _ = _season(spark, data_dir)
-    snap = snapshots(spark, data_dir)
-    slugs = read_table(spark, data_dir, "result_rows").groupBy("pool_id", "seq").agg(F.min("slug").alias("slug"))
-    cols = snap.join(slugs, ["pool_id", "seq"], "left").groupBy("pool_id", "speaker_name").agg(
-        F.array_sort(F.collect_list(F.struct("seq", "slug", "elo"))).alias("tournament_elos")
-    )
-    table = season.ratings.join(cols, ["pool_id", "speaker_name"], "left")
-    path = run_dir(spark, "master-table")
-    table.write.parquet(path)
-    return spark.read.parquet(path).orderBy("pool_id", F.col("speaker_elo").desc_nulls_last(), "speaker_name")
-
-
 def speaker_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored speaker: tournaments, first and last, peak and final rating, distinct teammates."""
     season, _ = _season(spark, data_dir)
@@ -344,6 +326,38 @@ def upset_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rating_uncertainty(spark: SparkSession, data_dir: str, most_parts: int = 10) -> DataFrame:
+    """How far each final rating moves when a tenth of the pool's tournaments is left out: a delete-a-group jackknife.
+
+    A pool's tournaments are dealt in turn to up to ``most_parts`` parts. The
+    seasons without each part fold together in one run, with the part left out as
+    part of the pool key. A speaker who played in no other part counts as 1500 there.
+    """
+    season, seats = _season(spark, data_dir)
+    by_seq = Window.partitionBy("pool_id").orderBy("seq")  # one row a tournament
+    numbered = pool_tournaments(spark, data_dir).select(
+        "pool_id", "seq", ((F.row_number().over(by_seq) - 1) % most_parts).alias("own"),
+        F.least(F.lit(most_parts), F.count(F.lit(1)).over(Window.partitionBy("pool_id"))).cast("int").alias("parts"),
+    )
+    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda part: part != F.col("own"))
+    roster = season_roster(read_table(spark, data_dir, "speaker_rows")).join(numbered, ["pool_id", "seq"]).select(
+        "pool_id", F.explode(others).alias("left_out"), "seq", "team_name", "speaker_key", "stored"
+    )
+    partial = rate_season(spark, roster, seats, group=["pool_id", "left_out"], seat_group=["pool_id"])
+    found = partial.ratings.groupBy("pool_id", "speaker_name").agg(F.collect_list("speaker_elo").alias("found"))
+    pools = numbered.select("pool_id", "parts").distinct()
+    rated = F.coalesce("found", F.array().cast("array<double>"))
+    elos = F.concat(rated, F.array_repeat(F.lit(DEFAULT_INIT_ELO), F.col("parts") - F.size(rated)))
+    each = season.ratings.join(pools, "pool_id").join(found, ["pool_id", "speaker_name"], "left").withColumn("elos", elos)
+    mean = F.aggregate("elos", F.lit(0.0), lambda total, elo: total + elo) / F.col("parts")
+    error = F.sqrt((1 - 1 / F.col("parts")) * F.aggregate("elos", F.lit(0.0), lambda total, elo: total + (elo - F.col("mean")) ** 2))
+    return each.withColumn("mean", mean).withColumn("error", error).select(
+        "pool_id", "speaker_name", "speaker_elo",
+        F.when(F.col("parts") > 1, F.when(F.col("error") < 1e-6, F.lit(0.0)).otherwise(F.col("error"))).alias("std_error"),
+        F.array_min("elos").alias("low_elo"), F.array_max("elos").alias("high_elo"),
+    )
+
+
 def room_balance_audit(spark: SparkSession, data_dir: str, k: float = 32.0) -> DataFrame:
     """Every rated room's changes sum to zero without ties, and to minus K per tied pair."""
     season, seats = _season(spark, data_dir)
