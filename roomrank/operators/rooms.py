@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roomrank.session import stored
 from roomrank.sources.staged import dedupe_results
 
 ROOM_KEYS = ["pool_id", "seq", "round_number"]
@@ -27,7 +28,7 @@ def _room_members(results: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def room_seats(results: DataFrame, keys: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+def room_seats(results: DataFrame, keys: list[str] | None = None, scratch: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Valid rooms as one seat row per team, and rejects for invalid rooms.
 
     A results row's team plus its non-null opponents names a room. Rows equal
@@ -38,6 +39,9 @@ def room_seats(results: DataFrame, keys: list[str] | None = None) -> tuple[DataF
     code-point order; ``room_id`` is the sorted name list as JSON, equal for
     the room's four rows and distinct between rooms.
 
+    With ``scratch`` (a new folder), the checked rooms are written there once, so
+    seats and rejects don't each rebuild them.
+
     Three shuffles: per room member, per team and round (two-room check) and
     per room; every key is a room or team, so no group grows with the data.
     """
@@ -63,7 +67,9 @@ def room_seats(results: DataFrame, keys: list[str] | None = None) -> tuple[DataF
         (F.size("names") == 4)
         & (F.size(F.array_distinct("names")) == 4)
         & F.min(F.col("_ok").cast("int")).over(room_w).cast("boolean"),
-    )
+    ).select(*keys, "room_id", "names", "name", "place", "_room_ok")
+    if scratch:
+        flagged = stored(flagged, scratch)
     seats = flagged.filter("_room_ok").select(
         *keys,
         "room_id",

@@ -10,15 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomrank.functions import page_base, parse_place, parse_round
+from roomrank import PLACEHOLDER_SPEAKERS
+from roomrank.functions import page_base, parse_place, parse_round, strip_ws
 from roomrank.functions.text import html_unescape
 from roomrank.operators import html_pages as hp
 from roomrank.operators.rooms import resolve_opponent_places as resolve_op
 from roomrank.operators.rooms import widen_rooms as widen_op
-from roomrank.plans.manifest import ingest
+from roomrank.plans.manifest import ingest, pending
+from roomrank.plans.reports import team_history_wide
 from roomrank.plans.season import leaderboard_of, run_season
 from roomrank.plans.staged import read_staged_store, write_staged_tables
-from roomrank.session import list_children, read_table, run_dir
+from roomrank.session import list_children, read_table, run_dir, stored
 
 LINE_ROUND_KEYS = ["line_id", "round_number"]
 ROOM_TYPE = "array<struct<team_name:string,place:int>>"
@@ -72,11 +74,16 @@ def _pages(spark, data_dir) -> DataFrame:
 
 # --- Tabbycat: embedded JSON -------------------------------------------------
 
-def team_rows_of(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Team rows of embedded team tabs, and rejects for objects that do not parse."""
+def team_rows_of(pages: DataFrame, scratch: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Team rows of embedded team tabs, and rejects for objects that do not parse.
+
+    With ``scratch`` (a new folder), the parsed tables are written there once for both.
+    """
     tabs = pages.filter((F.col("kind") == "team_tab") & F.col("html").contains("vueData = ")).select(
         "page_id", "line_id", hp.vue_tables(F.col("html")).alias("_t")
     )
+    if scratch:
+        tabs = stored(tabs, scratch)
     rejects = tabs.filter(F.col("_t").isNull()).select(
         "page_id", "line_id", F.lit("unparsable_page").alias("reason")
     )
@@ -93,7 +100,7 @@ def team_rows_of(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def json_team_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team rows embedded as JSON in each Tabbycat team-tab page; unparsable pages written as rejects."""
-    rows, rejects = team_rows_of(_pages(spark, data_dir))
+    rows, rejects = team_rows_of(_pages(spark, data_dir), run_dir(spark, "team-tables"))
     rejects.write.parquet(run_dir(spark, "json-rejects"))
     return rows.drop("cells")
 
@@ -257,7 +264,9 @@ def html_rounds_of(
 
 def html_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each Tabbie team page's round panels as room observations with every team's place."""
-    obs, rejects = html_rounds_of(_pages(spark, data_dir), _lines(spark, data_dir))
+    pages, lines = _pages(spark, data_dir), _lines(spark, data_dir)
+    rounds = pages.filter(F.col("kind").isin("team_tab", "team_page")).join(lines.filter("source = 'tabbie'"), "line_id", "left_semi")
+    obs, rejects = html_rounds_of(pages, lines, stored(hp.parse_pages(rounds), run_dir(spark, "parsed-pages")))
     rejects.write.parquet(run_dir(spark, "panel-rejects"))
     return obs
 
@@ -288,7 +297,7 @@ def widen_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     pages, lines = _pages(spark, data_dir), _lines(spark, data_dir)
     rows, _ = team_rows_of(pages)
     html_obs, _ = html_rounds_of(pages, lines)
-    obs = rounds_of(rows).unionByName(html_obs)
+    obs = stored(rounds_of(rows).unionByName(html_obs), run_dir(spark, "room-observations"))
     wide, rejects = widen_op(obs, LINE_ROUND_KEYS)
     rejects.write.parquet(run_dir(spark, "widen-rejects"))
     return wide
@@ -315,16 +324,8 @@ def stage_pages(
     tab_lines = lines.filter(F.col("source") == "tabbie").select("line_id")
     cat_pages = pages.join(cat_lines, "line_id", "left_semi")
     tab_pages = pages.join(tab_lines, "line_id", "left_semi")
-    team_rows, json_rejects = team_rows_of(cat_pages)
-    parsed = None
-    if scratch is not None:
-        spark = pages.sparkSession
-        team_rows.write.parquet(f"{scratch}/json_rows")
-        team_rows = spark.read.parquet(f"{scratch}/json_rows")
-        json_rejects.write.parquet(f"{scratch}/json_rejects")
-        json_rejects = spark.read.parquet(f"{scratch}/json_rejects")
-        hp.parse_pages(tab_pages).write.parquet(f"{scratch}/parsed")
-        parsed = spark.read.schema(hp.PARSED_SCHEMA).parquet(f"{scratch}/parsed")
+    team_rows, json_rejects = team_rows_of(cat_pages, scratch and f"{scratch}/team_tables")
+    parsed = stored(hp.parse_pages(tab_pages), f"{scratch}/parsed") if scratch else None
     cat_wide, cat_rej = widen_op(rounds_of(team_rows), LINE_ROUND_KEYS)
     cat = resolve_op(cat_wide, LINE_ROUND_KEYS)
     tab_obs, panel_rejects = html_rounds_of(tab_pages, lines, parsed)
@@ -421,6 +422,88 @@ def pages_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{path}/leaderboard").orderBy("pool_id", F.col("speaker_elo").desc(), "speaker_name")
 
 
+def season_from_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leaderboard of complete seasons: staged tournaments as they are, missing ones from their stored pages.
+
+    Results and rosters are looked up separately, so a tournament may have staged
+    results and a roster from its pages. Extracted tables, team histories and the
+    leaderboard are written to a new folder.
+    """
+    path = run_dir(spark, "full-season")
+    staged = {name: read_table(spark, data_dir, name) for name in ("result_rows", "speaker_rows")}
+    lines = _lines(spark, data_dir)
+    todo = stored(pending(lines, staged["result_rows"], staged["speaker_rows"]), f"{path}/_pending")
+    results, roster, rejects = extract_lines(spark, data_dir, lines.join(todo, "line_id", "left_semi"), f"{path}/_parsed")
+    needed = lambda table, need: table.join(todo.filter(need), ["pool_id", "seq"], "left_semi")
+    write_staged_tables(needed(results, "needs_results"), needed(roster, "needs_roster"), path)
+    rejects.write.parquet(f"{path}/rejects")
+    whole = {
+        name: table.unionByName(spark.read.schema(fresh.schema).parquet(f"{path}/{part}"), allowMissingColumns=True)
+        for (name, table), part, fresh in zip(staged.items(), ("results", "roster"), (results, roster))
+    }
+    season, _ = run_season(spark, data_dir, **whole)
+    team_history_wide(season.team_history).write.partitionBy("pool_id", "seq").parquet(f"{path}/team_history")
+    return stored(leaderboard_of(season.ratings), f"{path}/leaderboard").orderBy("pool_id", F.col("speaker_elo").desc(), "speaker_name")
+
+
+def needed_pages(lines: DataFrame, todo: DataFrame, links: DataFrame) -> DataFrame:
+    """``line_id, pool_id, kind, url``: the pages that each pending line's extraction reads.
+
+    ``todo``: :func:`pending` lines; ``links``: ``line_id, url`` of the team pages their team tabs point to.
+    """
+    open_lines = lines.join(todo.select("line_id", "needs_results", "needs_roster"), "line_id")
+    base = F.concat(page_base("url"), F.lit("/"), F.col("slug"), F.lit("/stats/"))
+    tabbie, page = F.col("source") == "tabbie", lambda kind, url: F.struct(F.lit(kind).alias("kind"), url.alias("url"))
+    tabs = F.array_compact(F.array(
+        F.when(~tabbie, page("team_tab", F.col("url"))),
+        F.when(tabbie & F.col("needs_results"), page("team_tab", F.concat(base, F.lit("team-tab")))),
+        F.when(tabbie & F.col("needs_roster"), page("speaker_tab", F.concat(base, F.lit("speaker-tab/")))),
+    ))
+    teams = open_lines.filter(tabbie & F.col("needs_results")).select("line_id", "pool_id").join(links, "line_id")
+    return open_lines.select("line_id", "pool_id", F.inline(tabs)).unionByName(
+        teams.select("line_id", "pool_id", F.lit("team_page").alias("kind"), "url")
+    ).distinct()
+
+
+def pages_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page still to be downloaded for tournaments not staged yet: never fetched, only failed, or cut short."""
+    lines, fetches = _lines(spark, data_dir), read_table(spark, data_dir, "tab_pages")
+    todo = pending(lines, read_table(spark, data_dir, "result_rows"), read_table(spark, data_dir, "speaker_rows"))
+    bases = lines.select("line_id", page_base("url").alias("_base"))
+    links = team_links_of(used_pages(fetches), lines).join(bases, "line_id").select("line_id", F.concat("_base", "href").alias("url"))
+    # A line has one team tab and one speaker tab, wherever they were fetched from.
+    place = F.when(F.col("kind") == "team_page", F.col("url")).otherwise("").alias("_place")
+    whole = F.regexp_replace("html", r"(?U)\s+$", "").endswith("</html>")
+    found = fetches.groupBy("line_id", "kind", place).agg(
+        F.max(F.when(F.col("http_status") == 200, F.struct("fetched_at", -F.col("page_id"), whole.alias("whole"))))["whole"].alias("whole"),
+        F.lit(True).alias("fetched"),
+    )
+    reason = F.when(F.isnull("fetched"), "missing").when(F.isnull("whole"), "failed").when(~F.col("whole"), "cut")
+    return needed_pages(lines, todo, links).withColumn("_place", place).join(found, ["line_id", "kind", "_place"], "left").select(
+        "line_id", "pool_id", "kind", "url", reason.alias("reason")
+    ).filter("reason IS NOT NULL")
+
+
+def speaker_tab_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each speaker's judge points on one scale: how many standard deviations above the mean of the tournament's speaker tab.
+
+    A tab counts when its totals differ. Placeholders count towards mean and deviation but get no row.
+    """
+    tabs = _pages(spark, data_dir).filter(F.col("kind") == "speaker_tab")
+    total = F.regexp_extract(strip_ws(F.get("cells", F.lit(3))), r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)$", 0)
+    rows = hp.page_first_table(tabs).filter((F.col("row_no") > 0) & (F.size("cells") >= 4)).select(
+        "page_id", "line_id", F.lower(F.get("cells", F.lit(1))).alias("speaker_name"), F.get("cells", F.lit(2)).alias("team_name"),
+        total.try_cast("double").alias("total"),
+    ).filter("total IS NOT NULL").distinct()
+    rows = stored(rows, run_dir(spark, "speaker-tabs"))
+    scales = rows.groupBy("page_id").agg(F.avg("total").alias("mean"), F.stddev_pop("total").alias("deviation"), F.min("total").alias("low"), F.max("total").alias("high"))
+    scored = rows.join(scales.filter("low < high"), "page_id").join(tabs.select("page_id", "pool_id"), "page_id")
+    mean = F.avg((F.col("total") - F.col("mean")) / F.col("deviation"))
+    return scored.filter(~F.col("speaker_name").isin(*PLACEHOLDER_SPEAKERS)).groupBy("pool_id", "speaker_name").agg(
+        F.count_distinct("line_id").alias("tournaments"), F.when(F.abs(mean) < 1e-9, F.lit(0.0)).otherwise(mean).alias("mean_score")
+    )
+
+
 def page_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per line: distinct urls, urls with a usable fetch, cut pages and team links without a page."""
     all_pages = read_table(spark, data_dir, "tab_pages")

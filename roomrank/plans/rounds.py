@@ -27,7 +27,7 @@ TEAM_KEYS = ["pool_id", "seq", "team_name"]
 
 def room_seats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid rooms of four as one seat row per team; invalid rooms are written as rejects."""
-    seats, rejects = room_seats_op(read_table(spark, data_dir, "result_rows"))
+    seats, rejects = room_seats_op(read_table(spark, data_dir, "result_rows"), scratch=run_dir(spark, "checked-rooms"))
     rejects.write.parquet(run_dir(spark, "room-rejects"))
     return seats
 

@@ -53,7 +53,7 @@ def run_season(
     if aliases:
         speakers = apply_aliases(speakers, read_table(spark, data_dir, "aliases"))
     out_dir = run_dir(spark, "season")
-    seats, room_rejects = room_seats(results)
+    seats, room_rejects = room_seats(results, scratch=f"{out_dir}/checked_rooms")
     seats.write.parquet(f"{out_dir}/seats")
     seats = spark.read.parquet(f"{out_dir}/seats")
     roster = season_roster(speakers)

@@ -46,6 +46,12 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{base}/roomrank-runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back, so what is built on it doesn't compute it again."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -76,27 +82,3 @@ def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file at ``path``; its appearance is the commit point of a versioned write."""
     jpath, fs = _fs_path(spark, path)
     fs.create(jpath, True).close()
-
-
-def header_lines(spark: SparkSession, path: str, suffix: str = ".csv") -> dict[str, str]:
-    """First line of every ``suffix`` file under ``path`` (recursively), keyed by file path.
-
-    Used to group CSV files by header layout; only the first line of each file
-    is read, through the Hadoop file system.
-    """
-    jvm = spark.sparkContext._jvm
-    jpath, fs = _fs_path(spark, path)
-    out = {}
-    files = fs.listFiles(jpath, True)
-    while files.hasNext():
-        st = files.next()
-        p = st.getPath()
-        name = str(p.getName())
-        if not name.endswith(suffix) or name.startswith((".", "_")):
-            continue
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
-        try:
-            out[str(p.toString())] = reader.readLine() or ""
-        finally:
-            reader.close()
-    return out
