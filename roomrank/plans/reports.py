@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roomrank import DEFAULT_INIT_ELO
 from roomrank.functions import expected_score
-from roomrank.operators.rating import Season, rate_season, team_history_rows
+from roomrank.operators.rating import Season, rate_season
 from roomrank.plans.season import SEASON_TABLES, rated_speakers, run_season, season_roster
 from roomrank.operators.ranking import rank_desc
 from roomrank.sources.files import write_csv
@@ -165,11 +165,11 @@ def rating_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_distribution(spark: SparkSession, data_dir: str, width: float = 50.0) -> DataFrame:
-    """Histogram of final ratings per pool in ``width``-point bins."""
+    """Histogram of final ratings per pool in ``width``-point bins; a rating within rounding error of an edge lies on it."""
     season, _ = _season(spark, data_dir)
     r = season.ratings.filter(F.col("speaker_elo").isNotNull())
     return r.groupBy(
-        "pool_id", (F.lit(width) * F.floor(F.col("speaker_elo") / F.lit(width))).cast("double").alias("bin_low")
+        "pool_id", (F.lit(width) * F.floor(F.round("speaker_elo", 6) / F.lit(width))).cast("double").alias("bin_low")
     ).agg(F.count(F.lit(1)).alias("speakers"))
 
 

@@ -13,7 +13,7 @@ from brute import season as brute_season
 from conftest import records
 from roomrank.plans.corrections import one_person_each, repair_team_names, unify_speaker_names
 from roomrank.plans.master import master_table_export
-from roomrank.plans.reports import rating_uncertainty
+from roomrank.plans.reports import rating_distribution, rating_uncertainty
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +44,12 @@ def test_rating_uncertainty(spark, odd_dir, tables):
         assert [row["speaker_elo"], row["low_elo"], row["high_elo"]] == pytest.approx([whole[key], min(elos), max(elos)], abs=1e-6)
 
 
+def test_rating_distribution(spark, odd_dir, tables):
+    whole, _ = brute_season(tables["result_rows"], tables["speaker_rows"])
+    want = Counter((pool, 50.0 * (round(elo, 6) // 50)) for (pool, _), elo in whole.items())
+    assert {(r["pool_id"], r["bin_low"]): r["speakers"] for r in rating_distribution(spark, odd_dir).collect()} == want
+
+
 def tidy(name):
     return re.sub(r"\s+", " ", (name or "").lower()).strip()
 
