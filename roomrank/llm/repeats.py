@@ -8,12 +8,15 @@ sorting finds the windows that occurred before.
 
 Phrases that are frequent in the corpus become anchors only where a window has
 no other, so a line that stands in every third document doesn't fill one
-bucket. Equal strings are merged before they travel.
+bucket. Equal strings are merged before they travel. A bucket that still
+outgrows its task is dealt anew by anchors of twice as many words, which fewer
+windows share, and in the end by whole windows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,9 @@ _ANCHOR = 3  # words of an anchor phrase
 _TOP = np.uint64(1 << 63)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+_PORTION = 4_000_000  # bytes of text that are hashed at once
 _TRAVEL = "bucket int, doc_ids binary, firsts binary, lasts binary, packed binary"
+_SETTLED = ["doc_id", "first", "last", "bucket", "doc_ids", "firsts", "lasts", "packed"]
 
 
 class _Words:
@@ -66,7 +71,7 @@ class _Words:
         return np.flatnonzero(left >= words)
 
 
-def _texts(batches: Iterable[pa.RecordBatch], size: int = 4_000_000) -> Iterator[tuple[list[int], list[bytes]]]:
+def _texts(batches: Iterable[pa.RecordBatch], size: int = _PORTION) -> Iterator[tuple[list[int], list[bytes]]]:
     """Documents with a word and an id, in groups of about ``size`` bytes: ids, and texts with single spaces."""
     doc_ids, texts, held = [], [], 0
     for batch in batches:
@@ -109,14 +114,14 @@ def frequent_anchors(texts: DataFrame, share: float) -> tuple[np.ndarray, int]:
     return np.sort(often.select("anchor").toArrow()["anchor"].to_numpy().view(np.uint64)), total["bytes"] or 0
 
 
-def _anchors(words: _Words, window: int, frequent: np.ndarray) -> np.ndarray:
-    """The anchor of the window that starts at each word: the least hash in it, frequent phrases last."""
-    order = words.hashes(_ANCHOR)
+def _anchors(words: _Words, window: int, size: int, frequent: np.ndarray) -> np.ndarray:
+    """The anchor of the window that starts at each word: the least hash of ``size`` words in it, frequent phrases last."""
+    order = words.hashes(size)
     if len(frequent):
         at = np.minimum(np.searchsorted(frequent, order), len(frequent) - 1)
         common = frequent[at] == order
         order = (order >> np.uint64(1)) | np.where(common, _TOP, np.uint64(0))
-    reach, wanted = 1, max(1, window - _ANCHOR + 1)
+    reach, wanted = 1, max(1, window - size + 1)
     while reach < wanted:
         step = min(reach, wanted - reach)
         order = np.minimum(order[:-step], order[step:])
@@ -124,62 +129,127 @@ def _anchors(words: _Words, window: int, frequent: np.ndarray) -> np.ndarray:
     return order
 
 
+def _dealt(words: _Words, ids: np.ndarray, offsets: np.ndarray, window: int, size: int, frequent: np.ndarray, buckets: int) -> tuple[list[tuple], tuple]:
+    """Runs of windows with one anchor, by bucket, and the places of runs that repeat an earlier one of these strings.
+
+    ``ids`` and ``offsets`` tell each string's document and the place of its first word there.
+    """
+    starts = words.inside(window)
+    if not len(starts):
+        return [], (starts, starts, starts)
+    anchor = _anchors(words, window, size, frequent)[starts]
+    string = np.searchsorted(words.firsts, starts, side="right") - 1
+    new = np.ones(len(starts), bool)
+    new[1:] = (anchor[1:] != anchor[:-1]) | (string[1:] != string[:-1])
+    runs = np.flatnonzero(new)
+    final = np.append(runs[1:], len(starts)) - 1
+    ids, firsts = ids[string[runs]], offsets[string[runs]] + starts[runs] - words.firsts[string[runs]]
+    lasts = firsts + final - runs + window
+    begin, end = words.starts[starts[runs]], words.ends[starts[final] + window - 1]
+    strings = [words.data[a:b] for a, b in zip(begin.tolist(), end.tolist())]
+    kept, again = _first_of_each(strings, np.lexsort((firsts, ids)), ids, firsts)
+    bucket = ((anchor[runs] >> np.uint64(7)) % np.uint64(buckets)).astype(np.int64)
+    kept = kept[np.argsort(bucket[kept], kind="stable")]
+    parts = np.split(kept, np.flatnonzero(np.diff(bucket[kept])) + 1)
+    rows = [(int(bucket[part[0]]), ids[part], firsts[part], lasts[part], b"\n".join([strings[i] for i in part.tolist()])) for part in parts]
+    return rows, (ids[again], firsts[again], lasts[again])
+
+
+class _Bucket:
+    """The strings of one bucket with their places, as far as they have arrived."""
+
+    def __init__(self, number: int | None, most: int):
+        self.number, self.most, self.size, self.full = number, most, 0, False
+        self.strings: list[bytes] = []
+        self._places: list[np.ndarray] = []
+
+    def add(self, places: list[bytes], packed: bytes) -> None:
+        size = int.from_bytes(packed[:8], "little")
+        self.strings += pa.decompress(packed[8:], size, "zstd", asbytes=True).split(b"\n")
+        self._places.append(np.stack([np.frombuffer(x, np.int64) for x in places]))
+        self.size += size
+
+    def places(self) -> np.ndarray:
+        """Document, first and last word of each string."""
+        return np.concatenate(self._places, axis=1)
+
+    def merge(self) -> np.ndarray:
+        """Keep the earliest of equal strings, in order of place, and return the places of the others."""
+        places = self.places()
+        kept, again = _first_of_each(self.strings, np.lexsort((places[1], places[0])), places[0], places[1])
+        self.strings, self._places = [self.strings[i] for i in kept.tolist()], [places[:, kept]]
+        self.size = sum(map(len, self.strings))
+        return places[:, again]
+
+    def portions(self) -> Iterator[tuple[list[bytes], np.ndarray]]:
+        """Hand over all strings and their places in portions, and keep none."""
+        places = self.places()
+        for part in np.array_split(np.arange(len(self.strings)), min(len(self.strings), self.size // _PORTION + 1)):
+            yield self.strings[part[0] : part[-1] + 1], places[:, part]
+        self.strings, self._places, self.size = [], [], 0
+
+
 def repeated_stretches(docs: DataFrame, window: int = 20, share: float = 0.001, bucket_bytes: int = 16_000_000) -> DataFrame:
     """``doc_id, first, last``: runs of words (``last`` exclusive) covered by windows that occurred earlier.
 
     Earlier means in a document with a smaller ``doc_id`` or further up in the
     same one. Stretches of one document may overlap. Rows that share a
     ``doc_id`` are read as copies of one document, so they don't repeat each
-    other at the same place. ``window`` is at least three words.
+    other at the same place. ``window`` is at least three words. A bucket with
+    more than twice ``bucket_bytes`` of different strings is dealt anew.
     """
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("string").alias("text"))
+    spark = texts.sparkSession
     frequent, size = frequent_anchors(texts, share)
     buckets = 1 + 3 * size // bucket_bytes  # strings overlap by a window: about three times the text travels
-    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+    shared = spark.sparkContext.broadcast(frequent)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, (doc_ids, group) in enumerate(_texts(batches)):
-            words = _Words(group)
-            starts = words.inside(window)
-            if not len(starts):
+            rows, again = _dealt(_Words(group), np.array(doc_ids, np.int64), np.zeros(len(group), np.int64), window, _ANCHOR, shared.value, buckets)
+            yield from (_travelling(*row) for row in rows)
+            if len(again[0]):  # these are settled; they only pass through a bucket
+                yield _travelling(number % buckets, *again, None)
+
+    def settle(batches: Iterable[pa.RecordBatch], longer: int | None) -> Iterator[pa.RecordBatch]:
+        def deal_anew() -> Iterator[pa.RecordBatch]:
+            for strings, places in bucket.portions():
+                rows, again = _dealt(_Words(strings), places[0], places[1], window, longer, np.zeros(0, np.uint64), buckets * longer)
+                yield _found(*again)
+                yield from (_unsettled(_travelling(*row)) for row in rows)
+
+        def close() -> Iterator[pa.RecordBatch]:
+            if bucket.strings:
+                yield from deal_anew() if bucket.full else _repeats_in_bucket(bucket, window)
+
+        bucket = _Bucket(None, 0)
+        for row in ([column[i].as_py() for column in batch.columns] for batch in batches for i in range(batch.num_rows)):
+            if row[4] is None:
+                yield _found(*(np.frombuffer(x, np.int64) for x in row[1:4]))
                 continue
-            anchor = _anchors(words, window, shared.value)[starts]
-            doc = np.searchsorted(words.firsts, starts, side="right") - 1
-            new = np.ones(len(starts), bool)
-            new[1:] = (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1])
-            runs = np.flatnonzero(new)
-            final = np.append(runs[1:], len(starts)) - 1
-            ids = np.array(doc_ids, np.int64)[doc[runs]]
-            firsts = starts[runs] - words.firsts[doc[runs]]
-            lasts = firsts + final - runs + window
-            data, order = words.data, np.lexsort((firsts, ids))
-            begin, end = words.starts[starts[runs]], words.ends[starts[final] + window - 1]
-            strings = [data[a:b] for a, b in zip(begin.tolist(), end.tolist())]
-            kept, again = _first_of_each(strings, order, ids, firsts)
-            bucket = ((anchor[runs] >> np.uint64(7)) % np.uint64(buckets)).astype(np.int64)
-            kept = kept[np.argsort(bucket[kept], kind="stable")]
-            for part in np.split(kept, np.flatnonzero(np.diff(bucket[kept])) + 1):
-                yield _travelling(int(bucket[part[0]]), ids[part], firsts[part], lasts[part], b"\n".join([strings[i] for i in part.tolist()]))
-            if len(again):  # these are settled; they only pass through a bucket
-                yield _travelling(number % buckets, ids[again], firsts[again], lasts[again], None)
-
-    def settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, rows = None, []
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = [column[i].as_py() for column in batch.columns]
-                if row[4] is None:
-                    yield _stretches(*(np.frombuffer(x, np.int64) for x in row[1:4]))
-                    continue
-                if row[0] != bucket and rows:
-                    yield _repeats_in_bucket(rows, window)
-                    rows = []
-                bucket = row[0]
-                rows.append(row[1:])
-        if rows:
-            yield _repeats_in_bucket(rows, window)
-
-    return texts.mapInArrow(deal, _TRAVEL).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(settle, "doc_id long, first long, last long")
+            if row[0] != bucket.number:
+                yield from close()
+                bucket = _Bucket(row[0], 2 * bucket_bytes)
+            bucket.add(row[1:4], row[4])
+            if bucket.size > bucket.most:
+                yield _found(*bucket.merge())
+                if longer and bucket.size > bucket.most // 2:
+                    bucket.full, bucket.most = True, min(_PORTION, bucket.most)
+                    yield from deal_anew()
+                bucket.most = max(bucket.most, 2 * bucket.size)
+        yield from close()
+
+    found, rows = [], texts.mapInArrow(deal, _TRAVEL)
+    for longer in [*(n for n in (2 * _ANCHOR, 4 * _ANCHOR) if n < window), window, None]:
+        path = run_dir(spark, "repeats")
+        settled = rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(partial(settle, longer=longer), f"doc_id long, first long, last long, {_TRAVEL}")
+        settled.write.parquet(path)
+        written = spark.read.parquet(path)
+        found.append(written.filter("bucket IS NULL").select("doc_id", "first", "last"))
+        rows = written.filter("bucket IS NOT NULL").drop("doc_id", "first", "last")
+        if rows.isEmpty():
+            break
+    return reduce(DataFrame.unionAll, found)
 
 
 def _first_of_each(strings: list[bytes], order: np.ndarray, ids: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -203,8 +273,15 @@ def _travelling(bucket: int, ids: np.ndarray, firsts: np.ndarray, lasts: np.ndar
     return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types)], ["bucket", "doc_ids", "firsts", "lasts", "packed"])
 
 
-def _stretches(ids: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(firsts), pa.array(lasts)], ["doc_id", "first", "last"])
+def _found(ids: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> pa.RecordBatch:
+    """Rows of stretches that repeat earlier text."""
+    travel = [pa.nulls(len(ids), pa.int32()), *(pa.nulls(len(ids), pa.binary()) for _ in range(4))]
+    return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(firsts), pa.array(lasts), *travel], _SETTLED)
+
+
+def _unsettled(row: pa.RecordBatch) -> pa.RecordBatch:
+    """A travelling row among those of stretches."""
+    return pa.RecordBatch.from_arrays([*(pa.nulls(len(row), pa.int64()) for _ in range(3)), *row.columns], _SETTLED)
 
 
 def _neighbours(starts: np.ndarray, earliest: np.ndarray, string: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -240,22 +317,20 @@ def _earliest(words: _Words, starts: np.ndarray, window: int) -> np.ndarray:
     return np.array([seen.setdefault(data[a:b], at) for a, b, at in places], np.int64)
 
 
-def _repeats_in_bucket(rows: list[list[bytes]], window: int) -> pa.RecordBatch:
+def _repeats_in_bucket(bucket: _Bucket, window: int) -> Iterator[pa.RecordBatch]:
     """Stretches of a bucket's strings whose windows occurred earlier."""
-    ids, firsts, lasts = (np.concatenate([np.frombuffer(row[i], np.int64) for row in rows]) for i in range(3))
-    strings = [s for row in rows for s in pa.decompress(row[3][8:], int.from_bytes(row[3][:8], "little"), "zstd", asbytes=True).split(b"\n")]
-    kept, again = _first_of_each(strings, np.lexsort((firsts, ids)), ids, firsts)
+    yield _found(*bucket.merge())
 
     # The different strings stand in order of place, so of equal windows the first one is the earliest.
-    words = _Words([strings[i] for i in kept.tolist()])
+    ids, firsts, _ = bucket.places()
+    words = _Words(bucket.strings)
     starts = words.inside(window)
     earliest = _earliest(words, starts, window)
     string = np.searchsorted(words.firsts, starts, side="right") - 1
     begin, end = _neighbours(starts, earliest, string)
-    here, count = starts[begin], end - begin + window
-    source = kept[string[begin]]
-    first = firsts[source] + here - words.firsts[string[begin]]
-    return _stretches(np.concatenate([ids[again], ids[source]]), np.concatenate([firsts[again], first]), np.concatenate([lasts[again], first + count]))
+    here, count, source = starts[begin], end - begin + window, string[begin]
+    first = firsts[source] + here - words.firsts[source]
+    yield _found(ids[source], first, first + count)
 
 
 def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -264,9 +339,7 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     Null and blank texts have no words; a row with a null ``doc_id`` keeps all.
     """
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("string").alias("text"))
-    path = run_dir(texts.sparkSession, "repeats")
-    repeated_stretches(texts, window).write.parquet(path)
-    stretches = texts.sparkSession.read.parquet(path).groupBy("doc_id").agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
+    stretches = repeated_stretches(texts, window).groupBy("doc_id").agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from roomrank.llm import repeats
-from roomrank.llm.repeats import without_repeats
+from roomrank.llm.repeats import repeated_stretches, without_repeats
 
 
 def stated(rows, window):
@@ -28,6 +28,18 @@ def test_removed_words(docs, rows, window):
     assert found == stated(rows, window)
 
 
+@pytest.mark.parametrize("window", [3, 8, 20])
+def test_full_buckets_are_dealt_anew(docs, rows, window, monkeypatch):
+    sizes = []
+    repeat = repeats.run_dir
+    monkeypatch.setattr(repeats, "run_dir", lambda spark, name: sizes.append(name) or repeat(spark, name))
+    gone = {doc_id: set() for doc_id, _ in rows}
+    for r in repeated_stretches(docs, window, share=1.0, bucket_bytes=100).collect():
+        gone[r["doc_id"]] |= set(range(r["first"], r["last"]))
+    assert {doc_id: len(words) for doc_id, words in gone.items()} == {doc_id: found[1] for doc_id, found in stated(rows, window).items()}
+    assert sizes.count("repeats") > 1
+
+
 def test_misleading_hashes(docs, rows, monkeypatch):
     words = repeats._Words([b"a b c d", b"a b c e", b"b c d f"])
     starts = words.inside(3)
