@@ -129,7 +129,7 @@ def _anchors(words: _Words, window: int, size: int, frequent: np.ndarray) -> np.
     return order
 
 
-def _dealt(words: _Words, ids: np.ndarray, offsets: np.ndarray, window: int, size: int, frequent: np.ndarray, buckets: int) -> tuple[list[tuple], tuple]:
+def _dealt(words: _Words, ids: np.ndarray, offsets: np.ndarray, window: int, size: int, frequent: np.ndarray, buckets: int) -> tuple[list[pa.RecordBatch], tuple]:
     """Runs of windows with one anchor, by bucket, and the places of runs that repeat an earlier one of these strings.
 
     ``ids`` and ``offsets`` tell each string's document and the place of its first word there.
@@ -151,7 +151,7 @@ def _dealt(words: _Words, ids: np.ndarray, offsets: np.ndarray, window: int, siz
     bucket = ((anchor[runs] >> np.uint64(7)) % np.uint64(buckets)).astype(np.int64)
     kept = kept[np.argsort(bucket[kept], kind="stable")]
     parts = np.split(kept, np.flatnonzero(np.diff(bucket[kept])) + 1)
-    rows = [(int(bucket[part[0]]), ids[part], firsts[part], lasts[part], b"\n".join([strings[i] for i in part.tolist()])) for part in parts]
+    rows = [_travelling(int(bucket[part[0]]), ids[part], firsts[part], lasts[part], b"\n".join([strings[i] for i in part.tolist()])) for part in parts]
     return rows, (ids[again], firsts[again], lasts[again])
 
 
@@ -161,13 +161,18 @@ class _Bucket:
     def __init__(self, number: int | None, most: int):
         self.number, self.most, self.size, self.full = number, most, 0, False
         self.strings: list[bytes] = []
+        self._packed: list[bytes] = []  # strings stay compressed until they are needed
         self._places: list[np.ndarray] = []
 
     def add(self, places: list[bytes], packed: bytes) -> None:
-        size = int.from_bytes(packed[:8], "little")
-        self.strings += pa.decompress(packed[8:], size, "zstd", asbytes=True).split(b"\n")
+        self._packed.append(packed)
         self._places.append(np.stack([np.frombuffer(x, np.int64) for x in places]))
-        self.size += size
+        self.size += int.from_bytes(packed[:8], "little")
+
+    def _unpack(self) -> None:
+        for packed in self._packed:
+            self.strings += pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True).split(b"\n")
+        self._packed = []
 
     def places(self) -> np.ndarray:
         """Document, first and last word of each string."""
@@ -175,6 +180,7 @@ class _Bucket:
 
     def merge(self) -> np.ndarray:
         """Keep the earliest of equal strings, in order of place, and return the places of the others."""
+        self._unpack()
         places = self.places()
         kept, again = _first_of_each(self.strings, np.lexsort((places[1], places[0])), places[0], places[1])
         self.strings, self._places = [self.strings[i] for i in kept.tolist()], [places[:, kept]]
@@ -183,6 +189,7 @@ class _Bucket:
 
     def portions(self) -> Iterator[tuple[list[bytes], np.ndarray]]:
         """Hand over all strings and their places in portions, and keep none."""
+        self._unpack()
         places = self.places()
         for part in np.array_split(np.arange(len(self.strings)), min(len(self.strings), self.size // _PORTION + 1)):
             yield self.strings[part[0] : part[-1] + 1], places[:, part]
@@ -207,7 +214,7 @@ def repeated_stretches(docs: DataFrame, window: int = 20, share: float = 0.001,
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, (doc_ids, group) in enumerate(_texts(batches)):
             rows, again = _dealt(_Words(group), np.array(doc_ids, np.int64), np.zeros(len(group), np.int64), window, _ANCHOR, shared.value, buckets)
-            yield from (_travelling(*row) for row in rows)
+            yield from rows
             if len(again[0]):  # these are settled; they only pass through a bucket
                 yield _travelling(number % buckets, *again, None)
 
@@ -216,10 +223,10 @@ def repeated_stretches(docs: DataFrame, window: int = 20, share: float = 0.001,
             for strings, places in bucket.portions():
                 rows, again = _dealt(_Words(strings), places[0], places[1], window, longer, np.zeros(0, np.uint64), buckets * longer)
                 yield _found(*again)
-                yield from (_unsettled(_travelling(*row)) for row in rows)
+                yield from map(_unsettled, rows)
 
         def close() -> Iterator[pa.RecordBatch]:
-            if bucket.strings:
+            if bucket.size:
                 yield from deal_anew() if bucket.full else _repeats_in_bucket(bucket, window)
 
         bucket = _Bucket(None, 0)
@@ -324,6 +331,7 @@ def _repeats_in_bucket(bucket: _Bucket, window: int) -> Iterator[pa.RecordBatch]
     # The different strings stand in order of place, so of equal windows the first one is the earliest.
     ids, firsts, _ = bucket.places()
     words = _Words(bucket.strings)
+    bucket.strings = []
     starts = words.inside(window)
     earliest = _earliest(words, starts, window)
     string = np.searchsorted(words.firsts, starts, side="right") - 1
