@@ -80,7 +80,7 @@ def team_history_export(spark: SparkSession, data_dir: str) -> DataFrame:
     season, _ = _season(spark, data_dir)
     wide = team_history_wide(season.team_history)
     path = run_dir(spark, "team-history")
-    wide.repartition("pool_id", "seq").write.partitionBy("pool_id", "seq").parquet(path)
+    wide.hint("rebalance", "pool_id", "seq").write.partitionBy("pool_id", "seq").parquet(path)
     return wide
 
 

@@ -95,10 +95,11 @@ def write_staged_tables(results: DataFrame, roster: DataFrame, path: str, fmt: s
     ``fmt`` is ``parquet`` or ``csv`` (the interchange dialect of
     :mod:`roomrank.sources.files`, readable with ``read_results_files``).
     Results are written last, so a tournament with results has its roster too.
+    A small tournament mostly gets one file; a very large one is split over tasks.
     """
     for df, name in ((roster, "roster"), (results, "results")):
         writer = (
-            df.repartition("pool_id", "seq")
+            df.hint("rebalance", "pool_id", "seq")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("pool_id", "seq")

@@ -273,6 +273,39 @@ def test_write_staged(spark, stated):
     check(staged.write_staged(spark, stated.dir), 3, {key: (n,) for key, n in wanted.items()})
 
 
+def stored_files(path) -> dict[str, int]:
+    return {str(file): file.stat().st_mtime_ns for file in path.rglob("part-*")}
+
+
+def test_rewriting_one_tournament(spark, small_dir, tmp_path):
+    results, roster = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("result_rows", "speaker_rows"))
+    staged.write_staged_tables(results, roster, str(tmp_path))
+    before = stored_files(tmp_path)
+    pool, seq = results.select("pool_id", "seq").orderBy("pool_id", "seq").first()
+    one = f"pool_id = {pool} AND seq = {seq}"
+    staged.write_staged_tables(results.filter(one).limit(3), roster.filter(one), str(tmp_path))
+    after = stored_files(tmp_path)
+    assert {f for f in before if f"/pool_id={pool}/seq={seq}/" not in f} == before.keys() & after.keys()
+    assert all(before[f] == after[f] for f in before.keys() & after.keys())
+    stored = staged.read_staged_store(spark, str(tmp_path), "results")
+    assert stored.filter(one).count() == 3
+    rest = results.filter(f"NOT ({one})")
+    assert stored.filter(f"NOT ({one})").select(rest.columns).exceptAll(rest).isEmpty()
+    assert stored.count() == rest.count() + 3
+
+
+def test_large_tournament_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(200_000, numPartitions=8).selectExpr("if(id % 100 = 0, 2, 1) AS pool_id", "1 AS seq", "uuid() AS team_name")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "1m")
+    try:
+        staged.write_staged_tables(rows, rows.limit(1), str(tmp_path))
+    finally:
+        spark.conf.unset(size)
+    assert len(list((tmp_path / "results/pool_id=1").rglob("part-*"))) > 1
+    assert len(list((tmp_path / "results/pool_id=2").rglob("part-*"))) == 1
+
+
 def test_season_ratings_with_aliases(spark, stated):
     aliased = [row.asDict() for row in staged.apply_aliases(spark, stated.dir).collect()]
     ratings, _ = brute_season(stated.results, aliased)
