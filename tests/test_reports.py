@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 import unicodedata
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -273,6 +274,21 @@ def test_write_staged(spark, stated):
     check(staged.write_staged(spark, stated.dir), 3, {key: (n,) for key, n in wanted.items()})
 
 
+def test_rejects_report(spark, stated):
+    good = valid_rooms(stated.results)
+    wanted = {(pool, seq, "two_teams", key): () for (pool, seq, key), teams in stated.teams_of.items() if len(teams) > 1}
+    for r in stated.results:
+        teams = tuple(sorted(t for t in (r["team_name"], *(r[f"opp_{i}_name"] for i in (1, 2, 3))) if t is not None))
+        if teams not in good[r["pool_id"], r["seq"], r["round_number"]]:
+            wanted[r["pool_id"], r["seq"], "invalid_room", " | ".join(teams)] = ()
+    for r in records(f"{stated.dir}/tournaments.parquet"):
+        url = (r["url"] or "").strip()
+        start = r"https://[^/]*/[A-Za-z-]" if "tabbie" in url else r"https://[A-Za-z-]"
+        if not re.match(start, url):
+            wanted[r["pool_id"], r["seq"], "unusable_line", str(r["line_id"])] = ()
+    check(analytics.rejects_report(spark, stated.dir), 4, wanted)
+
+
 def stored_files(path) -> dict[str, int]:
     return {str(file): file.stat().st_mtime_ns for file in path.rglob("part-*")}
 
