@@ -16,7 +16,7 @@ from roomrank import DEFAULT_INIT_ELO
 from roomrank.functions import expected_score
 from roomrank.operators.rating import Season, rate_season
 from roomrank.plans.season import SEASON_TABLES, rated_speakers, run_season, season_roster
-from roomrank.operators.ranking import rank_desc
+from roomrank.operators.ranking import rank_desc, rank_when_changed
 from roomrank.sources.files import write_csv
 from roomrank.session import read_table, run_dir, table_versions
 
@@ -34,7 +34,8 @@ def pool_tournaments(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.unionByName(s).distinct()
 
 
-def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored speaker's rating after each tournament of its pool: NULL before debut, carried through absences."""
     season, _ = _season(spark, data_dir)
     keys = season.ratings.select("pool_id", "speaker_name")
     grid = keys.join(pool_tournaments(spark, data_dir), "pool_id")
@@ -47,21 +48,10 @@ def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rating_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored speaker's rating after each tournament of its pool: NULL before debut, carried through absences."""
-    return snapshots(spark, data_dir)
-
-
 def rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each speaker's leaderboard position after every tournament it attended."""
-    snap = snapshots(spark, data_dir).filter(F.col("elo").isNotNull())
-    # A (pool, seq) snapshot holds every rated speaker of the pool, so both the
-    # rank and the count avoid one task per snapshot.
-    ranked = rank_desc(spark, snap, ["pool_id", "seq"], "elo", run_dir(spark, "rank-history"))
-    rated = snap.groupBy("pool_id", "seq").agg(F.count(F.lit(1)).alias("rated"))
-    return ranked.filter("played").join(rated, ["pool_id", "seq"]).select(
-        "pool_id", "seq", "speaker_name", "elo", "rank", "rated"
-    )
+    """Each speaker's leaderboard position after every tournament it attended, among all speakers rated by then."""
+    season, _ = _season(spark, data_dir)
+    return rank_when_changed(spark, season.speaker_history, ["pool_id"], "seq", "speaker_name", "elo", run_dir(spark, "rank-history"))
 
 
 def team_history_wide(team_history: DataFrame, num_rounds: int = 5, keys: list[str] | None = None) -> DataFrame:
