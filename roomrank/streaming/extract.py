@@ -2,10 +2,10 @@
 
 Each micro-batch stores its successful fetches under its batch id, picks per
 (line, url) the latest successful fetch among everything stored for the lines
-it touched, extracts those lines again and writes their rows, plus the list
-of lines it touched, under the same batch id. Readers take, for every line,
-the rows of the latest batch that touched it, so a newer fetch replaces all
-of a line's earlier rows, even when it yields none.
+it touched, extracts those lines again and writes their rows under the same
+batch id. A line without results gets one row without a team. Readers take, for
+every line, the rows of the latest batch that touched it, so a newer fetch
+replaces all of a line's earlier rows, even when it yields none.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roomrank.plans.manifest import ingest
 from roomrank.plans.pages import stage_pages, used_pages
+from roomrank.streaming.batches import latest_rows, write_batch
 
 PAGE_SCHEMA = (
     "page_id bigint, pool_id bigint, line_id bigint, kind string, url string, http_status int, "
@@ -34,6 +35,7 @@ def start_extract_rooms(
     state_path: str,
     checkpoint_path: str,
     trigger: dict | None = None,
+    merge_every: int = 50,
 ) -> StreamingQuery:
     """Start extraction over a stream of page fetches; ``tournaments`` is the static manifest."""
     state_path = state_path.rstrip("/")
@@ -59,10 +61,8 @@ def start_extract_rooms(
         in_pools = stored.join(touched_pools.select("pool_id").distinct(), "pool_id", "left_semi")
         current = used_pages(in_pools.join(touched, "line_id", "left_semi"))
         results, _, _ = stage_pages(current, lines.join(touched, "line_id", "left_semi"))
-        with_line = results.join(
-            lines.select("line_id", "pool_id", "seq"), ["pool_id", "seq"]
-        ).join(touched, "line_id", "left_semi")
-        with_line.write.mode("overwrite").parquet(f"{state_path}/rows/batch_id={batch_id}")
+        with_line = results.join(lines.select("line_id", "pool_id", "seq"), ["pool_id", "seq"])
+        write_batch(touched.join(with_line, "line_id", "left"), batch_id, f"{state_path}/rows", ROWS_SCHEMA, ["line_id"], merge_every)
 
     writer = pages.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint_path)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -70,11 +70,8 @@ def start_extract_rooms(
 
 def read_extracted_rows(spark: SparkSession, state_path: str) -> DataFrame:
     """Current results rows: per line, those of the latest batch that touched it."""
-    state_path = state_path.rstrip("/")
-    touched = spark.read.schema("pool_id bigint, line_id bigint, batch_id bigint").parquet(f"{state_path}/touched")
-    latest = touched.groupBy("line_id").agg(F.max("batch_id").alias("batch_id"))
-    rows = spark.read.schema(f"{ROWS_SCHEMA}, batch_id bigint").parquet(f"{state_path}/rows")
-    return rows.join(latest, ["line_id", "batch_id"]).select(
+    rows = latest_rows(spark, f"{state_path.rstrip('/')}/rows", ROWS_SCHEMA, ["line_id"])
+    return rows.filter("team_name IS NOT NULL").select(
         "pool_id", "seq", "slug", "team_name", "team_result", "round_number",
         "opp_1_name", "opp_1_result", "opp_2_name", "opp_2_result", "opp_3_name", "opp_3_result",
     )

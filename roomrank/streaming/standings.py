@@ -1,90 +1,60 @@
 """Live team tab: points and rounds per team as round results stream in.
 
-Rows are grouped by team with ``applyInPandasWithState``. A team's state is
-the hashes of its distinct rows (equal except the file position counts once)
-with their round, place and publication time, so a team's state stays a few
-rows however late or repeated its results arrive. No watermark is used:
-results posted days late must still count.
+A streaming aggregate keeps each team's distinct rows (equal except the file
+position counts once), so its state stays a few rows a team however late or
+repeated its results arrive. No watermark is used: results posted days late
+must still count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from roomrank.streaming.batches import latest_rows, write_batch
 
 TEAM_KEYS = ["pool_id", "seq", "team_name"]
 ROW_COLUMNS = [
-    "pool_id", "seq", "slug", "team_name", "team_result", "round_number",
+    "slug", "team_result", "round_number",
     "opp_1_name", "opp_1_result", "opp_2_name", "opp_2_result", "opp_3_name", "opp_3_result", "posted_at",
 ]
 STANDINGS_SCHEMA = (
     "pool_id bigint, seq bigint, team_name string, rounds bigint, points bigint, last_posted_at timestamp"
 )
-STATE_SCHEMA = "hashes array<bigint>, rounds array<int>, places array<int>, posted array<bigint>"
-
-
-def _update_team(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    seen = {}
-    if state.exists:
-        hashes, rounds, places, posted = state.get
-        seen = {h: (r, p, t) for h, r, p, t in zip(hashes, rounds, places, posted)}
-    for pdf in batches:
-        for h, r, p, t in zip(pdf["_h"], pdf["round_number"], pdf["team_result"], pdf["_t"]):
-            seen.setdefault(int(h), (int(r), int(p), int(t)))
-    items = list(seen.items())
-    state.update((
-        [h for h, _ in items], [v[0] for _, v in items], [v[1] for _, v in items], [v[2] for _, v in items],
-    ))
-    values = [v for _, v in items]
-    yield pd.DataFrame({
-        "pool_id": [key[0]], "seq": [key[1]], "team_name": [key[2]],
-        "rounds": [len({v[0] for v in values})],
-        "points": [sum(4 - v[1] for v in values)],
-        "last_posted_at": [pd.Timestamp(max(v[2] for v in values), unit="us", tz="UTC")],
-    })
 
 
 def standings_updates(results: DataFrame) -> DataFrame:
-    """Per batch, the new standing of every team the batch touched (streaming or batch input)."""
-    valid = results.filter(F.col("team_result").between(1, 4)).select(
-        *TEAM_KEYS, "round_number", "team_result",
-        F.xxhash64(*[F.col(c) for c in ROW_COLUMNS]).alias("_h"),
-        F.unix_micros("posted_at").alias("_t"),
+    """The standing of every team (streaming input: of the teams each batch touched)."""
+    teams = results.filter(F.col("team_result").between(1, 4)).groupBy(*TEAM_KEYS).agg(
+        F.collect_set(F.struct(*ROW_COLUMNS)).alias("_rows")
     )
-    return valid.groupBy(*TEAM_KEYS).applyInPandasWithState(
-        _update_team, STANDINGS_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    return teams.select(
+        *TEAM_KEYS,
+        F.size(F.array_distinct("_rows.round_number")).cast("bigint").alias("rounds"),
+        F.aggregate("_rows", F.lit(0).cast("bigint"), lambda points, row: points + 4 - row["team_result"]).alias("points"),
+        F.array_max("_rows.posted_at").alias("last_posted_at"),
     )
 
 
 def start_live_team_standings(
-    results: DataFrame, out_path: str, checkpoint_path: str, trigger: dict | None = None
+    results: DataFrame, out_path: str, checkpoint_path: str, trigger: dict | None = None, merge_every: int = 50
 ) -> StreamingQuery:
     """Run the standings over a stream of results rows.
 
-    Each micro-batch appends the changed standings to ``out_path`` under its
-    batch id (rewritten whole if the batch is replayed after a failure);
-    :func:`read_standings` keeps the latest row per team.
+    Each micro-batch stores the changed standings under ``out_path``;
+    :func:`read_standings` returns the latest of every team.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        write_batch(batch, batch_id, out_path, STANDINGS_SCHEMA, TEAM_KEYS, merge_every)
 
     writer = (
         results.transform(standings_updates).writeStream.outputMode("update")
         .foreachBatch(write).option("checkpointLocation", checkpoint_path)
     )
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_standings(spark: SparkSession, out_path: str) -> DataFrame:
-    """Current standings: the row of the latest batch for every team."""
-    log = spark.read.schema(f"{STANDINGS_SCHEMA}, batch_id bigint").parquet(out_path)
-    latest = log.groupBy(*TEAM_KEYS).agg(
-        F.max_by(F.struct("rounds", "points", "last_posted_at"), "batch_id").alias("_s")
-    )
-    return latest.select(*TEAM_KEYS, "_s.rounds", "_s.points", "_s.last_posted_at")
+    """Current standings: the latest row of every team."""
+    return latest_rows(spark, out_path, STANDINGS_SCHEMA, TEAM_KEYS).drop("batch_id")
