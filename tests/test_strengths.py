@@ -11,7 +11,8 @@ import pytest
 from brute import PLACEHOLDERS, valid_rooms
 from conftest import records
 from roomrank.operators.strengths import fit_plackett_luce
-from roomrank.plans.analytics import plackett_luce_strengths
+from roomrank.plans.analytics import elo_strength_agreement, plackett_luce_strengths
+from roomrank.plans.season import season_ratings
 
 SEATS = "pool_id bigint, seq bigint, round_number int, room_id string, seat int, team_name string, place int"
 ROSTER = "pool_id bigint, seq bigint, team_name string, speaker_key string, stored boolean"
@@ -132,3 +133,17 @@ def test_rank_agreement_is_spearman(spark):
     for pool, g in pdf.groupby("pool_id"):
         assert got[pool][0] == len(g)
         assert got[pool][1] == pytest.approx(g["s"].rank().corr(g["e"].rank()), abs=1e-12)
+
+
+def test_elo_strength_agreement(spark, small_dir):
+    fits = {(r["pool_id"], r["speaker_name"]): r["log_strength"] for r in plackett_luce_strengths(spark, small_dir).collect()}
+    elos = {(r["pool_id"], r["speaker_name"]): r["speaker_elo"] for r in season_ratings(spark, small_dir).collect()}
+    pools = defaultdict(list)
+    for key in fits.keys() & elos.keys():
+        pools[key[0]].append((fits[key], elos[key]))
+    found = {r["pool_id"]: (r["speakers"], r["spearman"]) for r in elo_strength_agreement(spark, small_dir).collect()}
+    assert found.keys() == pools.keys()
+    for pool, both in pools.items():
+        ranks = [[1 + sum(other > value for other in values) for value in values] for values in zip(*both)]
+        # Strengths that differ by rounding alone may share a rank in one fit only.
+        assert found[pool] == (len(both), pytest.approx(np.corrcoef(ranks)[0, 1], abs=1e-3))
