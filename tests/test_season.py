@@ -241,3 +241,24 @@ def test_a_step_leaves_one_folder(spark, small_dir):
     season, _ = run_season(spark, small_dir)
     steps = spark.read.parquet(f"{season.path}/_roster").agg(F.max("step")).first()[0]
     assert sorted(os.listdir(f"{season.path.removeprefix('file:')}/filed")) == sorted(f"step={s}" for s in range(steps + 1))
+
+
+def test_steps_do_not_grow_with_tournaments(spark, small_dir):
+    """A pool of many small tournaments is rated in one step."""
+    results, speakers = golden_tables(spark)
+    many = F.explode(F.sequence(F.lit(0), F.lit(29))).alias("n")
+    later = lambda df: df.select("*", many).withColumn("seq", F.col("seq") + 10 * F.col("n")).drop("n")
+    season, _ = run_season(spark, "", result_rows=later(results), speaker_rows=later(speakers))
+    assert sorted(os.listdir(f"{season.path.removeprefix('file:')}/filed")) == ["step=0", "step=1"]
+    expected, _ = brute_season(records_of(later(results)), records_of(later(speakers)))
+    assert ratings_dict(season.ratings) == pytest.approx(expected, abs=1e-6)
+
+
+@pytest.mark.parametrize("block_rows", [25, 150])
+def test_blocks_do_not_change_ratings(spark, odd_dir, block_rows):
+    """Small blocks, and tournaments larger than one, give the same ratings as one block."""
+    results, speakers = (spark.read.parquet(f"{odd_dir}/{name}.parquet") for name in ("result_rows", "speaker_rows"))
+    season = rate_season(spark, season_roster(speakers), room_seats(results)[0], block_rows=block_rows)
+    assert spark.read.parquet(f"{season.path}/_roster").select("large").distinct().count() == 2
+    expected, _ = brute_season(records_of(results), records_of(speakers))
+    assert ratings_dict(season.ratings) == pytest.approx(expected, abs=1e-6)
