@@ -58,3 +58,8 @@ def test_rerate_matches_rules(spark, data_root, folder):
             assert r["tuned_position"] == 1 + sum(o["tuned_elo"] > r["tuned_elo"] for o in mine)
             assert r["default_position"] == 1 + sum(o["default_elo"] > r["default_elo"] for o in mine)
             assert r["position_change"] == r["default_position"] - r["tuned_position"]
+
+
+def test_last_digits_do_not_decide_ties(spark):
+    losses = spark.createDataFrame([(7, 32, 400, 0.68), (7, 16, 200, 0.68 + 1e-15), (7, 24, 200, 0.69)], "pool_id bigint, k int, divisor int, log_loss double")
+    assert [(r["k"], r["divisor"]) for r in reports.best_variants(losses).collect()] == [(16, 200)]
