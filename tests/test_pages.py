@@ -6,8 +6,10 @@ import datetime as dt
 import glob
 from collections import defaultdict
 
+import pandas as pd
 import pytest
 
+from roomrank.operators import html_pages as hp
 from roomrank.plans.manifest import ingest
 from roomrank.plans.pages import (
     follow_links,
@@ -171,3 +173,12 @@ def test_seats_against_plain_count(spark, folder, request):
     got = {(r["pool_id"], r["seat"]): (r["teams"], r["mean_place"], r["firsts"], r["lasts"]) for r in seat_advantage(spark, data_dir).collect()}
     assert want and set(got) == set(want)
     assert all(got[key] == pytest.approx(want[key]) for key in want)
+
+
+def test_parsed_rows_leave_a_task_before_its_whole_batch_is_parsed():
+    # Made-up pages with one link each.
+    pages = pd.DataFrame({"page_id": range(1000), "line_id": 1, "kind": "team_tab", "html": '<a href="/team/1">A</a>'})
+    for parse in (hp._parse_by_kind, hp._anchors):
+        frames = list(parse(iter([pages])))
+        assert max(map(len, frames)) <= 200
+        assert pd.concat(frames)["page_id"].tolist() == list(range(1000))
