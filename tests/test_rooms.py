@@ -62,6 +62,11 @@ def test_team_in_two_rooms_is_rejected(spark):
     assert rejects.count() == 2
 
 
+def test_rows_of_a_room_are_merged_before_its_teams_are_compared(spark, odd_dir):
+    seats, _ = room_seats(spark.read.parquet(f"{odd_dir}/result_rows.parquet"))
+    assert seats._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+
+
 def test_rooms_match_rules(spark, odd_dir):
     results = spark.read.parquet(f"{odd_dir}/result_rows.parquet")
     seats, _ = room_seats(results)
