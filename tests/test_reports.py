@@ -79,6 +79,12 @@ def test_rating_snapshots(spark, stated):
     check(reports.rating_snapshots(spark, stated.dir), 3, snapshots(stated))
 
 
+def test_rating_snapshots_are_spread_out_last(spark, stated):
+    """Only ratings that changed are shuffled, not a row for every speaker and tournament."""
+    plan = reports.rating_snapshots(spark, stated.dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.partition("Generate posexplode")[0] and "Generate posexplode" in plan
+
+
 def test_rank_history(spark, stated):
     boards = defaultdict(list)
     wanted = snapshots(stated)
