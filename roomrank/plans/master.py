@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roomrank.operators.ranking import positions
 from roomrank.operators.rating import Season
-from roomrank.plans.season import run_season
+from roomrank.plans.season import held_ratings, run_season
 from roomrank.session import read_table, run_dir
 from roomrank.sources.files import CSV_OPTIONS
 
@@ -34,25 +34,27 @@ def master_table(season: Season, tournaments: DataFrame) -> DataFrame:
 
     A speaker keeps their rating through tournaments they miss; before the first it is null.
     """
-    played = season.speaker_history.groupBy("pool_id", "speaker_name").agg(F.array_sort(F.collect_list(F.struct("seq", "elo"))).alias("played"))
-    after = F.transform("tournaments", lambda t: F.try_element_at(F.filter("played", lambda p: p["seq"] <= t["seq"]), F.lit(-1))["elo"])
-    return season.ratings.join(played, ["pool_id", "speaker_name"], "left").join(tournaments, "pool_id").select(
-        "pool_id", "speaker_name", "speaker_elo", after.alias("elos")
-    )
+    held = held_ratings(season, tournaments.select("pool_id", F.col("tournaments.seq").alias("seqs")))
+    in_order = F.array_sort(F.collect_list(F.struct("start", "until", "elo")))
+    elos = F.flatten(F.transform("held", lambda h: F.array_repeat(h["elo"], (h["until"] - h["start"]).cast("int"))))
+    each = held.groupBy("pool_id", "speaker_name").agg(in_order.alias("held"))
+    return season.ratings.join(each, ["pool_id", "speaker_name"]).select("pool_id", "speaker_name", "speaker_elo", elos.alias("elos"))
 
 
-def write_master_files(table: DataFrame, tournaments: DataFrame, path: str, file_rows: int = 1_000_000) -> None:
+def write_master_files(table: DataFrame, tournaments: DataFrame, path: str, file_rows: int = 1_000_000, file_ratings: int = 10_000_000) -> None:
     """Write each pool's master table as a wide CSV file, highest rating first: ``{path}/pool_id=N/part=0``.
 
     Columns are ``speaker_name, speaker_elo`` and ``{label}_elo`` for each
-    tournament in order. A pool of more than ``file_rows`` speakers continues in
-    further parts, each with the same header, so no task writes a whole large pool.
+    tournament in order. A pool of more than ``file_rows`` speakers, or more than
+    ``file_ratings`` columns times speakers, continues in further parts, each with the same header, so
+    no task writes a whole large pool.
     """
     order = [F.desc_nulls_last("speaker_elo"), F.asc("speaker_name")]
     placed = positions(table.sparkSession, table, ["pool_id"], order, run_dir(table.sparkSession, "master-order"))
     fields = F.to_csv(F.struct("speaker_name", "speaker_elo"), {name: value for name, value in CSV_OPTIONS.items() if name not in ("header", "multiLine")})
     elos = F.transform("elos", lambda elo: F.coalesce(elo.cast("string"), F.lit("")))
-    part = F.floor((F.col("pos") - 1) / file_rows).cast("int")
+    part_rows = F.least(F.lit(file_rows), F.ceil(F.lit(file_ratings) / F.greatest(F.size("elos"), F.lit(1))))
+    part = F.floor((F.col("pos") - 1) / part_rows).cast("int")
     rows = placed.select("pool_id", part.alias("part"), "pos", F.concat_ws(",", F.array(fields), elos).alias("line"))
     names = F.transform("tournaments", lambda t: F.concat(t["label"], F.lit("_elo")))
     headers = tournaments.select("pool_id", F.concat_ws(",", F.array(F.lit("speaker_name"), F.lit("speaker_elo")), names).alias("line"))
@@ -77,5 +79,6 @@ def master_table_export(spark: SparkSession, data_dir: str, path: str | None = N
     table = spark.read.parquet(f"{path}/table")
     write_master_files(table, columns, f"{path}/files")
     most = columns.agg(F.max(F.size("tournaments"))).first()[0] or 0
-    wide = table.select("pool_id", "speaker_name", "speaker_elo", *[F.get("elos", F.lit(i)).alias(f"elo_{i + 1}") for i in range(most)])
-    return wide.orderBy("pool_id", F.desc_nulls_last("speaker_elo"), "speaker_name")
+    # Sorted before the columns are made: most pools have far fewer ratings than the longest.
+    placed = table.orderBy("pool_id", F.desc_nulls_last("speaker_elo"), "speaker_name")
+    return placed.select("pool_id", "speaker_name", "speaker_elo", *[F.get("elos", F.lit(i)).alias(f"elo_{i + 1}") for i in range(most)])
