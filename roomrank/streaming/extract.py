@@ -27,6 +27,8 @@ ROWS_SCHEMA = (
     "round_number int, opp_1_name string, opp_1_result int, opp_2_name string, opp_2_result int, "
     "opp_3_name string, opp_3_result int"
 )
+#: Folders that a batch's pages are dealt to by line.
+_LINE_SLICES = 64
 
 
 def start_extract_rooms(
@@ -44,22 +46,24 @@ def start_extract_rooms(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ok = batch.filter(F.col("http_status") == 200).select(*[c.split()[0] for c in PAGE_SCHEMA.split(", ")])
-        # Pages are stored by pool and batch: a replayed batch rewrites only its own
-        # folders, and a batch reads back only the pools it touched.
+        # Pages are stored by batch and slice of the lines: a replayed batch rewrites only
+        # its own folders, and a batch reads back only the slices it touched.
+        line_slice = F.pmod("line_id", F.lit(_LINE_SLICES)).cast("int")
         (
-            ok.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            ok.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "line_slice": line_slice})
+            .hint("rebalance", "line_slice")
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("pool_id", "batch_id").parquet(f"{state_path}/pages")
+            .partitionBy("batch_id", "line_slice").parquet(f"{state_path}/pages")
         )
-        stored = spark.read.schema(f"{PAGE_SCHEMA}, batch_id bigint").parquet(f"{state_path}/pages")
+        stored = spark.read.schema(f"{PAGE_SCHEMA}, batch_id bigint, line_slice int").parquet(f"{state_path}/pages")
         touched_path = f"{state_path}/touched/batch_id={batch_id}"
-        stored.filter(F.col("batch_id") == batch_id).select("pool_id", "line_id").distinct().write.mode(
+        stored.filter(F.col("batch_id") == batch_id).select("line_id", "line_slice").distinct().write.mode(
             "overwrite"
         ).parquet(touched_path)
-        touched_pools = spark.read.parquet(touched_path)
-        touched = touched_pools.select("line_id").distinct()
-        in_pools = stored.join(touched_pools.select("pool_id").distinct(), "pool_id", "left_semi")
-        current = used_pages(in_pools.join(touched, "line_id", "left_semi"))
+        touched_lines = spark.read.parquet(touched_path)
+        slices = [row["line_slice"] for row in touched_lines.select("line_slice").distinct().collect()]
+        touched = touched_lines.select("line_id")
+        current = used_pages(stored.filter(F.col("line_slice").isin(slices)).join(touched, "line_id", "left_semi"))
         results, _, _ = stage_pages(current, lines.join(touched, "line_id", "left_semi"))
         with_line = results.join(lines.select("line_id", "pool_id", "seq"), ["pool_id", "seq"])
         write_batch(touched.join(with_line, "line_id", "left"), batch_id, f"{state_path}/rows", ROWS_SCHEMA, ["line_id"], merge_every)

@@ -64,5 +64,8 @@ def test_extraction_equals_one_batch(spark, odd_dir, tmp_path):
     stream = arriving(spark, pages.schema, f"{tmp_path}/landing")
     start_extract_rooms(stream, lines, f"{tmp_path}/state", f"{tmp_path}/checkpoint", merge_every=2).awaitTermination()
     assert list_children(spark, f"{tmp_path}/state/rows/states")
+    # However many pools a batch has, its pages go to a bounded number of folders.
+    batches = [name for name in list_children(spark, f"{tmp_path}/state/pages") if "=" in name]
+    assert batches and all(name.startswith("batch_id=") for name in batches)
     wanted, _, _ = extract_lines(spark, odd_dir, ingest(lines))
     assert rows_of(read_extracted_rows(spark, f"{tmp_path}/state")) == rows_of(wanted)
