@@ -118,3 +118,9 @@ def test_widen_and_resolve(spark):
     resolved = {r["team_name"]: r for r in resolve_opponent_places(wide, ["line_id", "round_number"]).collect()}
     assert (resolved["A"]["opp_1_result"], resolved["A"]["opp_2_result"], resolved["A"]["opp_3_result"]) == (1, 4, 3)
     assert len(resolved) == 4
+
+
+def test_rooms_take_one_shuffle(spark):
+    """Rooms, and teams seated in two of them, are found after a single shuffle by round."""
+    seats, _ = room_seats(spark.createDataFrame([row(0, "A", 1, ("B", 2), ("C", 3), ("D", 4))], SCHEMA))
+    assert seats._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
