@@ -262,3 +262,9 @@ def test_blocks_do_not_change_ratings(spark, odd_dir, block_rows):
     assert spark.read.parquet(f"{season.path}/_roster").select("large").distinct().count() == 2
     expected, _ = brute_season(records_of(results), records_of(speakers))
     assert ratings_dict(season.ratings) == pytest.approx(expected, abs=1e-6)
+
+
+def test_roster_keys_take_one_shuffle(spark):
+    """Repeated roster rows and names on two teams are found after a single shuffle by speaker."""
+    roster = season_roster(spark.createDataFrame([(0, 1, 0, "A", "Ann")], SPEAKER_SCHEMA))
+    assert roster._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
