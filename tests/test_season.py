@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from brute import season as brute_season
 from conftest import records
-from roomrank.operators.rating import rate_season
+from roomrank.operators.rating import block_fold, rate_season
 from roomrank.operators.rooms import room_seats
 from roomrank.plans import reports, season
 from roomrank.plans.season import leaderboard_of, run_season, season_roster
@@ -268,3 +269,21 @@ def test_roster_keys_take_one_shuffle(spark):
     """Repeated roster rows and names on two teams are found after a single shuffle by speaker."""
     roster = season_roster(spark.createDataFrame([(0, 1, 0, "A", "Ann")], SPEAKER_SCHEMA))
     assert roster._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_a_block_is_rated_from_roster_rows_and_seats():
+    """Teams are put together in the task; a room with a team that has no roster doesn't count."""
+    roster = pa.table({
+        "pool_id": [0] * 5, "seq": [1] * 5, "team_name": ["A", "A", "B", "C", "D"], "turn": [1] * 5,
+        "speaker_key": ["ann", "amy", "bo", "cy", "di"], "stored": [True] * 5, "elo": pa.array([None] * 5, "double"),
+        "next_step": pa.array([0] * 5, "int32"), "_k": [32.0] * 5, "_divisor": [400.0] * 5,
+    })
+    seats = pa.table({
+        "pool_id": [0] * 8, "turn": [1] * 8, "team_name": [*"DCBA", *"ABCX"], "round_number": [1] * 4 + [2] * 4,
+        "room_id": ["r"] * 8, "place": [4, 3, 2, 1, 1, 2, 3, 4],
+    })
+    rated = {t["team_name"]: t for t in block_fold(["pool_id"], 2, 1500.0)(roster, seats).to_pylist()}
+    assert {name: t["history"] for name, t in rated.items()} == {
+        "A": [1500, 1548, 1548], "B": [1500, 1516, 1516], "C": [1500, 1484, 1484], "D": [1500, 1452, 1452],
+    }
+    assert [s["speaker_key"] for s in rated["A"]["_speakers"]] == ["ann", "amy"]
